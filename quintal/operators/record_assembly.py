@@ -1,0 +1,86 @@
+"""Assemble the records of CSV files that were read line by line, in many blocks at once.
+
+A line break ends a record unless it lies inside quotes, and whether a block starts inside quotes
+depends on everything before it. So each block is first worked out for both cases; running along
+a file's blocks, one row each, then tells which case holds. No task sees more than one block.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quintal.functions import csv_text
+from quintal.sources.scratch import broadcast_if_small, materialize
+
+_FILE, _BLOCK = ["file_name"], ["file_name", "block"]
+
+
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """Turn rows of ``file_name``, ``block``, ``line_number`` and ``text`` into non-blank records.
+
+    The result has ``file_name``, ``record``, and a ``place`` that orders the records of a file.
+    """
+    text = F.col("text")
+    # Stored first, because a second scan of the files might cut them into other blocks.
+    lines = materialize(
+        lines.select(
+            *_BLOCK,
+            F.struct("block", "line_number").alias("place"),
+            text,
+            csv_text.ends_inside_quotes(text, starts_inside=False).alias("from_outside"),
+            csv_text.ends_inside_quotes(text, starts_inside=True).alias("from_inside"),
+        )
+    )
+    within_blocks = _accumulate(lines, _BLOCK)
+    is_open = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    resolved = within_blocks.join(broadcast_if_small(_block_starts(within_blocks)), _BLOCK)
+    pieces = materialize(_join_up(resolved.withColumn("open", is_open), _BLOCK))
+
+    at_edge = (F.col("number") == 0) | F.col("open")
+    whole = pieces.where(~at_edge).drop("block").unionByName(_join_up(pieces.where(at_edge), _FILE))
+    return whole.where(~text.rlike(r"\A[ \t]*+\r?\z")).select(*_FILE, "place", text.alias("record"))
+
+
+def _block_starts(within_blocks: DataFrame) -> DataFrame:
+    blocks = within_blocks.groupBy(*_BLOCK).agg(
+        F.max("place").alias("place"),
+        F.max_by("from_outside", "place").alias("from_outside"),
+        F.max_by("from_inside", "place").alias("from_inside"),
+    )
+    previous_end = F.lag("from_outside", 1, False).over(Window.partitionBy(*_FILE).orderBy("place"))
+    return _accumulate(blocks, _FILE).select(*_BLOCK, previous_end.alias("starts_inside"))
+
+
+def _accumulate(steps: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Restate whether each step ends inside quotes, given where its group starts, not itself.
+
+    A step keeps the state, flips it, or forces it. The state after it is the last one forced, or
+    else the group's first, flipped once for each flip since.
+    """
+    so_far = Window.partitionBy(*group).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
+    return (
+        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+        .withColumn("forced", forced)
+        .withColumns({
+            "from_outside": F.coalesce("forced", F.lit(False)) != flipped,
+            "from_inside": F.coalesce("forced", F.lit(True)) != flipped,
+        })
+    )
+
+
+def _join_up(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Join each ``open`` piece to the one after it; ``number`` counts a group's results from 0."""
+    before = Window.partitionBy(*group).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
+    return (
+        pieces.withColumn("number", F.count_if(~F.col("open")).over(before))
+        .groupBy(*group, "number")
+        .agg(
+            F.min("place").alias("place"),
+            F.array_join(in_order["text"], "\n").alias("text"),
+            F.bool_and("open").alias("open"),
+        )
+    )

@@ -1,0 +1,69 @@
+"""Small files and listings on whatever storage the cluster's Hadoop settings can reach."""
+
+import posixpath
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would give it."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder, which alone is removed when the application ends."""
+    path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+    storage.deleteOnExit(location)
+    return path
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is absent."""
+    storage, location = _locate(spark, folder)
+    if not storage.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    storage, location = _locate(spark, path)
+    stream = storage.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears either whole or not at all."""
+    storage, location = _locate(spark, path)
+    _, pending = _locate(spark, f"{path}.{uuid.uuid4().hex}.pending")
+    stream = storage.create(pending, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not storage.rename(pending, location):
+        raise OSError(f"Could not create {path}")

@@ -1,0 +1,219 @@
+"""Publish what a job writes all at once, or not at all.
+
+An output is a folder of named tables and documents::
+
+    <root>/<name>/version=<id>/...     written by Spark
+    <root>/_versions/<id>.<kind>       written last; it makes the version visible
+
+Every write goes to new folders. So a job can read the version that it is replacing, a stopped
+job leaves nothing that readers see, and nothing is ever deleted. One job writes to an output at
+a time.
+"""
+
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quintal.errors import InputError
+from quintal.sources import filesystem
+from quintal.sources.scratch import scratch_folder
+
+_FULL, _ADDED = "full", "added"
+_MAX_UPSERT_VERSIONS = 24
+
+# RFC 4180 text that reads back exactly as written. Quoted line breaks make a CSV file
+# unsplittable, so the files are kept short enough for one task each.
+_CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
+CSV_READ_OPTIONS = _CSV | {"multiLine": "true"}
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "csv": _CSV | {
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "maxRecordsPerFile": "1000000",
+    },
+}
+# With a null token that no text holds, an empty field reads as null and a quoted one as "".
+_READ_OPTIONS = {"parquet": {}, "csv": CSV_READ_OPTIONS | {"nullValue": chr(0xFFFF)}}
+
+
+def _folder(root: str, name: str, version: str) -> str:
+    return f"{root}/{name}/version={version}"
+
+
+def _document_path(root: str, file_name: str, version: str) -> str:
+    return f"{_folder(root, file_name.partition('.')[0], version)}/{file_name}"
+
+
+def _scan(
+    spark: SparkSession, root: str, name: str, versions: Sequence[str], table: dict
+) -> DataFrame:
+    """The rows of a table in the given versions, with the version as last column."""
+    schema = StructType.fromJson(table["schema"]).add("version", "string")
+    return (
+        spark.read.format(table["format"])
+        .options(basePath=f"{root}/{name}", **_READ_OPTIONS[table["format"]])
+        .schema(schema)
+        .load([_folder(root, name, version) for version in versions])
+        .select(*schema.names)
+    )
+
+
+class Draft:
+    """A version in the making. ``notes`` are JSON values that are published along with it."""
+
+    def __init__(self, spark: SparkSession, root: str, version: str):
+        self._spark, self._root, self._version = spark, root, version
+        self.tables: dict[str, dict] = {}
+        self.notes: dict[str, object] = {}
+
+    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write a Parquet table."""
+        self._write(name, rows, "parquet", partition_by)
+
+    def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write CSV files with headers. Sorted rows stay sorted when files are taken by name."""
+        self._write(name, rows, "csv", partition_by)
+
+    def write_document(self, file_name: str, text: str) -> None:
+        """Write one small text file."""
+        path = _document_path(self._root, file_name, self._version)
+        filesystem.write_text(self._spark, path, text)
+
+    def read(self, name: str) -> DataFrame:
+        """A table of this draft as it was written, for checking it or building on it."""
+        rows = _scan(self._spark, self._root, name, [self._version], self.tables[name])
+        return rows.drop("version")
+
+    def _write(self, name: str, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> None:
+        writer = rows.write.format(kind).options(**_WRITE_OPTIONS[kind]).partitionBy(*partition_by)
+        writer.save(_folder(self._root, name, self._version))
+        self.tables[name] = {"format": kind, "schema": rows.schema.jsonValue()}
+
+
+class Output:
+    """The published state of one job, in a folder of its own."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def child(self, name: str) -> "Output":
+        """The output in a subfolder, for runs that consist of several jobs."""
+        return Output(self.spark, f"{self.root}/{name}")
+
+    def replace(self) -> AbstractContextManager[Draft]:
+        """Draft a version that supersedes all earlier ones if the block ends without error."""
+        return self._draft(_FULL)
+
+    def append(self) -> AbstractContextManager[Draft]:
+        """Draft a version that adds rows to each table if the block ends without error."""
+        return self._draft(_ADDED)
+
+    def publish(self, name: str, rows: DataFrame, **notes: object) -> DataFrame:
+        """Replace the output by a single table, and return it as read back."""
+        with self.replace() as draft:
+            draft.write_table(name, rows)
+            draft.notes.update(notes)
+        return draft.read(name)
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], **notes: object) -> None:
+        """Insert or replace rows of an output that holds just this table.
+
+        Only ``rows`` are written, and ``read`` lets them win over older rows with equal keys.
+        Now and then the changes are folded into a full version to keep reading cheap.
+        """
+        with self.append() as draft:
+            draft.write_table(name, rows)
+            draft.tables[name]["keys"] = list(keys)
+            draft.notes.update(notes)
+        if len(self.versions()) > _MAX_UPSERT_VERSIONS:
+            self.publish(name, self.read(name), **notes)
+
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return bool(self._markers())
+
+    def versions(self) -> list[str]:
+        """The versions that make up the current state, oldest first. Older ones may be archived."""
+        live: list[str] = []
+        for marker in self._markers():
+            version, _, kind = marker.partition(".")
+            if kind == _FULL:
+                live.clear()
+            live.append(version)
+        return live
+
+    def notes(self) -> dict[str, object]:
+        """The notes of the newest version; empty if nothing has been published."""
+        return self._manifest()["notes"] if self.exists() else {}
+
+    def table_names(self) -> list[str]:
+        """The tables of the newest version."""
+        return list(self._manifest()["tables"])
+
+    def folders(self, name: str) -> list[str]:
+        """Where the current files of a table lie, for tools that read them directly."""
+        return [_folder(self.root, name, version) for version in self.versions()]
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+        table = self._manifest()["tables"].get(name)
+        if table is None:
+            raise InputError(f"{self.root} has no table '{name}'.")
+        versions = self.versions()
+        rows = _scan(self.spark, self.root, name, versions, table)
+        if "keys" in table and len(versions) > 1:
+            rows = _newest_per_key(rows, table["keys"], versions[0])
+        return rows.drop("version")
+
+    def read_document(self, file_name: str) -> str:
+        """The text of a document of the newest version."""
+        version = self._newest_marker().partition(".")[0]
+        return filesystem.read_text(self.spark, _document_path(self.root, file_name, version))
+
+    @contextmanager
+    def _draft(self, kind: str) -> Iterator[Draft]:
+        number = max((int(marker.partition("-")[0]) for marker in self._markers()), default=0) + 1
+        version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        draft = Draft(self.spark, self.root, version)
+        yield draft
+        manifest = json.dumps({"tables": draft.tables, "notes": draft.notes})
+        filesystem.write_text(self.spark, f"{self.root}/_versions/{version}.{kind}", manifest)
+
+    def _markers(self) -> list[str]:
+        names = filesystem.list_names(self.spark, f"{self.root}/_versions")
+        return [name for name in names if name.partition(".")[2] in (_FULL, _ADDED)]
+
+    def _newest_marker(self) -> str:
+        markers = self._markers()
+        if not markers:
+            raise InputError(f"Nothing has been published at {self.root}.")
+        return markers[-1]
+
+    def _manifest(self) -> dict:
+        path = f"{self.root}/_versions/{self._newest_marker()}"
+        return json.loads(filesystem.read_text(self.spark, path))
+
+
+def output_at(spark: SparkSession, output_dir: str | None) -> Output:
+    """The output in a folder; without one, a new output that lasts as long as the application."""
+    return Output(spark, output_dir or scratch_folder(spark, "output"))
+
+
+def _newest_per_key(rows: DataFrame, keys: list[str], base_version: str) -> DataFrame:
+    """Lay the later versions over the first, which is large and is never sorted or ranked."""
+    in_base = F.col("version") == base_version
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("version"))
+    changes = (
+        rows.where(~in_base)
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") == 1)
+        .drop("age")
+    )
+    return changes.unionByName(rows.where(in_base).join(rows.where(~in_base), keys, "left_anti"))

@@ -1,0 +1,66 @@
+"""Intermediate results that are computed once and survive the loss of executors."""
+
+import functools
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quintal.errors import QuintalError
+from quintal.sources import filesystem
+
+# The most that is ever held in memory or broadcast.
+SMALL_ROWS = 50_000
+SMALL_BYTES = 8 << 20
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return filesystem.make_temporary_folder(spark, _shared_root(spark), f"quintal-{purpose}")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Write a frame to shared storage and read it back, cutting its lineage."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def local_copy(frame: DataFrame) -> DataFrame | None:
+    """The frame's rows as an in-memory table, or None if they exceed the size bounds."""
+    rows = frame.limit(SMALL_ROWS + 1).toArrow()
+    if rows.num_rows > SMALL_ROWS or rows.nbytes > SMALL_BYTES:
+        return None
+    return frame.sparkSession.createDataFrame(rows, frame.schema)
+
+
+def settle(summary: DataFrame) -> DataFrame:
+    """Compute a summary once for several readers: in memory if it proves small, else on storage."""
+    small = local_copy(summary)
+    return materialize(summary) if small is None else small.coalesce(1)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute one side of a join, and mark it for broadcast if it proves small.
+
+    Spark overestimates the size of an aggregate, and would shuffle the large side before it
+    found out. A side that is not small is stored, and joins by a shuffle whose hot keys
+    adaptive execution splits.
+    """
+    small = local_copy(lookup)
+    return materialize(lookup) if small is None else F.broadcast(small)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise QuintalError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return _single_machine_root()
+
+
+@functools.cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="quintal-")
