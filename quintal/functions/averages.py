@@ -69,6 +69,17 @@ def volatility_index(price: str = "modal_price") -> Column:
     return F.try_divide(F.stddev_pop(price) * _varies(price), mean_price(price))
 
 
-def _varies(price: str) -> Column:
+def weighted_squares(value: Column, weight: Column) -> Column:
+    """Aggregate: the weighted sum of squared distances from the weighted mean, in one pass.
+
+    Subtracting the squared mean from the mean square would lose most digits where values lie
+    close together. The same sum follows from two covariances, which Spark keeps centred.
+    """
+    mean = F.try_divide(F.sum(weight * value), F.sum(weight))
+    squares = F.count(value) * (F.covar_pop(weight * value, value) - mean * F.covar_pop(weight, value))
+    return F.abs(squares) * _varies(value)
+
+
+def _varies(price: Column | str) -> Column:
     # Merging partial variances can leave a trace of rounding noise where all prices are equal.
     return (F.max(price) > F.min(price)).cast("int")

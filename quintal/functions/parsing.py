@@ -5,57 +5,61 @@ from pyspark.sql import functions as F
 
 from quintal.functions.calendar import MONTH_NAMES
 
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_PLAIN_DECIMAL = r"\d{1,15}+(?:\.\d++)?"
+_YEAR = r"(20\d\d|167[89]|16[89]\d|1[7-9]\d\d|21\d\d|22[0-5]\d|226[01])"  # 1678 to 2261
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_YEAR_FIRST = rf"\A(\d{{4}})[-/](\d\d?)[-/](\d\d?)(?:[ T]{_TIME})?\z"
-_COMPACT = r"\A(\d{4})(\d\d)(\d\d)\z"
-_YEAR_LAST = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
-_NAMED_MONTH = r"\A(\d\d?)[ -]([A-Za-z]{3})[ -](\d{4})\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Ways of writing a date in digits, with the order in which they give year, month and day.
+_YEAR_FIRST = (rf"{_YEAR}[-/](\d\d?)[-/](\d\d?)(?:[ T]{_TIME})?", "ymd")
+_COMPACT = (rf"{_YEAR}(\d\d)(\d\d)", "ymd")
+_MONTH_FIRST = (rf"(0?[1-9]|1[0-2])/(\d\d?)/{_YEAR}", "mdy")
+_DAY_FIRST = (rf"(\d\d?)/(\d\d?)/{_YEAR}", "dmy")
+_NAMED_MONTH = rf"(\d\d?)[ -]([A-Za-z]{{3}})[ -]{_YEAR}"
+
 
-def _unpadded(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t"))
+def _padded(pattern: str) -> str:
+    """A pattern for the whole text, but for spaces and tabs around it."""
+    return rf"\A[ \t]*+(?:{pattern})[ \t]*+\z"
 
 
 def is_decimal(text: Column) -> Column:
     """Whether the whole text is a decimal number. A plain cast also accepts ``12d`` and ``NaN``."""
-    return text.rlike(_DECIMAL)
+    return text.rlike(rf"\A{_DECIMAL}\z")
 
 
 def parse_price(text: Column) -> Column:
     """A finite decimal number; zero and negatives are kept."""
-    text = _unpadded(text)
-    value = F.when(is_decimal(text), text).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    value = text.try_cast("double")
+    unusual_but_finite = text.rlike(_padded(_DECIMAL)) & (F.abs(value) < float("inf"))
+    return F.when(text.rlike(rf"\A{_PLAIN_DECIMAL}\z") | unusual_but_finite, value)
 
 
 def parse_date(text: Column, day_first: bool = False) -> Column:
     """A date written ``2024-06-25``, ``2024/6/25``, ``20240625``, ``25 Jun 2024`` or ``6/25/2024``.
 
     The last shape is read day first if ``day_first`` is set or its first number exceeds 12.
-    Each shape is rewritten to year-month-day and cast once, which is far cheaper than trying
+    The text is rewritten to year-month-day and cast once, which is far cheaper than trying
     formats in turn and catching their errors.
     """
-    text = _unpadded(text)
-    leads_with_day = F.lit(day_first) | (F.substring_index(text, "/", 1).try_cast("int") > 12)
-    slash_order = F.when(leads_with_day, "$3-$2-$1").otherwise("$3-$1-$2")
-    named_month = F.array_position(
-        F.lit([name[:3].lower() for name in MONTH_NAMES]),
-        F.lower(F.regexp_extract(text, _NAMED_MONTH, 2)),
+    shapes = [_YEAR_FIRST, *([] if day_first else [_MONTH_FIRST]), _DAY_FIRST, _COMPACT]
+    # Only the groups of the shape that matches are filled; text of no shape leaves all empty.
+    any_text = _padded("|".join(pattern for pattern, _ in shapes) + "|(?s:.*)")
+    reordered = "-".join(
+        "".join(f"${3 * at + order.index(part) + 1}" for at, (_, order) in enumerate(shapes))
+        for part in "ymd"
     )
-    named_order = F.concat(F.lit("$3-"), named_month.cast("string"), F.lit("-$1"))
-    day = (
-        F.when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "$1-$2-$3"))
-        .when(text.rlike(_YEAR_LAST), F.regexp_replace(text, _YEAR_LAST, slash_order))
-        .when(text.rlike(_COMPACT), F.regexp_replace(text, _COMPACT, "$1-$2-$3"))
-        .when(text.rlike(_NAMED_MONTH), F.regexp_replace(text, _NAMED_MONTH, named_order))
+    named = _padded(_NAMED_MONTH)
+    abbreviations = F.lit([name[:3].lower() for name in MONTH_NAMES])
+    month = F.array_position(abbreviations, F.lower(F.regexp_extract(text, named, 2)))
+    numbered = F.concat(F.lit("$3-"), month.cast("string"), F.lit("-$1"))
+    return (
+        F.when(text.rlike(named), F.regexp_replace(text, named, numbered))
+        .otherwise(F.regexp_replace(text, any_text, reordered))
         .try_cast("date")
     )
-    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
 
 
 def parse_iso_date(text: Column) -> Column:

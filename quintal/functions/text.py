@@ -1,6 +1,6 @@
 """Expressions that standardize names."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ _WHITESPACE = " \t\n\v\f\r" + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 _CASED_RUN = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
-# Printable ASCII with single spaces, in which every run of letters is already capitalized.
-_TIDY_NAME = r"\A(?:[A-Z][a-z]*+(?![A-Z])|[!-@\[-`{-~]| (?! ))*+\z"
+# Capitalized ASCII words, digits and common punctuation, with single spaces between them.
+_TIDY_NAME = r"\A(?! )(?: ?+(?:[A-Z][a-z]*+(?![A-Z])|[!-@]))++\z"
 # Collapsed text holds no tab, so this pair can be inserted and removed again without harm.
 _WORD_MARK = "\t "
 
@@ -21,21 +21,26 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def trimmed_or_null(text: Column, null_tokens: Iterable[str]) -> Column:
-    """The text without outer white space; null if it is blank or exactly one of the tokens."""
-    return F.when(~text.isin(*null_tokens), empty_to_null(F.btrim(text, F.lit(_WHITESPACE))))
+def trimmed(text: Column) -> Column:
+    """The text without outer white space, or null if nothing remains.
+
+    Trimming a set of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    visible_ends = first.between(0x21, 0x7E) & last.between(0x21, 0x7E)
+    return F.when(visible_ends, text).otherwise(empty_to_null(F.btrim(text, F.lit(_WHITESPACE))))
 
 
-def place_name(trimmed: Column) -> Column:
-    """Collapse white space and capitalize each run of letters: ``d'kel(VEG)`` is ``D'Kel(Veg)``.
+def place_name(text: Column) -> Column:
+    """Tidy white space and capitalize each run of letters: ``d'kel(VEG)`` is ``D'Kel(Veg)``.
 
     ``initcap`` starts a word only after a space, so each run of letters gets one for the
-    duration of the call. Most names are tidy already and skip all of this.
+    duration of the call. Most names are tidy already and skip all of this. A blank gives null.
     """
-    collapsed = F.regexp_replace(trimmed, r"\p{IsWhite_Space}+", " ")
+    collapsed = F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
     marked = F.regexp_replace(collapsed, _CASED_RUN, f"{_WORD_MARK}$0")
     capitalized = F.replace(F.initcap(marked), F.lit(_WORD_MARK))
-    return F.when(trimmed.rlike(_TIDY_NAME), trimmed).otherwise(capitalized)
+    return F.when(text.rlike(_TIDY_NAME), text).when(text.rlike(r"\P{IsWhite_Space}"), capitalized)
 
 
 def snake_case(text: Column) -> Column:

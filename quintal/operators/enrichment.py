@@ -54,11 +54,12 @@ def with_volatility(
 
     Levels come from ``history``, which must hold the quotes themselves and defaults to them.
     The join is on series and day, which spreads a busy market over as many keys as it has days.
+    Levels are nearly as many as quotes and far larger than Spark estimates, so they are merged,
+    never broadcast.
     """
     levels = rolling_levels(market_days(quotes if history is None else history))
-    levelled = quotes.join(
-        levels.select(*SERIES_DAY_KEY, "rolling_30d_avg"), list(SERIES_DAY_KEY), "left"
-    )
+    levels = levels.select(*SERIES_DAY_KEY, "rolling_30d_avg").hint("merge")
+    levelled = quotes.join(levels, list(SERIES_DAY_KEY), "left")
     deviation = deviation_pct(F.col("modal_price"), F.col("rolling_30d_avg"))
     return levelled.withColumns({
         "price_deviation_pct": deviation,
@@ -84,8 +85,7 @@ def with_scores(
     right away. They travel to the quotes: a window per commodity would send a third of all rows
     to one task.
     """
-    statistics = broadcast_if_small(commodity_statistics(quotes if history is None else history))
-    return score_against(quotes, statistics, limit)
+    return score_against(quotes, commodity_statistics(quotes if history is None else history), limit)
 
 
 def score_against(
@@ -93,7 +93,7 @@ def score_against(
 ) -> DataFrame:
     """``with_scores`` for a caller that holds the ``commodity_statistics`` already."""
     score = z_score(F.col("modal_price"), F.col("commodity_mean"), F.col("commodity_std"))
-    return quotes.join(statistics, "commodity", "left").withColumns(
+    return quotes.join(broadcast_if_small(statistics), "commodity", "left").withColumns(
         {"price_z_score": score, "anomaly_flag": flag(is_anomalous(score, limit))}
     )
 

@@ -59,7 +59,7 @@ def volatility_alerts(
     """The quotes that stray beyond the limit from their row of ``known_levels``."""
     deviation = deviation_pct(F.col("modal_price"), F.col("known_30d_avg"))
     return (
-        records.join(levels, list(_LOAD_KEY))
+        records.join(levels.hint("merge"), list(_LOAD_KEY))
         .where(is_volatile(deviation, limit_pct))
         .select(
             "price_record_id",

@@ -46,7 +46,7 @@ def source_file_quality(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 
 def state_name_variants(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each delivered spelling of a state in quotes of target crops, with its canonical name."""
-    is_target = cleaning.target_commodity(F.col("commodity"), rules).isNotNull()
+    is_target = cleaning.target_commodity(rules).isNotNull()
     spellings = (
         raw.where(F.col("state").isNotNull() & is_target)
         .groupBy("state")

@@ -5,6 +5,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quintal.functions.averages import weighted_squares
 from quintal.functions.checks import is_anomalous, z_score
 from quintal.rules import ANOMALY_DEVIATIONS
 from quintal.sources.scratch import broadcast_if_small, materialize
@@ -48,9 +49,7 @@ def rescreen(
 
 
 def _statistics(histogram: DataFrame) -> DataFrame:
-    """Mean and sample standard deviation per commodity, in two passes to avoid cancellation."""
+    """Mean and sample standard deviation per commodity."""
     price, copies = F.col("modal_price"), F.col("copies")
-    means = histogram.groupBy("commodity").agg((F.sum(price * copies) / F.sum(copies)).alias("mean"))
-    squares = F.sum(copies * (price - F.col("mean")) ** 2)
-    deviation = F.when(F.count("*") > 1, F.sqrt(F.try_divide(squares, F.sum(copies) - 1)))
-    return histogram.join(means, "commodity").groupBy("commodity", "mean").agg(deviation)
+    variance = F.try_divide(weighted_squares(price, copies), F.sum(copies) - 1)
+    return histogram.groupBy("commodity").agg(F.sum(price * copies) / F.sum(copies), F.sqrt(variance))

@@ -9,6 +9,8 @@ from quintal.functions.calendar import month_start, year_month
 from quintal.functions.labels import subtotal_labels
 
 RANK_ERROR = 0.001
+# A KLL sketch of this size misses a rank by less than 0.2% in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 2_000
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 _REGISTER_BITS = 14
 
@@ -22,17 +24,19 @@ def approx_daily_median(quotes: DataFrame, rank_error: float = RANK_ERROR) -> Da
 
 
 def approx_price_quantiles(
-    quotes: DataFrame,
-    percents: Sequence[int] = (5, 25, 50, 75, 95),
-    rank_error: float = RANK_ERROR,
+    quotes: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
-    """Price bands of each commodity, by state and nationwide, within ``rank_error``."""
-    fractions = [percent / 100 for percent in percents]
-    groups = quotes.groupingSets([["commodity", "state"], ["commodity"]], "commodity", "state").agg(
+    """Price bands of each commodity by state and, from the merged sketches, nationwide."""
+    states = quotes.groupBy("commodity", "state").agg(
         F.count("*").alias("entries"),
-        F.percentile_approx("modal_price", fractions, round(1 / rank_error)).alias("prices"),
+        F.kll_sketch_agg_double("modal_price", _QUANTILE_SKETCH_SIZE).alias("prices"),
     )
-    bands = F.map_from_arrays(F.lit(list(percents)), "prices")
+    groups = states.groupingSets([["commodity", "state"], ["commodity"]], "commodity", "state").agg(
+        F.sum("entries").alias("entries"),
+        F.kll_merge_agg_double("prices", _QUANTILE_SKETCH_SIZE).alias("prices"),
+    )
+    prices = F.kll_sketch_get_quantile_double("prices", F.lit([pct / 100 for pct in percents]))
+    bands = F.map_from_arrays(F.lit(list(percents)), prices)
     return groups.select("*", F.explode(bands).alias("quantile_pct", "approx_price")).select(
         *subtotal_labels("commodity", "state"), "quantile_pct", "entries", "approx_price"
     )

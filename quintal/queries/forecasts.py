@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quintal.operators import forecasting, series
 from quintal.plans import forecasts
 from quintal.rules import FORECAST_COMMODITIES
+from quintal.schema import SERIES
 from quintal.sources.outputs import output_at
 from quintal.sources.scratch import settle
 from quintal.sources.tables import price_records
@@ -33,7 +34,7 @@ def forecast_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the held-out Onion and Tomato days from the days before them."""
-    return forecasting.holdout_predictions(_forecast_series(spark, data_dir)).drop("margin_80")
+    return forecasting.holdout_predictions(_forecast_series(spark, data_dir))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,11 @@ def market_forecasts(
     return forecasts.publish_market_forecasts(quotes, output_at(spark, output_dir))
 
 
+def market_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every market's model on its own holdout, to show which local forecasts to trust."""
+    return forecasting.reliability(series.market_series(price_records(spark, data_dir)), SERIES)
+
+
 def forecast_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the last year of Onion and Tomato prices by their forecasts, for charting."""
     return forecasting.chart_series(settle(_forecast_series(spark, data_dir)))

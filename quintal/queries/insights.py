@@ -23,6 +23,11 @@ def monthly_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.monthly_price_spikes(price_records(spark, data_dir))
 
 
+def unit_change_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months in which a state quoted a commodity in another unit, such as per kilo."""
+    return findings.unit_change_periods(price_records(spark, data_dir))
+
+
 def commodity_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the commodities by the spread of their prices relative to their mean."""
     return findings.commodity_volatility(price_records(spark, data_dir))

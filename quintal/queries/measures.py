@@ -28,6 +28,23 @@ def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicers.sliced_measures(scored, report_slicers(spark, data_dir))
 
 
+def sliced_trend_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the monthly and yearly change and the 30-day average under each saved selection."""
+    return slicers.sliced_trends(price_records(spark, data_dir), report_slicers(spark, data_dir))
+
+
+def sliced_market_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each commodity's cheapest and dearest market under each saved filter selection."""
+    quotes = price_records(spark, data_dir)
+    return slicers.sliced_market_extremes(quotes, report_slicers(spark, data_dir))
+
+
+def sliced_month_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each commodity's dearest and cheapest month under each saved filter selection."""
+    quotes = price_records(spark, data_dir)
+    return slicers.sliced_month_extremes(quotes, report_slicers(spark, data_dir))
+
+
 def sliced_state_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the states by average price under each saved filter selection."""
     quotes = price_records(spark, data_dir)

@@ -23,12 +23,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they exist."""
-    storage, location = _locate(spark, path)
-    storage.mkdirs(location)
-
-
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder, which alone is removed when the application ends."""
     path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")

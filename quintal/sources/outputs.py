@@ -140,7 +140,7 @@ class Output:
         return bool(self._markers())
 
     def versions(self) -> list[str]:
-        """The versions that make up the current state, oldest first. Older ones may be archived."""
+        """The versions that make up the current state, oldest first. Any others may be archived."""
         live: list[str] = []
         for marker in self._markers():
             version, _, kind = marker.partition(".")

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     session = build_session("quintal-tests", {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Tests are too short for the optimizing compiler to pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

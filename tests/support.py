@@ -1,20 +1,20 @@
 """Builders of small inputs, and comparisons of results. All quotes built here are made up."""
 
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
-from importlib import import_module
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quintal import queries, schema
+from quintal import schema
 from quintal.queries.sql import statement
 
 START = date(2024, 1, 1)
@@ -83,15 +83,27 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
-def all_queries() -> dict[str, Callable]:
-    """Every public function of ``quintal.queries``, by name."""
-    found = {}
-    for entry in pkgutil.iter_modules(queries.__path__, "quintal.queries."):
-        if not entry.ispkg:
-            for name, member in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-                if member.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = member
-    return found
+def files_under(folder: str) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
+@contextmanager
+def stop_at(owner: object, function: str) -> Iterator[None]:
+    """Make a job stop, as if it had crashed, on reaching a function; the block must get there."""
+    crash = mock.patch.object(owner, function, side_effect=RuntimeError("simulated stop"))
+    with crash, pytest.raises(Exception, match="simulated stop"):
+        yield
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
