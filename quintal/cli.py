@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from quintal.errors import InputError, QuintalError
+from quintal.outputs import Output
 from quintal.plans.daily_update import run_daily_update
 from quintal.plans.fetch import FetchOptions, run_fetch
 from quintal.plans.rebuild import Sources, run_full_rebuild
@@ -16,7 +17,6 @@ from quintal.queries.catalog import all_queries
 from quintal.session import build_session
 from quintal.sources import tables
 from quintal.sources.drop_folder import DropFolder
-from quintal.sources.outputs import Output
 from quintal.sources.price_service import PriceService
 
 API_KEY_VARIABLE = "QUINTAL_API_KEY"

@@ -9,54 +9,39 @@ to 2**53, and keeps whatever lies below one paisa in a separate sum. Totals are
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_PARTS = ("paise", "rest", "entries")
 
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def as_total(price: Column | str) -> Column:
-    """The total of one price; a null price has no entries."""
-    price = _column(price)
-    paise = F.rint(price * 100)
-    return F.struct(
-        paise.alias("paise"),
-        (price - paise / 100).alias("rest"),
-        price.isNotNull().cast("bigint").alias("entries"),
-    )
+def price_total(price: Column | str = "modal_price") -> Column:
+    """Aggregate: the total of a price column."""
+    return _total(*_sums(price))
 
 
 def merged_total(total: Column | str = "total", over: WindowSpec | None = None) -> Column:
     """Aggregate: the total of several totals, per group or over a window."""
-    total = _column(total)
-    sums = {part: F.sum(total[part]) for part in _PARTS}
-    if over is not None:
-        sums = {part: value.over(over) for part, value in sums.items()}
-    return F.struct(*(value.alias(part) for part, value in sums.items()))
-
-
-def price_total(price: Column | str = "modal_price") -> Column:
-    """Aggregate: the total of a price column."""
-    return merged_total(as_total(price))
+    sums = [F.sum(part) for part in _parts(total)]
+    return _total(*(sums if over is None else (value.over(over) for value in sums)))
 
 
-def total_without(total: Column, price: Column | str) -> Column:
+def total_without(total: Column | str, price: Column | str) -> Column:
     """A total with one of its prices taken out again."""
-    removed = as_total(price)
-    return F.struct(*((total[part] - removed[part]).alias(part) for part in _PARTS))
+    paise, rest, entries = _parts(total)
+    own_paise, own_rest = _split(price)
+    return _total(paise - own_paise, rest - own_rest, entries - 1)
 
 
 def mean_of(total: Column | str = "total") -> Column:
     """The mean price in a total; null if it has no entries."""
-    total = _column(total)
-    entries = total["entries"]
-    return F.try_divide(total["paise"], entries * 100) + F.try_divide(total["rest"], entries)
+    return _mean(*_parts(total))
 
 
 def mean_price(price: Column | str = "modal_price") -> Column:
     """Aggregate: the mean of a price column, skipping nulls."""
-    return mean_of(price_total(price))
+    return _mean(*_sums(price))
+
+
+def merged_mean(where: Column | None = None) -> Column:
+    """Aggregate: the mean price in the column ``total``, over all rows or those that qualify."""
+    total = "total" if where is None else F.when(where, F.col("total"))
+    return _mean(*map(F.sum, _parts(total)))
 
 
 def sample_deviation(price: str = "modal_price") -> Column:
@@ -69,6 +54,11 @@ def volatility_index(price: str = "modal_price") -> Column:
     return F.try_divide(F.stddev_pop(price) * _varies(price), mean_price(price))
 
 
+def price_squares(price: str = "modal_price") -> Column:
+    """Aggregate: the sum of squared distances between the prices and their mean."""
+    return F.var_pop(price) * F.count(price) * _varies(price)
+
+
 def weighted_squares(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted sum of squared distances from the weighted mean, in one pass.
 
@@ -76,8 +66,36 @@ def weighted_squares(value: Column, weight: Column) -> Column:
     close together. The same sum follows from two covariances, which Spark keeps centred.
     """
     mean = F.try_divide(F.sum(weight * value), F.sum(weight))
-    squares = F.count(value) * (F.covar_pop(weight * value, value) - mean * F.covar_pop(weight, value))
-    return F.abs(squares) * _varies(value)
+    per_row = F.covar_pop(weight * value, value) - mean * F.covar_pop(weight, value)
+    return F.abs(per_row) * F.count(value) * _varies(value)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _split(price: Column | str) -> tuple[Column, Column]:
+    price = _column(price)
+    paise = F.rint(price * 100)
+    return paise, price - paise / 100
+
+
+def _sums(price: Column | str) -> tuple[Column, Column, Column]:
+    paise, rest = _split(price)
+    return F.sum(paise), F.sum(rest), F.count(price)
+
+
+def _total(paise: Column, rest: Column, entries: Column) -> Column:
+    return F.struct(paise.alias("paise"), rest.alias("rest"), entries.alias("entries"))
+
+
+def _parts(total: Column | str) -> tuple[Column, Column, Column]:
+    total = _column(total)
+    return total["paise"], total["rest"], total["entries"]
+
+
+def _mean(paise: Column, rest: Column, entries: Column) -> Column:
+    return F.try_divide(paise, entries * 100) + F.try_divide(rest, entries)
 
 
 def _varies(price: Column | str) -> Column:

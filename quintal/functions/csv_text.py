@@ -15,7 +15,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
 _BLANK_LINES = r"(?:[ \t]*+\r?+(?:\n|\z))*+"
 _NEXT_RECORD = rf"(?:\A\x{{FEFF}})?+{_BLANK_LINES}({_FIELD}(?:,{_FIELD})*+)\n?+"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD}[,\n])*+"{_INSIDE_QUOTES}\z'
 
 
 def records(text: Column) -> Column:
@@ -39,10 +39,11 @@ def field_value(field: Column) -> Column:
     """A field's text without its quoting; null if it is empty."""
     unwrapped = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
     unquoted = F.replace(unwrapped, F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))
+    is_empty = field.isin("", '"', '""')
+    return F.when(is_empty, None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line."""
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    return F.when(line.contains('"'), text.rlike(_ENDS_INSIDE_QUOTES)).otherwise(starts_inside)
+def ends_inside_quotes(lines: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is still open at the end of some whole lines."""
+    text = F.concat(F.lit('"'), lines) if starts_inside else lines
+    return F.when(lines.contains('"'), text.rlike(_ENDS_INSIDE_QUOTES)).otherwise(starts_inside)

@@ -1,6 +1,7 @@
 """The data behind the dashboard's pages and charts.
 
-A page aggregates the quotes once into a small summary, and derives its panels from that.
+``cells`` stands for the ``flag_summary`` of the quotes. Several panels and pages read it, so settle
+it first.
 """
 
 import functools
@@ -9,19 +10,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quintal.functions.averages import mean_of, mean_price, merged_total, price_total
+from quintal.functions.averages import mean_of, merged_mean, merged_total, price_total
 from quintal.functions.calendar import month_start, season, year_month
-from quintal.functions.checks import outside_range
+from quintal.functions.checks import is_flagged
 from quintal.functions.labels import shortened
 from quintal.functions.text import apply_aliases
-from quintal.operators.anomalies import is_flagged, is_high_spike
 from quintal.operators.enrichment import SERIES_KEY, with_scores, with_volatility
 from quintal.operators.measures import busiest_markets
 from quintal.operators.quantiles import exact_median, exact_quantiles
 from quintal.operators.ranking import position, top_per_group
+from quintal.operators.summaries import merged_count, merged_squares, price_summary
 from quintal.rules import ALL, MAP_STATE_ALIASES, MIN_SUPPORT, SEASONS
 from quintal.schema import MARKET
-from quintal.sources.scratch import broadcast_if_small, settle
+from quintal.scratch import broadcast_if_small, settle
 
 PANEL_BARS = 8
 MARKET_LABEL_WIDTH = 25
@@ -31,40 +32,30 @@ SCATTER_POINTS, SCATTER_SEED, SCATTER_CEILING = 2_500, 42, 20_000.0
 _MAX_SAMPLING_TASKS = 4_096
 
 
-def national_overview(enriched: DataFrame) -> DataFrame:
-    """Headline figures, and per commodity the monthly, overall and season prices and anomalies."""
-    month = month_start("arrival_date").alias("arrival_date")
-    # Flags and distinct markets come from the same pass: the market sets add one row per label.
-    sets = enriched.withColumn("arrival_date", month).groupingSets(
-        [["commodity", "arrival_date"], ["market"]], "commodity", "arrival_date", "market"
-    )
-    cells = settle(
-        sets.agg(
+def national_overview(enriched: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Headline figures, and per commodity the monthly, overall and season prices and anomalies.
+
+    Markets are counted in the plain ``quotes``, so that levels are not computed a second time.
+    """
+    months = settle(
+        enriched.groupBy("commodity", month_start("arrival_date").alias("arrival_date")).agg(
             price_total().alias("total"),
             F.sum("anomaly_flag").alias("anomalies"),
             F.sum("price_volatility_flag").alias("volatile"),
         )
-        .groupBy("commodity", "arrival_date")
-        .agg(
-            merged_total().alias("total"),
-            F.sum("anomalies").alias("anomalies"),
-            F.sum("volatile").alias("volatile"),
-            F.count("market").alias("markets"),
-        )
     )
-    months = cells.where(F.col("commodity").isNotNull())
     crops = months.groupBy("commodity").agg(
-        mean_of(merged_total()).alias("price"), F.sum("anomalies").alias("anomalies")
+        merged_mean().alias("price"), F.sum("anomalies").alias("anomalies")
     )
-    headline = _figures(cells.where(F.col("commodity").isNull()), [], {
-        "avg_modal_price": mean_of(merged_total()),
-        "market_entries": _count("total.entries"),
-        "markets": _count("markets"),
-        "anomaly_flags": _count("anomalies"),
-        "volatility_flags": _count("volatile"),
+    headline = _figures(months, [], {
+        "avg_modal_price": merged_mean(),
+        "market_entries": merged_count("total.entries"),
+        "anomaly_flags": merged_count("anomalies"),
+        "volatility_flags": merged_count("volatile"),
     })
+    markets = _figures(quotes, [], {"markets": F.count_distinct("market")})
     return _page(["panel", "commodity", "label"], {
-        "kpi": headline.withColumn("commodity", F.lit(ALL)),
+        "kpi": headline.unionByName(markets).withColumn("commodity", F.lit(ALL)),
         "monthly": _labelled(months, year_month("arrival_date"), mean_of()),
         "crop": _labelled(crops, F.lit("avg_modal_price"), F.col("price")),
         "season": _season_panel(months),
@@ -72,12 +63,12 @@ def national_overview(enriched: DataFrame) -> DataFrame:
     })
 
 
-def state_comparison(scored: DataFrame) -> DataFrame:
+def state_comparison(cells: DataFrame) -> DataFrame:
     """Each state's price level, coverage and anomalies, and which states the page highlights."""
-    states = scored.groupBy("state").agg(
-        mean_price().alias("avg_price"),
-        F.count("*").alias("entries"),
-        F.count_if(is_flagged()).alias("anomalies"),
+    states = cells.groupBy("state").agg(
+        merged_mean().alias("avg_price"),
+        F.sum("total.entries").alias("entries"),
+        F.sum("anomalies").alias("anomalies"),
     )
     largest = F.greatest(F.max("anomalies").over(Window.partitionBy()), F.lit(1))
     by_price = position([F.desc("avg_price"), "state"])
@@ -90,28 +81,23 @@ def state_comparison(scored: DataFrame) -> DataFrame:
     })
 
 
-def crop_deep_dive(scored: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+def crop_deep_dive(
+    cells: DataFrame, quotes: DataFrame, min_support: int = MIN_SUPPORT
+) -> DataFrame:
     """Per commodity: profile figures, season prices, cheapest states and most quoted markets."""
-    month = month_start("arrival_date").alias("arrival_date")
-    cells = settle(
-        scored.groupBy("commodity", "state", month).agg(
-            price_total().alias("total"),
-            F.count_if(is_flagged()).alias("anomalies"),
-            F.max(F.col("commodity_std") / F.col("commodity_mean")).alias("volatility"),
-        )
-    )
+    variance = F.try_divide(merged_squares(), F.sum("total.entries") - 1)
     profile = _figures(cells, ["commodity"], {
-        "mean": mean_of(merged_total()),
-        "volatility": F.max("volatility"),
+        "mean": merged_mean(),
+        "volatility": F.try_divide(F.sqrt(variance), merged_mean()),
         "anomalies": F.sum("anomalies"),
         "states": F.count_distinct("state"),
     })
-    medians = exact_median(scored, ["commodity"], "figure").withColumn("label", F.lit("median"))
+    medians = exact_median(quotes, ["commodity"], "figure").withColumn("label", F.lit("median"))
     states = cells.groupBy("commodity", "state").agg(merged_total().alias("total"))
     supported = _labelled(
         states.where(F.col("total.entries") >= min_support), F.col("state"), mean_of()
     )
-    markets = busiest_markets(scored, PANEL_BARS)
+    markets = busiest_markets(quotes, PANEL_BARS)
     page = _page(["commodity", "panel", "label"], {
         "kpi": profile.unionByName(medians.drop("entries")),
         "season": _season_panel(cells),
@@ -125,22 +111,14 @@ def crop_deep_dive(scored: DataFrame, min_support: int = MIN_SUPPORT) -> DataFra
     )
 
 
-def market_intelligence(scored: DataFrame) -> DataFrame:
+def market_intelligence(cells: DataFrame) -> DataFrame:
     """Headline anomaly counts, and the states and commodities with most anomalies."""
-    cells = settle(
-        scored.groupBy("commodity", "state").agg(
-            F.count("*").alias("entries"),
-            F.count_if(is_flagged()).alias("anomalies"),
-            F.count_if(is_high_spike()).alias("high_spikes"),
-            F.count_if(outside_range()).alias("inconsistent"),
-        )
-    )
     headline = _figures(cells, [], {
-        "anomalies": _count("anomalies"),
-        "anomaly_rate": F.sum("anomalies") / F.sum("entries"),
-        "high_spikes": _count("high_spikes"),
-        "low_drops": _count("anomalies") - _count("high_spikes"),
-        "range_inconsistencies": _count("inconsistent"),
+        "anomalies": merged_count("anomalies"),
+        "anomaly_rate": F.sum("anomalies") / F.sum("total.entries"),
+        "high_spikes": merged_count("high_spikes"),
+        "low_drops": merged_count("anomalies") - merged_count("high_spikes"),
+        "range_inconsistencies": merged_count("inconsistent"),
     })
     states, commodities = (
         _anomaly_bars(cells.groupBy(name).agg(F.sum("anomalies").alias("anomalies")), F.col(name))
@@ -154,14 +132,14 @@ def market_intelligence(scored: DataFrame) -> DataFrame:
 
 
 def state_price_map(
-    quotes: DataFrame, shapes: DataFrame, aliases: Mapping[str, str] = MAP_STATE_ALIASES
+    rows: DataFrame, shapes: DataFrame, aliases: Mapping[str, str] = MAP_STATE_ALIASES
 ) -> DataFrame:
     """Every map feature with its state's average price, a shade from 0 to 1, and its geometry.
 
     The scale runs between the 5th and 95th percentile of the state averages, so that one extreme
-    state does not wash out the others.
+    state does not wash out the others. Takes quotes or a summary by state.
     """
-    states = settle(quotes.groupBy("state").agg(mean_price().alias("avg_price")))
+    states = settle(price_summary(rows, "state").select("state", mean_of().alias("avg_price")))
     scale = states.select(F.percentile("avg_price", [0.05, 0.95])).scalar()
     price, low, high = F.col("avg_price"), F.col("scale_low"), F.col("scale_high")
     share = F.coalesce(F.try_divide(price - low, high - low), F.lit(0.0))
@@ -186,9 +164,8 @@ def price_scatter_sample(
         "price_record_id", *SERIES_KEY, "arrival_date", "modal_price", "anomaly_flag"
     )
     lottery = [F.xxhash64("price_record_id", F.lit(seed)), "price_record_id"]
-    anomalous, normal = (
-        scored.where(group).orderBy(*lottery).limit(points) for group in (is_flagged(), ~is_flagged())
-    )
+    anomalous = scored.where(is_flagged()).orderBy(*lottery).limit(points)
+    normal = scored.where(~is_flagged()).orderBy(*lottery).limit(points)
     sample = settle(anomalous.unionByName(normal))
     drawn_series = broadcast_if_small(sample.select(*SERIES_KEY).distinct())
     history = quotes.join(drawn_series, list(SERIES_KEY), "left_semi")
@@ -255,14 +232,9 @@ def _figures(cells: DataFrame, keys: list[str], figures: Mapping[str, Column]) -
 
 
 def _season_panel(months: DataFrame) -> DataFrame:
-    in_season = {name: F.when(F.col("season") == name, F.col("total")) for name in SEASONS}
-    prices = {name: mean_of(merged_total(total)) for name, total in in_season.items()}
+    prices = {name: merged_mean(F.col("season") == name) for name in SEASONS}
     return _figures(months.withColumn("season", season("arrival_date")), ["commodity"], prices)
 
 
 def _anomaly_bars(groups: DataFrame, label: Column) -> DataFrame:
     return _labelled(groups.where(F.col("anomalies") > 0), label, F.col("anomalies"))
-
-
-def _count(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0))

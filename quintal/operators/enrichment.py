@@ -14,7 +14,7 @@ from quintal.functions.checks import (
     z_score,
 )
 from quintal.rules import ANOMALY_DEVIATIONS, VOLATILITY_PCT
-from quintal.sources.scratch import broadcast_if_small
+from quintal.scratch import broadcast_if_small
 
 # The key of a series with its most distinctive column first, which is the one sorts compare fast.
 SERIES_KEY = ("market", "district", "state", "commodity")
@@ -41,7 +41,7 @@ def rolling_levels(days: DataFrame) -> DataFrame:
     The window sees one row per day, so the busiest market costs it no more than any other.
     """
     window = trailing_days(*SERIES_KEY)
-    return days.withColumns({"entries": F.col("total.entries"), "daily_avg": mean_of()}).withColumns({
+    return days.select("*", "total.entries", mean_of().alias("daily_avg")).withColumns({
         "window_days": F.count("*").over(window).cast("int"),
         "rolling_30d_avg": F.avg("daily_avg").over(window),
     })
@@ -85,7 +85,8 @@ def with_scores(
     right away. They travel to the quotes: a window per commodity would send a third of all rows
     to one task.
     """
-    return score_against(quotes, commodity_statistics(quotes if history is None else history), limit)
+    statistics = commodity_statistics(quotes if history is None else history)
+    return score_against(quotes, statistics, limit)
 
 
 def score_against(

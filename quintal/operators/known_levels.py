@@ -34,7 +34,8 @@ def known_levels(loads: DataFrame, earlier_loads: DataFrame | None = None) -> Da
 
     day = Window.partitionBy(*_BLOCK_KEY, "offset").orderBy("loaded_at")
     before, after = (
-        mean_of(merged_total(over=day.rowsBetween(Window.unboundedPreceding, end))) for end in (-1, 0)
+        mean_of(merged_total(over=day.rowsBetween(Window.unboundedPreceding, end)))
+        for end in (-1, 0)
     )
     changes = events.repartition(*_BLOCK_KEY).withColumn("change", after - F.zeroifnull(before))
 

@@ -66,7 +66,8 @@ def ambiguous_dates(raw: DataFrame, day_first_prefix: str = "live_") -> DataFram
         raw.where(F.col("source_file").startswith(day_first_prefix) & text.contains("/"))
         .groupBy("source_file", "arrival_date")
         .agg(F.count("*").alias("row_count"))
-        .withColumns({"true_date": parse_date(text, day_first=True), "misread_date": parse_date(text)})
+        .withColumn("true_date", parse_date(text, day_first=True))
+        .withColumn("misread_date", parse_date(text))
         .groupBy("source_file", "true_date", "misread_date")
         .agg(_sum_where(true_date != misread_date, F.col("row_count")).alias("row_count"))
         .where(F.col("row_count") > 0)
@@ -121,20 +122,16 @@ def analysis_readiness(quotes: DataFrame, min_support: int = MIN_SUPPORT) -> Dat
     )
     state = Window.partitionBy("commodity", "state")
     months = state.orderBy("month")
-    supported = {
-        "state_supported": state,
-        "month_supported": months.rangeBetween(0, 0),
-        "previous_month_supported": months.rangeBetween(-1, -1),
-    }
-    coverage = (
-        state_days.withColumn("month", month_index("arrival_date"))
-        .withColumns({name: F.sum("entries").over(w) >= min_support for name, w in supported.items()})
-        .groupBy("commodity")
-    )
+    entries = F.sum("entries")
+    supported = state_days.withColumn("month", month_index("arrival_date")).withColumns({
+        "state_supported": entries.over(state) >= min_support,
+        "month_supported": entries.over(months.rangeBetween(0, 0)) >= min_support,
+        "previous_month_supported": entries.over(months.rangeBetween(-1, -1)) >= min_support,
+    })
     days = F.count_distinct("arrival_date")
     month_pair = F.col("month_supported") & F.col("previous_month_supported")
-    return coverage.agg(
-        F.sum("entries").alias("entries"),
+    return supported.groupBy("commodity").agg(
+        entries.alias("entries"),
         F.min("arrival_date").alias("first_date"),
         F.max("arrival_date").alias("last_date"),
         days.alias("quoted_days"),

@@ -1,12 +1,20 @@
-"""Exact quantiles of prices that never hold a whole group in one task's memory."""
+"""Exact quantiles of prices, for groups of any size.
 
-from collections.abc import Mapping, Sequence
+The quantile at p lies at zero-based position p * (n - 1) of the sorted prices, interpolated
+between its neighbours.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Price bands per factor of e; each band is about half a percent wide.
-_BANDS_PER_LOG_UNIT = 200
+from quintal.scratch import broadcast_if_small, settle
+
+# The most prices that are ever gathered into one row.
+LARGEST_GATHERED_GROUP = 100_000
+# Price bands per factor of e; each band is a twentieth of a percent wide.
+_BANDS_PER_LOG_UNIT = 2_000
 
 
 def exact_quantiles(
@@ -14,23 +22,18 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group, ``entries`` and one named column for each fraction of the sorted modal prices.
 
-    The quantile at p lies at zero-based position p * (n - 1), interpolated between neighbours.
-    A histogram over narrow logarithmic bands shows which bands hold those positions, and only
-    their prices are sorted, each band by itself. So a group may hold any share of the table.
+    Groups are counted right away, by a hash of their never-null keys. Small ones are gathered and
+    sorted; large ones, which may hold any share of the table, are searched by price band.
     """
-    banded = [*keys, "band"]
-    band = F.coalesce(F.floor(F.ln("modal_price") * _BANDS_PER_LOG_UNIT), F.lit(-(1 << 62)))
-    counts = _price_counts(quotes, keys).withColumn("band", band)
-    histogram = counts.groupBy(*banded).agg(F.sum("copies").alias("copies"))
-    wanted = F.greatest(
-        *(_holds(index) for fraction in fractions.values() for index in _neighbours(fraction))
-    )
-    bands = _with_positions(histogram, keys, "band").where(wanted).drop("copies")
-    in_band = F.sum("copies").over(Window.partitionBy(*banded).orderBy("modal_price"))
-    located = counts.join(bands, banded).withColumn(
-        "before", F.col("before") + in_band - F.col("copies")
+    hashed = quotes.select(*keys, "modal_price", F.xxhash64(*keys).alias("group"))
+    sizes = hashed.groupBy("group").count()
+    large = settle(sizes.where(F.col("count") > LARGEST_GATHERED_GROUP))
+    if large.isEmpty():
+        return _by_sorting(hashed, keys, fractions)
+    large = broadcast_if_small(large)
+    return _by_sorting(hashed.join(large, "group", "left_anti"), keys, fractions).unionByName(
+        _by_bands(hashed.join(large, "group", "left_semi"), keys, fractions)
     )
-    return _interpolate(located, keys, fractions)
 
 
 def exact_median(quotes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -38,52 +41,60 @@ def exact_median(quotes: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     return exact_quantiles(quotes, keys, {name: 0.5})
 
 
-def median_of_fine_groups(quotes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Like ``exact_median``, for groups so fine that a histogram would be as large as the table.
+def _by_sorting(rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("entries"), F.sort_array(F.collect_list("modal_price")).alias("prices")
+    )
+    quantiles = _interpolated(fractions, lambda index: F.get("prices", index.cast("int")))
+    return groups.select(*keys, "entries", *quantiles)
 
-    Repeated prices are counted before the shuffle; a group's distinct prices are then sorted
-    together, on disk if need be.
-    """
-    located = _with_positions(_price_counts(quotes, keys), keys, "modal_price")
-    return _interpolate(located, keys, {name: 0.5})
 
+def _by_bands(rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """A histogram shows which bands hold the wanted positions; only their prices are sorted.
 
-def _price_counts(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return quotes.groupBy(*keys, "modal_price").agg(F.count("*").alias("copies"))
+    A row stands for ``copies`` prices, with ``before`` lower ones in its group.
+    """
+    before, copies = F.col("before"), F.col("copies")
 
+    def holds(index: Column) -> Column:
+        return (index >= before) & (index < before + copies)
 
-def _with_positions(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add the group's ``entries``, and how many of them come ``before`` each row."""
-    group = Window.partitionBy(*keys).orderBy(order)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns({
-        "before": F.sum("copies").over(group) - F.col("copies"),
-        "entries": F.sum("copies").over(whole),
-    })
+    banded = [*keys, "band"]
+    band = F.coalesce(F.floor(F.ln("modal_price") * _BANDS_PER_LOG_UNIT), F.lit(-(1 << 62)))
+    counted = rows.groupBy(*keys, "modal_price").agg(F.count("*").alias("copies"))
+    prices = counted.withColumn("band", band)
+
+    group = Window.partitionBy(*keys)
+    wanted = [holds(index) for share in fractions.values() for index in _neighbours(share)]
+    bands = (
+        prices.groupBy(*banded)
+        .agg(F.sum(copies).alias("copies"))
+        .withColumn("entries", F.sum(copies).over(group))
+        .withColumn("before", F.sum(copies).over(group.orderBy("band")) - copies)
+        .where(F.greatest(*wanted))
+        .drop("copies")
+    )
+    lower_in_band = F.sum(copies).over(Window.partitionBy(*banded).orderBy("modal_price")) - copies
+    located = prices.join(bands, banded).withColumn("before", before + lower_in_band)
+    return located.groupBy(*keys, "entries").agg(
+        *_interpolated(fractions, lambda index: F.max(F.when(holds(index), F.col("modal_price"))))
+    )
 
 
-def _exact_position(fraction: float) -> Column:
+def _position(fraction: float) -> Column:
     return (F.col("entries") - 1) * float(fraction)
 
 
 def _neighbours(fraction: float) -> tuple[Column, Column]:
-    exact = _exact_position(fraction)
-    return F.floor(exact), F.ceil(exact)
-
-
-def _holds(index: Column) -> Column:
-    return (index >= F.col("before")) & (index < F.col("before") + F.col("copies"))
-
-
-def _interpolate(
-    located: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
-) -> DataFrame:
-    def quantile(fraction: float) -> Column:
-        lower, upper = (
-            F.max(F.when(_holds(index), F.col("modal_price"))) for index in _neighbours(fraction)
-        )
-        return lower + (upper - lower) * (_exact_position(fraction) % 1)
-
-    return located.groupBy(*keys, "entries").agg(
-        *(quantile(fraction).alias(name) for name, fraction in fractions.items())
-    )
+    position = _position(fraction)
+    return F.floor(position), F.ceil(position)
+
+
+def _interpolated(
+    fractions: Mapping[str, float], price_at: Callable[[Column], Column]
+) -> list[Column]:
+    quantiles = []
+    for name, fraction in fractions.items():
+        lower, upper = map(price_at, _neighbours(fraction))
+        quantiles.append((lower + (upper - lower) * (_position(fraction) % 1)).alias(name))
+    return quantiles

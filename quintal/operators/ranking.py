@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quintal.sources.scratch import broadcast_if_small, materialize
+from quintal.scratch import broadcast_if_small, materialize
 
 
 def position(order: Sequence[Column | str], per: Sequence[str] = ()) -> Column:
-    """A row's place in its list, from 1. Each list is sorted in one task, so use it on summaries."""
+    """A row's place in its list, from 1. One task sorts each list, so use it on summaries."""
     return F.row_number().over(Window.partitionBy(*per).orderBy(*order))
 
 

@@ -1,19 +1,18 @@
-"""Assemble the records of CSV files that were read line by line, in many blocks at once.
+"""Assemble the records of CSV files that many tasks have read, line by line.
 
-A line break ends a record unless it lies inside quotes, and whether a block starts inside quotes
-depends on everything before it. So each block is first worked out for both cases; running along
-a file's blocks, one row each, then tells which case holds. No task sees more than one block.
+A line break ends a record unless it lies inside quotes, and whether a part of a file starts inside
+quotes depends on everything before it. So lines are packed into chunks, and how each chunk ends is
+worked out for both cases. Running along a file's chunks, two flags each, then tells which case
+holds, and all chunks are cut into records side by side.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quintal.functions import csv_text
-from quintal.sources.scratch import broadcast_if_small, materialize
+from quintal.scratch import broadcast_if_small, materialize
 
-_FILE, _BLOCK = ["file_name"], ["file_name", "block"]
+CHUNK_LINES = 20_000
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -21,66 +20,74 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
     The result has ``file_name``, ``record``, and a ``place`` that orders the records of a file.
     """
-    text = F.col("text")
     # Stored first, because a second scan of the files might cut them into other blocks.
-    lines = materialize(
-        lines.select(
-            *_BLOCK,
-            F.struct("block", "line_number").alias("place"),
-            text,
-            csv_text.ends_inside_quotes(text, starts_inside=False).alias("from_outside"),
-            csv_text.ends_inside_quotes(text, starts_inside=True).alias("from_inside"),
-        )
+    chunks = materialize(_chunks(lines), rows_per_group=16)
+    continuing = broadcast_if_small(_starting_inside(chunks))
+    starts_inside = F.col("starts_inside")
+    ends_inside = F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
+    chunks = (
+        chunks.join(continuing, ["file_name", "chunk"], "left")
+        .fillna(False, ["starts_inside"])
+        .withColumn("ends_inside", ends_inside)
     )
-    within_blocks = _accumulate(lines, _BLOCK)
-    is_open = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
-    resolved = within_blocks.join(broadcast_if_small(_block_starts(within_blocks)), _BLOCK)
-    pieces = materialize(_join_up(resolved.withColumn("open", is_open), _BLOCK))
+    whole = _pieces(chunks).where("NOT (continues OR open)").drop("continues", "open")
+    broken = _pieces(chunks.where("starts_inside OR ends_inside")).where("continues OR open")
+    return whole.unionByName(_mended(broken))
 
-    at_edge = (F.col("number") == 0) | F.col("open")
-    whole = pieces.where(~at_edge).drop("block").unionByName(_join_up(pieces.where(at_edge), _FILE))
-    return whole.where(~text.rlike(r"\A[ \t]*+\r?\z")).select(*_FILE, "place", text.alias("record"))
 
-
-def _block_starts(within_blocks: DataFrame) -> DataFrame:
-    blocks = within_blocks.groupBy(*_BLOCK).agg(
-        F.max("place").alias("place"),
-        F.max_by("from_outside", "place").alias("from_outside"),
-        F.max_by("from_inside", "place").alias("from_inside"),
-    )
-    previous_end = F.lag("from_outside", 1, False).over(Window.partitionBy(*_FILE).orderBy("place"))
-    return _accumulate(blocks, _FILE).select(*_BLOCK, previous_end.alias("starts_inside"))
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Each chunk's text, and whether it ends inside quotes if it starts outside or inside them."""
+    chunk = F.struct("block", F.expr(f"line_number DIV {CHUNK_LINES}").alias("part"))
+    packed = lines.groupBy("file_name", chunk.alias("chunk")).agg(_joined("line_number", "text"))
+    return packed.withColumns({
+        "from_outside": csv_text.ends_inside_quotes(F.col("text"), starts_inside=False),
+        "from_inside": csv_text.ends_inside_quotes(F.col("text"), starts_inside=True),
+    })
 
 
-def _accumulate(steps: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Restate whether each step ends inside quotes, given where its group starts, not itself.
+def _starting_inside(chunks: DataFrame) -> DataFrame:
+    """The chunks that start inside quotes; in most files there are none.
 
-    A step keeps the state, flips it, or forces it. The state after it is the last one forced, or
-    else the group's first, flipped once for each flip since.
+    A chunk keeps the state, flips it, or forces it. The state after it is the last one forced,
+    flipped once for each flip since.
     """
-    so_far = Window.partitionBy(*group).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("file_name").orderBy("chunk")
     outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
-    forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
+    forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_order)
     return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-        .withColumn("forced", forced)
-        .withColumns({
-            "from_outside": F.coalesce("forced", F.lit(False)) != flipped,
-            "from_inside": F.coalesce("forced", F.lit(True)) != flipped,
-        })
+        chunks.withColumn("flipped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(forced, F.lit(False)) != flipped)
+        .select("file_name", "chunk", F.lag("ends_inside").over(in_order).alias("starts_inside"))
+        .where("starts_inside")
     )
 
 
-def _join_up(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Join each ``open`` piece to the one after it; ``number`` counts a group's results from 0."""
-    before = Window.partitionBy(*group).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
+def _pieces(chunks: DataFrame) -> DataFrame:
+    """Cut chunks at the ends of records. The first piece may go on with one, the last be open."""
+    lead_in = F.when(F.col("starts_inside"), '"').otherwise("\n")
+    piece, continues = F.col("piece"), F.col("starts_inside") & (F.col("index") == 0)
     return (
-        pieces.withColumn("number", F.count_if(~F.col("open")).over(before))
-        .groupBy(*group, "number")
-        .agg(
-            F.min("place").alias("place"),
-            F.array_join(in_order["text"], "\n").alias("text"),
-            F.bool_and("open").alias("open"),
+        chunks.withColumn("pieces", csv_text.records(F.concat(lead_in, "text")))
+        .withColumn("last_index", F.size("pieces") - 1)
+        .select("*", F.posexplode_outer("pieces").alias("index", "piece"))
+        .where(piece.isNotNull())
+        .select(
+            "file_name",
+            F.struct("chunk", "index").alias("place"),
+            F.when(continues, F.substr(piece, F.lit(2))).otherwise(piece).alias("record"),
+            continues.alias("continues"),
+            (F.col("ends_inside") & (F.col("index") == F.col("last_index"))).alias("open"),
         )
     )
+
+
+def _mended(broken: DataFrame) -> DataFrame:
+    """Join the pieces of the records that cross from one chunk into the next."""
+    started = F.count_if(~F.col("continues")).over(Window.partitionBy("file_name").orderBy("place"))
+    records = broken.withColumn("started", started).groupBy("file_name", "started")
+    return records.agg(F.min("place").alias("place"), _joined("place", "record")).drop("started")
+
+
+def _joined(order: str, text: str) -> Column:
+    """Aggregate: the texts in order, with a line break between them."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n").alias(text)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quintal.functions.averages import weighted_squares
 from quintal.functions.checks import is_anomalous, z_score
 from quintal.rules import ANOMALY_DEVIATIONS
-from quintal.sources.scratch import broadcast_if_small, materialize
+from quintal.scratch import broadcast_if_small, materialize
 
 MAX_SCREENS = 5
 
@@ -51,5 +51,6 @@ def rescreen(
 def _statistics(histogram: DataFrame) -> DataFrame:
     """Mean and sample standard deviation per commodity."""
     price, copies = F.col("modal_price"), F.col("copies")
+    mean = F.sum(price * copies) / F.sum(copies)
     variance = F.try_divide(weighted_squares(price, copies), F.sum(copies) - 1)
-    return histogram.groupBy("commodity").agg(F.sum(price * copies) / F.sum(copies), F.sqrt(variance))
+    return histogram.groupBy("commodity").agg(mean, F.sqrt(variance))

@@ -47,7 +47,8 @@ def approx_market_coverage(quotes: DataFrame) -> DataFrame:
     cells = quotes.groupBy("commodity", month_start("arrival_date").alias("month")).agg(
         F.count("*").alias("entries"), F.hll_sketch_agg("market", _REGISTER_BITS).alias("markets")
     )
-    groups = cells.withColumn("year_month", year_month("month")).cube("commodity", "year_month").agg(
+    labelled = cells.withColumn("year_month", year_month("month"))
+    groups = labelled.cube("commodity", "year_month").agg(
         F.sum("entries").alias("entries"),
         F.hll_sketch_estimate(F.hll_union_agg("markets")).alias("approx_markets"),
     )

@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintal.functions.averages import mean_of, merged_total
+from quintal.functions.averages import merged_mean
 from quintal.functions.calendar import each_day, trailing_days, year_month
 from quintal.functions.checks import relative_change
-from quintal.operators.analyses import price_summary
 from quintal.operators.quantiles import exact_median
+from quintal.operators.summaries import price_summary
 from quintal.rules import ROLLING_DAYS
-from quintal.sources.scratch import settle
+from quintal.scratch import settle
 
 
 def month_over_month(quotes: DataFrame) -> DataFrame:
@@ -32,15 +32,14 @@ def weighted_rolling(quotes: DataFrame) -> DataFrame:
     """The mean of all quotes in the 30 days up to each calendar day that has any."""
     day = F.col("arrival_date")
     last_served = F.least(F.date_add(day, ROLLING_DAYS - 1), "last_date")
-    own_day = F.when(day == F.col("calendar_date"), F.col("total"))
     return (
         _commodity_days(quotes)
         .withColumn("calendar_date", each_day(day, last_served))
         .groupBy("commodity", "calendar_date")
         .agg(
-            mean_of(merged_total(own_day)).alias("avg_modal_price"),
+            merged_mean(day == F.col("calendar_date")).alias("avg_modal_price"),
             F.sum("total.entries").alias("window_entries"),
-            mean_of(merged_total()).alias("rolling_avg_price"),
+            merged_mean().alias("rolling_avg_price"),
         )
     )
 
@@ -67,8 +66,8 @@ def _against_earlier(
     that moves past the last quoted date has no counterpart yet and is left out, which keeps the
     comparison of an unfinished period like for like.
     """
-    price = mean_of(merged_total(F.when(F.col("moved_by") == 0, F.col("total"))))
-    previous = mean_of(merged_total(F.when(F.col("moved_by") > 0, F.col("total"))))
+    price = merged_mean(F.col("moved_by") == 0)
+    previous = merged_mean(F.col("moved_by") > 0)
     return (
         _commodity_days(quotes)
         .withColumn("moved_by", F.explode(F.lit([0, months])))

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quintal import filesystem
 from quintal.errors import InputError
-from quintal.sources import filesystem
-from quintal.sources.scratch import scratch_folder
+from quintal.scratch import scratch_folder
 
 _FULL, _ADDED = "full", "added"
 _MAX_UPSERT_VERSIONS = 24

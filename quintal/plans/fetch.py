@@ -11,10 +11,10 @@ from quintal.errors import InputError
 from quintal.operators import fetching
 from quintal.operators.ranking import number_rows
 from quintal.operators.responses import PAGE
+from quintal.outputs import Output
+from quintal.scratch import materialize
 from quintal.sources import tables
-from quintal.sources.outputs import Output
 from quintal.sources.price_service import PriceService
-from quintal.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,9 @@ class FetchOptions:
     started_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
 
 
-def run_fetch(service: PriceService, options: FetchOptions, log_dir: str, watermarks: Output) -> int:
+def run_fetch(
+    service: PriceService, options: FetchOptions, log_dir: str, watermarks: Output
+) -> int:
     """Append a run and its responses to the tables in ``log_dir``, and return the run's id.
 
     The run is logged last, and landing ignores responses without one, so a stopped fetch does no

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from quintal.operators import cleaning
+from quintal.outputs import Output
 from quintal.rules import DEFAULT_RULES, CleaningRules
 from quintal.sources.drop_folder import DropFolder
-from quintal.sources.outputs import Output
 
 
 def load_drop_folder(folder: DropFolder, output: Output) -> DataFrame:

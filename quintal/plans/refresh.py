@@ -11,10 +11,10 @@ from quintal.functions.averages import merged_total
 from quintal.functions.calendar import trailing_days
 from quintal.operators import enrichment, merging
 from quintal.operators.enrichment import SERIES_DAY_KEY, SERIES_KEY
+from quintal.outputs import Output
 from quintal.rules import ROLLING_DAYS
 from quintal.schema import SERIES_DAY
-from quintal.sources.outputs import Output
-from quintal.sources.scratch import materialize
+from quintal.scratch import materialize
 
 _LEVEL_COLUMNS = (*SERIES_DAY, "total", "entries", "daily_avg", "window_days", "rolling_30d_avg")
 _SCORED_COLUMNS = ("price_record_id", "commodity", "arrival_date", "modal_price")
@@ -34,7 +34,7 @@ def refresh_levels(records: DataFrame, output: Output) -> DataFrame:
     The stored day totals stand in for older records, so only the new ones are read.
     """
     stored = output.read("levels")
-    new = records.where(merging.loaded_after(output.notes()["loaded_through"]))
+    new = materialize(_not_yet_applied(records, output))
     added = enrichment.market_days(new)
     reach = ROLLING_DAYS - 1
     context = (
@@ -65,11 +65,11 @@ def store_scores(records: DataFrame, output: Output) -> None:
 
 
 def restate_scores(records: DataFrame, output: Output) -> DataFrame:
-    """Add the records loaded since, rescore all, and return the stored quotes whose flag changed."""
+    """Add the records loaded since, rescore all, and return the old quotes whose flag changed."""
     stored = output.read("scores").withColumnsRenamed(
         {"price_z_score": "old_z_score", "anomaly_flag": "old_flag"}
     )
-    new = records.where(merging.loaded_after(output.notes()["loaded_through"]))
+    new = _not_yet_applied(records, output)
     rescored = enrichment.with_scores(
         stored.unionByName(new.select(*_SCORED_COLUMNS), allowMissingColumns=True)
     )
@@ -83,6 +83,10 @@ def restate_scores(records: DataFrame, output: Output) -> DataFrame:
     )
 
 
+def _not_yet_applied(records: DataFrame, output: Output) -> DataFrame:
+    return records.where(merging.loaded_after(output.notes()["loaded_through"]))
+
+
 def _publish_scores(scored: DataFrame, loaded_through: str | None, output: Output) -> None:
     scores = scored.select(*_SCORED_COLUMNS, "price_z_score", "anomaly_flag")
     output.publish("scores", scores, loaded_through=loaded_through)

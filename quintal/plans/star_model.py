@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quintal.errors import CheckError
 from quintal.functions.averages import mean_of
 from quintal.operators import analyses, measures
-from quintal.sources.outputs import Output
-from quintal.sources.scratch import settle
+from quintal.operators.summaries import price_summary
+from quintal.outputs import Output
+from quintal.scratch import settle
 
 
 def publish_star_model(quotes: DataFrame, output: Output) -> DataFrame:
@@ -22,7 +23,7 @@ def publish_star_model(quotes: DataFrame, output: Output) -> DataFrame:
 
 def failed_checks(dates: DataFrame, fact: DataFrame, source: DataFrame) -> list[str]:
     """What is wrong with a written dimension and fact, given the quotes that they came from."""
-    days = settle(analyses.price_summary(fact, "commodity", "arrival_date"))
+    days = settle(price_summary(fact, "commodity", "arrival_date"))
     related = days.join(dates, F.col("arrival_date") == F.col("calendar_date"))
     calendar = dates.agg(
         F.count("*").alias("rows"),
@@ -34,8 +35,9 @@ def failed_checks(dates: DataFrame, fact: DataFrame, source: DataFrame) -> list[
         .count()
         .select(F.zeroifnull(F.sum(F.when(F.col("count") == 1, F.col("total.entries")))))
     )
-    through_dimension = analyses.price_summary(related, "commodity", "year")
-    years = analyses.yearly_price_change(source).join(through_dimension, ["commodity", "year"], "full")
+    year = ["commodity", "year"]
+    years = analyses.yearly_price_change(source).join(price_summary(related, *year), year, "full")
+    # The analysis rounds to whole paise.
     agrees = F.abs(mean_of() - F.col("avg_modal_price")) < 0.0051
     fact_rows = fact.count()
     passed = {

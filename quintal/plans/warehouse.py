@@ -1,14 +1,14 @@
 """The typed, constrained quote table: loaded from the master's export, or merged into."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintal.errors import CheckError, InputError
 from quintal.operators import merging, staging
 from quintal.operators.ranking import number_part_files, number_rows
+from quintal.outputs import CSV_READ_OPTIONS, Output
 from quintal.schema import MASTER, QUOTE_ORDER, ddl
-from quintal.sources.outputs import CSV_READ_OPTIONS, Output
-from quintal.sources.scratch import materialize
+from quintal.scratch import materialize
 
 TABLE = "price_records"
 
@@ -33,17 +33,15 @@ def load_warehouse(master: Output, output: Output) -> DataFrame:
     typed = staging.typed_rows(staged).persist()
     try:
         _require_constraints(typed)
-        with output.replace() as draft:
-            draft.write_table(TABLE, number_part_files(typed.drop("broken_rule"), "price_record_id"))
+        numbered = number_part_files(typed.drop("broken_rule"), "price_record_id")
+        return output.publish(TABLE, numbered)
     finally:
         typed.unpersist()
-    return output.read(TABLE)
 
 
 def store_records(records: DataFrame, output: Output) -> None:
     """Start a table for ``merge_delivery`` as a copy of some records."""
-    with output.replace() as draft:
-        draft.write_table(TABLE, records.withColumn("inserted", F.lit(False)))
+    output.publish(TABLE, records.withColumn("inserted", F.lit(False)))
 
 
 def merge_delivery(delivery: DataFrame, output: Output) -> DataFrame:
@@ -66,5 +64,5 @@ def _require_constraints(typed: DataFrame) -> None:
         raise CheckError(f"The export breaks these constraints: {found}.")
 
 
-def _utc_now():
+def _utc_now() -> Column:
     return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quintal.operators import analyses, enrichment
+from quintal.outputs import output_at
 from quintal.plans import exports
-from quintal.sources.outputs import output_at
 from quintal.sources.tables import price_records
 
 

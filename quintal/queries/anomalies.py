@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quintal.operators import anomalies, rescreening
 from quintal.operators.enrichment import enrich, with_scores
+from quintal.operators.summaries import flag_summary
+from quintal.outputs import output_at
 from quintal.plans import reports
-from quintal.sources.outputs import output_at
 from quintal.sources.tables import price_records
 
 
@@ -21,12 +22,12 @@ def anomaly_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the anomaly screen in one row."""
-    return anomalies.summary(anomalies.anomaly_counts(_scored(spark, data_dir)))
+    return anomalies.summary(_counts(spark, data_dir))
 
 
 def anomaly_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five commodities, states and months with most anomalies, with their own rates."""
-    return anomalies.concentration(anomalies.anomaly_counts(_scored(spark, data_dir)))
+    return anomalies.concentration(_counts(spark, data_dir))
 
 
 def anomaly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def severest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set anomaly rates beside coverage and price per state and commodity, with subtotals."""
-    return anomalies.rates(_scored(spark, data_dir))
+    return anomalies.rates(flag_summary(_scored(spark, data_dir)))
 
 
 def market_audit_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +60,9 @@ def anomaly_rescreen_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescreening.rescreen(price_records(spark, data_dir))
 
 
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.anomaly_counts(flag_summary(_scored(spark, data_dir)))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_scores(price_records(spark, data_dir))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal.operators import cleaning, quality
+from quintal.outputs import output_at
 from quintal.plans import ingest, master
 from quintal.schema import PRICE_COLUMNS, TEXT_COLUMNS
 from quintal.sources import archive, tables
-from quintal.sources.outputs import output_at
 
 
 def standardize_quote_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quintal.operators import forecasting, series
+from quintal.outputs import output_at
 from quintal.plans import forecasts
 from quintal.rules import FORECAST_COMMODITIES
 from quintal.schema import SERIES
-from quintal.sources.outputs import output_at
-from quintal.sources.scratch import settle
+from quintal.scratch import settle
 from quintal.sources.tables import price_records
 
 

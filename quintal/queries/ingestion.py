@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quintal.operators import fetching, headers, responses
+from quintal.outputs import output_at
 from quintal.plans import ingest, landing
 from quintal.sources import archive, tables
-from quintal.sources.outputs import output_at
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

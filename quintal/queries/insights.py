@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quintal.operators import findings
+from quintal.outputs import output_at
 from quintal.plans import reports
-from quintal.sources.outputs import output_at
 from quintal.sources.tables import price_records
 
 
@@ -20,7 +20,8 @@ def insight_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def monthly_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank month-to-month price changes per commodity and state, marking likely unit changes."""
-    return findings.monthly_price_spikes(price_records(spark, data_dir))
+    quotes = price_records(spark, data_dir)
+    return findings.monthly_price_spikes(quotes, findings.commodity_medians(quotes))
 
 
 def unit_change_periods(spark: SparkSession, data_dir: str) -> DataFrame:

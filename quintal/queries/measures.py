@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quintal.operators import measures, sketches, slicers, trends
 from quintal.operators.enrichment import with_scores
+from quintal.outputs import output_at
 from quintal.plans import star_model
-from quintal.sources.outputs import output_at
 from quintal.sources.tables import price_records, report_slicers
 
 

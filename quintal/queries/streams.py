@@ -8,9 +8,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quintal.outputs import Output, output_at
+from quintal.scratch import scratch_folder
 from quintal.sources import archive, tables
-from quintal.sources.outputs import Output, output_at
-from quintal.sources.scratch import scratch_folder
 from quintal.streaming.file_landing import land_new_files
 from quintal.streaming.monthly_prices import maintain_monthly_prices
 from quintal.streaming.quote_dedup import store_unseen_quotes

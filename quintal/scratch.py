@@ -6,8 +6,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quintal import filesystem
 from quintal.errors import QuintalError
-from quintal.sources import filesystem
 
 # The most that is ever held in memory or broadcast.
 SMALL_ROWS = 50_000
@@ -19,11 +19,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.make_temporary_folder(spark, _shared_root(spark), f"quintal-{purpose}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write a frame to shared storage and read it back, cutting its lineage."""
+def materialize(frame: DataFrame, rows_per_group: int | None = None) -> DataFrame:
+    """Write a frame to shared storage and read it back, cutting its lineage.
+
+    Spark decodes up to 4,096 rows of a row group at once; limit the group if rows are huge.
+    """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
+    limit = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+    frame.write.options(**limit).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

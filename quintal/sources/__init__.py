@@ -1 +1 @@
-"""Readers and writers: typed tables, CSV drop folders, service responses and outputs."""
+"""Where quotes come from: typed tables, CSV drop folders, archives and the price service."""

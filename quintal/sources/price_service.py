@@ -21,6 +21,7 @@ from quintal.schema import API_RESPONSES, ddl
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Answer = tuple[int | None, str | None]
+_ATTEMPT_SCHEMA = ddl({name: kind for name, kind in API_RESPONSES.items() if name != "response_id"})
 
 
 def http_get(url: str, timeout_seconds: float) -> Answer:
@@ -60,9 +61,8 @@ class PriceService:
                     for attempt in self._attempts(request):
                         yield pd.DataFrame([attempt])
 
-        logged = {name: kind for name, kind in API_RESPONSES.items() if name != "response_id"}
-        shares = requests.select("run_id", "request_date", "commodity").repartition(self.connections)
-        return shares.mapInPandas(fetch_all, ddl(logged))
+        wanted = requests.select("run_id", "request_date", "commodity")
+        return wanted.repartition(self.connections).mapInPandas(fetch_all, _ATTEMPT_SCHEMA)
 
     def _attempts(self, request: dict) -> Iterator[dict]:
         """Go from page to page until one is not full, or cannot be had."""

@@ -1,25 +1,16 @@
 """Typed Parquet tables. A data folder holds each one as ``<name>.parquet``."""
 
-from collections.abc import Iterable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal import schema
 from quintal.errors import InputError
-from quintal.schema import Schema
+from quintal.schema import Schema, require_columns
 
 _NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def require_columns(present: Iterable[str], required: Iterable[str], table: str) -> None:
-    """Raise ``InputError`` naming every required column that a table lacks."""
-    missing = sorted(set(required) - set(present))
-    if missing:
-        raise InputError(f"{table} lacks required columns: {', '.join(missing)}.")
-
-
 def read_table(spark: SparkSession, path: str, declared: Schema) -> DataFrame:
     """The declared columns of a Parquet table, in their declared types.
 

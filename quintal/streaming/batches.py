@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quintal.outputs import Output
 from quintal.schema import Schema, ddl
-from quintal.sources.outputs import Output
 
 
 def read_inbox(spark: SparkSession, inbox: str, declared: Schema) -> DataFrame:

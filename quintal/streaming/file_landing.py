@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintal.operators import cleaning
+from quintal.outputs import Output
 from quintal.rules import DEFAULT_RULES, CleaningRules
 from quintal.sources.drop_folder import Delivery, DropFolder
-from quintal.sources.outputs import Output
 from quintal.streaming.batches import catch_up, is_stored
 
 FILES_PER_BATCH = 5_000

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quintal.functions.averages import mean_price
 from quintal.functions.calendar import month_start, year_month
+from quintal.outputs import Output
 from quintal.schema import PRICE_RECORDS
-from quintal.sources.outputs import Output
 from quintal.streaming.batches import catch_up, read_inbox
 
 _KEY = ("commodity", "state", "year_month")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintal.operators import cleaning, merging
+from quintal.outputs import Output
 from quintal.rules import DEFAULT_RULES, CleaningRules
 from quintal.schema import QUOTE_COLUMNS, RAW_QUOTES
-from quintal.sources.outputs import Output
-from quintal.sources.scratch import materialize
+from quintal.scratch import materialize
 from quintal.sources.tables import spread
 from quintal.streaming.batches import catch_up, read_inbox
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from quintal.operators import known_levels, merging
+from quintal.outputs import Output
 from quintal.rules import ROLLING_DAYS, VOLATILITY_PCT
 from quintal.schema import PRICE_RECORDS
-from quintal.sources.outputs import Output
 from quintal.streaming.batches import catch_up, is_stored, read_inbox
 
 

@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from quintal.outputs import Output
+
+# Tests are too short for the optimizing compiler to pay for itself.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 from quintal.session import build_session
-from quintal.sources.outputs import Output
 
 
 @pytest.fixture(scope="session")
@@ -14,8 +17,7 @@ def spark(tmp_path_factory):
     session = build_session("quintal-tests", {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # Tests are too short for the optimizing compiler to pay for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

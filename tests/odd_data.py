@@ -59,7 +59,7 @@ def _quotes() -> list[dict]:
 
     rows = [ordinary() for _ in range(900)]
     rows += priced([1_200.1] * 450, arrival_date=day(59))
-    rows += priced([77], commodity="Lone crop", min_price=None, max_price=None, arrival_date=day(424))
+    rows += priced([77], commodity="Tea", min_price=None, max_price=None, arrival_date=day(424))
     for state, offset in (("Goa", 3), ("Odisha", 100), ("Zed", -800)):
         rows += priced([64] * 30, commodity="Wheat", state=state, arrival_date=day(offset))
     for row in rows:

@@ -1,8 +1,9 @@
 """Builders of small inputs, and comparisons of results. All quotes built here are made up."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -83,6 +84,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def files_under(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -137,7 +145,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 5) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 5) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _close(left: object, right: object) -> bool:

@@ -8,6 +8,7 @@ from quintal.operators import analyses, anomalies, dashboards, findings, measure
 from quintal.operators.enrichment import enrich, with_scores
 from quintal.operators.rescreening import rescreen
 from quintal.operators.slicers import Slicer
+from quintal.operators.summaries import flag_summary
 from quintal.schema import STATE_SHAPES
 from tests.support import day, frame, priced, quotes, tuples
 
@@ -64,7 +65,7 @@ def test_low_drops_rank_last_unless_severity_is_unsigned(spark):
 
 
 def test_the_summary_of_a_table_without_anomalies(spark):
-    counts = anomalies.anomaly_counts(with_scores(quotes(spark, priced([1, 2]))))
+    counts = anomalies.anomaly_counts(flag_summary(with_scores(quotes(spark, priced([1, 2])))))
     assert tuples(anomalies.summary(counts)) == [(2, 0, 0, 0, 0, *[None] * 6)]
     assert anomalies.concentration(counts).isEmpty()
 

@@ -3,11 +3,12 @@
 import json
 from dataclasses import replace
 
+from quintal import scratch
 from quintal.operators import cleaning, quality
 from quintal.plans import ingest, master
 from quintal.rules import DEFAULT_RULES
 from quintal.schema import QUOTE_COLUMNS
-from quintal.sources import scratch, tables
+from quintal.sources import tables
 from tests.support import assert_same_rows, raw_rows, tuples
 
 
@@ -49,7 +50,8 @@ def test_quarantine_holds_rows_as_delivered_with_the_first_broken_rule(spark, ou
 def test_spellings_of_one_quote_merge_but_other_varieties_stay(spark):
     rows = raw_rows(spark, [
         {},
-        {"market": " MAPUSA", "commodity": "onion ", "arrival_date": "1/1/2024", "min_price": "9e1"},
+        {"market": " MAPUSA", "commodity": "onion "},
+        {"arrival_date": "1/1/2024", "min_price": "9e1"},
         {"variety": "red"},
     ])
     assert tuples(cleaning.clean_quotes(rows), "variety") == [("Red",), ("red",)]
@@ -63,8 +65,8 @@ def test_cleaning_clean_quotes_changes_nothing(spark, data_root):
 
 def test_rules_can_be_changed(spark):
     rules = replace(DEFAULT_RULES, commodities=("Garlic",), state_aliases={"Goa": "Konkan"})
-    rows = raw_rows(spark, [{"commodity": "GARLIC"}, {}])
-    assert tuples(cleaning.clean_quotes(rows, rules), "commodity", "state") == [("Garlic", "Konkan")]
+    cleaned = cleaning.clean_quotes(raw_rows(spark, [{"commodity": "GARLIC"}, {}]), rules)
+    assert tuples(cleaned, "commodity", "state") == [("Garlic", "Konkan")]
 
 
 def test_a_quote_is_kept_from_the_first_file_by_name(spark):
@@ -76,8 +78,8 @@ def test_a_quote_is_kept_from_the_first_file_by_name(spark):
 
 
 def test_audit_accounts_for_every_row_when_none_survives(spark, output):
-    rows = raw_rows(spark, [{"state": "Gao", "min_price": "0"}, {"state": "Gao", "commodity": "Tea"}])
-    figures = master.audit_cleaning(rows, output).first()
+    rows = [{"state": "Gao", "min_price": "0"}, {"state": "Gao", "commodity": "Tea"}]
+    figures = master.audit_cleaning(raw_rows(spark, rows), output).first()
     assert tuple(figures) == (2, 1, 1, 0, 1, 0, 0, 0, 1, None, None, None, 0, 0, 0)
     report = json.loads(output.read_document("audit.json"))
     assert report["source_file_names"] == ["a.csv"]

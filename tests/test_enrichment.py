@@ -2,8 +2,8 @@
 
 import pytest
 
+from quintal import scratch
 from quintal.operators import enrichment
-from quintal.sources import scratch
 from tests.support import assert_same_rows, day, priced, quotes, tuples
 
 
@@ -37,7 +37,8 @@ def test_a_bound_may_be_equalled_or_missing(spark):
 
 
 def test_scores_use_the_sample_deviation_and_are_null_without_one(spark):
-    rows = priced([10, 20, 30]) + priced([0.1] * 3, commodity="Rice") + priced([5], commodity="Wheat")
+    rows = priced([10, 20, 30]) + priced([0.1] * 3, commodity="Rice")
+    rows += priced([5], commodity="Wheat")
     scored = enrichment.with_scores(quotes(spark, rows))
     assert tuples(scored, "price_z_score", "anomaly_flag") == [
         (-1, 0), (0, 0), (1, 0), *[(None, 0)] * 4,
@@ -47,12 +48,13 @@ def test_scores_use_the_sample_deviation_and_are_null_without_one(spark):
 def test_scaling_prices_changes_no_score(spark):
     prices = [3, 5, 8, 13, 21, 340, 4, 6]
     rows = quotes(spark, priced(prices) + priced([p / 7000 for p in prices], commodity="Rice"))
-    scores = [z for *_, z in tuples(enrichment.with_scores(rows), "price_record_id", "price_z_score")]
+    scored = tuples(enrichment.with_scores(rows), "price_record_id", "price_z_score")
+    scores = [score for _, score in scored]
     assert scores[:8] == pytest.approx(scores[8:], rel=1e-12)
 
 
 def test_scores_are_the_same_when_statistics_are_too_many_to_broadcast(spark, monkeypatch):
-    rows = quotes(spark, [{"commodity": f"crop {n % 5}", "modal_price": n**2.0} for n in range(1, 30)])
+    rows = quotes(spark, [{"commodity": str(n % 5), "modal_price": n**2.0} for n in range(1, 30)])
     broadcast = enrichment.with_scores(rows)
     monkeypatch.setattr(scratch, "SMALL_ROWS", 2)
     assert_same_rows(enrichment.with_scores(rows), broadcast)

@@ -51,8 +51,8 @@ def test_an_empty_alias_list_changes_nothing(spark):
 
 def test_prices_are_plain_finite_decimals(spark):
     readable = {"1200": 1200.0, " 10.5\t": 10.5, "-3": -3.0, "+.5": 0.5, "7.": 7.0, "1.2e3": 1200.0}
-    unreadable = ["1,250", "12d", "900f", "NaN", "inf", "1e999", "9" * 400, "0x1p3", "१२", "5\n", "."]
-    check(spark, parsing.parse_price, readable | dict.fromkeys([*unreadable, "", None]))
+    unreadable = ["1,250", "12d", "900f", "NaN", "inf", "1e999", "9" * 400, "0x1p3", "१२", "5\n"]
+    check(spark, parsing.parse_price, readable | dict.fromkeys([*unreadable, ".", "", None]))
 
 
 def test_dates_in_every_accepted_shape(spark):
@@ -87,7 +87,8 @@ def test_only_one_complete_json_object_is_accepted(spark):
     # Made-up damaged answers.
     damaged = [
         '{"a": 1', '{"records": [{"a": 1}', '{"records": [{"a": 1}]', '{"a": "cut', '{"a": 1} tail',
-        '{"a": 1},{"b": 2}', "{'a': 1}", '{"a": NaN}', '{"a": 01}', "[{}]", "null", "<html>", "", None,
+        '{"a": 1},{"b": 2}', "{'a': 1}", '{"a": NaN}', '{"a": 01}', "[{}]", "null", "<html>",
+        "", None,
     ]
     check(spark, parsing.is_json_object, dict.fromkeys(sound, True) | dict.fromkeys(damaged, False))
 

@@ -1,4 +1,4 @@
-"""Planning, checking, making and landing fetches. Responses and keys are made up for these tests."""
+"""Planning, making and landing fetches. Responses and keys are made up for these tests."""
 
 import json
 from datetime import date, datetime
@@ -19,14 +19,16 @@ from tests.support import assert_same_rows, day, files_under, frame, stop_at, tu
 
 
 def runs(spark, *changes):
-    usual = {"feed_id": 1, "started_at": datetime(2024, 1, 11), "full_refresh": False, "page_limit": 2}
+    started = datetime(2024, 1, 11)
+    usual = {"feed_id": 1, "started_at": started, "full_refresh": False, "page_limit": 2}
     rows = ({"run_id": n, **usual, **row} for n, row in enumerate(changes, 1))
     return frame(spark, rows, schema.FETCH_RUNS)
 
 
 def logged(spark, *changes):
     usual = {"run_id": 1, "request_date": day(0), "commodity": "Onion", "page_offset": 0}
-    rows = ({"response_id": n, "http_status": 200, **usual, **row} for n, row in enumerate(changes, 1))
+    numbered = enumerate(changes, 1)
+    rows = ({"response_id": n, "http_status": 200, **usual, **row} for n, row in numbered)
     return frame(spark, rows, schema.API_RESPONSES)
 
 
@@ -69,7 +71,8 @@ def test_a_request_is_complete_only_without_holes_up_to_a_short_page(spark):
         page(2), page(2, response_id=1), page(0), page(1, page_offset=1), page(1, page_offset=2),
         page(2, commodity="Potato"), page(1, commodity="Potato", page_offset=4),
         page(2, commodity="Rice"),
-        page(0, commodity="Tomato", http_status=429), {"commodity": "Tomato", "body": '{"records": ['},
+        page(0, commodity="Tomato", http_status=429),
+        {"commodity": "Tomato", "body": '{"records": ['},
     )
     plans = fetching.plan_runs(runs(spark, {"single_date": day(0)}))
     assert tuples(requests(plans, log).drop("feed_id", "run_id", "request_date")) == [
@@ -171,6 +174,7 @@ def test_a_fetch_pages_retries_and_continues_from_the_watermark(spark, tmp_path,
     assert records.count() == 6
     ids = tuples(tables.api_responses(spark, log_dir), "response_id")
     assert ids == [(n,) for n in range(1, 27)]
-    assert tuples(ingestion.fetch_backfill_ranges(spark, log_dir)) == [(1, "Rice", day(1), day(1), 1)]
+    still_open = ingestion.fetch_backfill_ranges(spark, log_dir)
+    assert tuples(still_open) == [(1, "Rice", day(1), day(1), 1)]
     assert output.child("watermarks").read("watermarks").first()[1] == date(2024, 1, 1)
     assert "made-up" not in repr(service)

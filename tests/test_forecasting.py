@@ -19,7 +19,8 @@ BOUNDS = ["forecast_lower_80", "forecast_modal_price", "forecast_upper_80"]
 
 def predict(days, prices, horizon):
     parts = seasonal_model.fit(days, prices, horizon)
-    return parts["trend"] * (1 + parts["weekly_effect"] + parts["yearly_effect"]), parts["margin_80"]
+    seasonal = 1 + parts["weekly_effect"] + parts["yearly_effect"]
+    return parts["trend"] * seasonal, parts["margin_80"]
 
 
 def as_series(spark, prices_by_day: dict[int, float]):
@@ -101,7 +102,8 @@ def test_a_short_history_is_named_and_a_falling_price_stops_at_zero(spark, outpu
     assert [row[:2] for row in ahead] == [("Onion", day(n)) for n in range(120, 210)]
     assert (ahead[0][2], ahead[-1][2:4]) == (pytest.approx(100, rel=0.01), (0, 0))
     assert "training days\n\nTomato\n" in output.read_document("report.md")
-    assert [path.parent.name for path in Path(output.root, "forecasts").rglob("*.csv")] == ["crop=Onion"]
+    files = Path(output.root, "forecasts").rglob("*.csv")
+    assert [path.parent.name for path in files] == ["crop=Onion"]
 
 
 def test_no_crop_with_enough_history_gives_an_empty_forecast(spark, output):
@@ -134,7 +136,8 @@ def test_the_model_beats_the_training_mean_on_held_out_sample_days(spark, data_d
         assert score.mae == pytest.approx(error.mean())
         assert score.rmse == pytest.approx(np.sqrt((error**2).mean()))
         assert score.mape == pytest.approx(100 * (error / days.actual_price).mean())
-        assert score.mae < score.flat_mae == pytest.approx((test.price - train.price.mean()).abs().mean())
+        assert score.flat_mae == pytest.approx((test.price - train.price.mean()).abs().mean())
+        assert score.mae < score.flat_mae
         ends = [pick(part.arrival_date) for part in (train, test) for pick in (min, max)]
         assert list(score[-5:]) == [*ends, len(test)]
 

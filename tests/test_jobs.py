@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quintal import filesystem
 from quintal.errors import CheckError
 from quintal.operators import enrichment, measures
 from quintal.plans import exports, master, refresh, reports, star_model, warehouse
 from quintal.schema import MASTER, QUOTE_COLUMNS
-from quintal.sources import filesystem
 from tests.support import assert_same_rows, day, priced, quotes, raw_rows, stop_at, tuples
 
 
@@ -36,9 +36,9 @@ def test_the_master_is_exported_in_order_with_its_audit(spark, output):
 
 
 def test_an_updated_master_equals_a_rebuilt_one(spark, output):
-    rows = quotes(spark, [{"arrival_date": day(n), "modal_price": 100.0 + n} for n in range(0, 400, 3)])
+    rows = [{"arrival_date": day(n), "modal_price": 100.0 + n} for n in range(0, 400, 3)]
     late, latest = F.col("arrival_date") == day(60), F.col("arrival_date") > day(390)
-    everything = rows.select(*QUOTE_COLUMNS)
+    everything = quotes(spark, rows).select(*QUOTE_COLUMNS)
     master.store_master(everything.where(~late & ~latest), output)
     for delivery in (late, late | latest, F.lit(True)):
         updated = master.update_master(everything.where(delivery), output)
@@ -50,10 +50,12 @@ def test_a_load_that_breaks_a_constraint_leaves_the_table_as_it_was(spark, outpu
     enriched = enrichment.enrich(quotes(spark, priced([1, 2, 3])))
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
 
-    def load(**first_row_texts):
+    def load(**texts):
+        """Load an export in which the n-th row has the n-th of these texts."""
+        number = F.col("price_record_id")
         changes = {
-            name: F.when(F.col("price_record_id") == row, text).otherwise(F.col(name).cast("string"))
-            for row, (name, text) in enumerate(first_row_texts.items(), 1)
+            name: F.when(number == row, text).otherwise(F.col(name).cast("string"))
+            for row, (name, text) in enumerate(texts.items(), 1)
         }
         with export.replace() as draft:
             master.write_export(draft, enriched.withColumns(changes), ["price_record_id"])
@@ -85,7 +87,7 @@ def test_a_merge_inserts_unknown_quotes_once_even_after_a_stop(spark, output):
 
 
 def test_exports_are_ordered_and_may_be_empty(spark, output):
-    rows = quotes(spark, [{"state": name, "modal_price": p} for name, p in zip("ABC", (5.0, 9.0, 5.0))])
+    rows = quotes(spark, priced([5], state="A") + priced([9], state="B") + priced([5], state="C"))
     exports.export_analyses(rows, enrichment.enrich(rows), output)
     states = {
         export.name[:2]: "".join(row.get("state", "") for row in csv_rows(output, export.name))
@@ -107,7 +109,8 @@ def test_the_anomaly_report_lists_the_severest_and_latest_first(spark, output):
 
 
 def test_an_unscorable_commodity_withholds_the_anomaly_report(spark, output):
-    rows = priced([1] * 9 + [50]) + priced([3, 3], commodity="Rice") + priced([4], commodity="Wheat")
+    rows = priced([1] * 9 + [50]) + priced([3, 3], commodity="Rice")
+    rows += priced([4], commodity="Wheat")
     report = reports.publish_anomaly_report(quotes(spark, rows), output)
     assert tuples(report.rows, "price_record_id") == [(10,)]
     assert not output.exists()
@@ -162,7 +165,8 @@ def loads(spark):
         for n in range(0, 150, 5)
     ]
     rows[0]["modal_price"] = 200.0
-    return quotes(spark, rows + priced([9_000], arrival_date=day(61), loaded_at=datetime(2025, 1, 1)))
+    rows += priced([9_000], arrival_date=day(61), loaded_at=datetime(2025, 1, 1))
+    return quotes(spark, rows)
 
 
 def test_refreshed_levels_equal_rebuilt_ones_and_repeat_harmlessly(output, loads):

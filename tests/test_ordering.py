@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quintal.operators import dashboards, enrichment, quantiles, ranking, sketches
 from quintal.sources import tables
-from tests.support import day, priced, quotes, setting, tuples
+from tests.support import day, frame, priced, quotes, setting, tuples
 
 
 @pytest.fixture(scope="module")
@@ -35,18 +35,16 @@ def grouped(spark, groups):
     return quotes(spark, rows).repartition(5).cache()
 
 
-def test_exact_quantiles_equal_those_of_a_full_sort(grouped, groups):
-    fractions = {"p0": 0, "p10": 0.1, "p50": 0.5, "p75": 0.75, "p100": 1}
-    found = tuples(quantiles.exact_quantiles(grouped, ["state"], fractions))
+@pytest.mark.parametrize("gathered", [0, 400, 100_000], ids=["banded", "mixed", "sorted"])
+def test_exact_quantiles_equal_those_of_a_full_sort(grouped, groups, monkeypatch, gathered):
+    monkeypatch.setattr(quantiles, "LARGEST_GATHERED_GROUP", gathered)
+    shares = [0, 0.1, 0.5, 0.75, 1]
+    named = {f"q{number}": share for number, share in enumerate(shares)}
+    found = tuples(quantiles.exact_quantiles(grouped, ["state"], named))
     assert len(found) == len(groups)
     for name, entries, *values in found:
         assert entries == len(groups[name])
-        assert values == pytest.approx(np.quantile(groups[name], list(fractions.values())), rel=1e-12)
-
-
-def test_medians_of_fine_groups_are_exact(grouped, groups):
-    found = dict(tuples(quantiles.median_of_fine_groups(grouped, ["state"], "m"), "state", "m"))
-    assert found == pytest.approx({name: np.median(prices) for name, prices in groups.items()})
+        assert values == pytest.approx(np.quantile(groups[name], shares), rel=1e-12)
 
 
 def test_estimated_medians_are_within_one_percent_of_rank(grouped, groups):
@@ -124,7 +122,6 @@ def test_numbers_are_gapless_across_tasks_and_files(spark):
 
 def test_part_files_are_ordered_by_number_not_by_text(spark):
     names = ["part-99999-c1a-c999.csv", "part-99999-c1a-c1000.csv", "part-100000-c1a-c000.csv"]
-    rows = spark.range(3).select(
-        "id", F.get(F.lit(names), F.col("id").cast("int")).alias("part_file"), F.lit(5).alias("part_row")
-    )
+    files = [{"id": n, "part_file": name, "part_row": 5} for n, name in enumerate(names)]
+    rows = frame(spark, files, "id int, part_file string, part_row bigint")
     assert tuples(ranking.number_part_files(rows, "number")) == [(1, 0), (2, 1), (3, 2)]

@@ -6,14 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quintal import outputs, scratch
 from quintal.errors import InputError, QuintalError
 from quintal.operators.validation import validate_quotes
-from quintal.sources import outputs, scratch, tables
+from quintal.sources import tables
 from tests.support import files_under, frame, quotes, setting, tuples
 
 
 def pairs(spark, **values):
-    return frame(spark, [{"key": k, "value": v} for k, v in values.items()], "key string, value int")
+    rows = [{"key": key, "value": value} for key, value in values.items()]
+    return frame(spark, rows, "key string, value int")
 
 
 def test_a_version_appears_whole_or_not_at_all(spark, output):
@@ -50,7 +52,8 @@ def test_upserts_win_over_older_rows_and_are_folded_in_time(spark, output, monke
 
 
 def test_csv_tables_read_back_exactly(spark, output):
-    texts = ['a,"b"', "two\nlines", "cr\r\nlf", "cr\r", " pad ", "#", "back\\", "हाट", "NA", "", None]
+    texts = ['a,"b"', "two\nlines", "cr\r\nlf", "cr\r", " pad ", "#", "back\\", "हाट"]
+    texts += ["NA", "", None]
     rows = [{"text": text, "price": 0.1 + n * 1e21, "last": text} for n, text in enumerate(texts)]
     written = frame(spark, rows, "text string, price double, last string")
     with output.replace() as draft:

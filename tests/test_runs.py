@@ -3,9 +3,9 @@
 import pytest
 
 from quintal import cli
+from quintal.outputs import Output
 from quintal.plans import exports
 from quintal.queries.updates import daily_update_run
-from quintal.sources.outputs import Output
 from tests.support import assert_matches_sql, stop_at
 
 
@@ -44,7 +44,8 @@ def test_queries_can_be_listed_run_and_kept(spark, small_dir, tmp_path, capsys):
     assert "season_prices" in capsys.readouterr().out
     assert cli.main(["query", "season_prices", small_dir, f"--output={tmp_path}"]) == 0
     assert "Kharif" in capsys.readouterr().out
-    assert_matches_sql(Output(spark, str(tmp_path)).read("season_prices"), small_dir, "season_prices")
+    kept = Output(spark, str(tmp_path)).read("season_prices")
+    assert_matches_sql(kept, small_dir, "season_prices")
 
 
 def test_an_absent_table_is_reported_without_a_traceback(spark, tmp_path, capsys):

@@ -7,7 +7,8 @@ from unittest import mock
 
 import pytest
 
-from quintal.sources import archive, filesystem
+from quintal import filesystem
+from quintal.sources import archive
 from quintal.sources.drop_folder import DropFolder
 from quintal.streaming.file_landing import land_new_files
 from quintal.streaming.monthly_prices import maintain_monthly_prices
@@ -67,7 +68,8 @@ def test_repeats_are_suppressed_and_old_quotes_kept_however_late(spark, inbox, o
     raw_rows(spark, [{}, {"commodity": "Tea"}]).write.parquet(inbox)
     store_unseen_quotes(inbox, output)
     later = [{"market": "MAPUSA "}, {"arrival_date": "2001-01-01"}]
-    raw_rows(spark, [row | {"landed_at": NEXT_YEAR} for row in later]).write.parquet(inbox, "append")
+    delivery = raw_rows(spark, [row | {"landed_at": NEXT_YEAR} for row in later])
+    delivery.write.parquet(inbox, "append")
     run_with_stops(store_unseen_quotes, inbox, output)
     assert tuples(output.read("quotes"), "first_landed_date") == [(day(1),), (NEXT_YEAR.date(),)]
 
