@@ -1,4 +1,4 @@
-"""The command line: list and run queries, fetch, rebuild and update."""
+"""The command line: list and run queries, fetch, rebuild, update and follow a folder."""
 
 import argparse
 import inspect
@@ -18,8 +18,18 @@ from quintal.session import build_session
 from quintal.sources import tables
 from quintal.sources.drop_folder import DropFolder
 from quintal.sources.price_service import PriceService
+from quintal.streaming.file_landing import land_new_files
+from quintal.streaming.monthly_prices import maintain_monthly_prices
+from quintal.streaming.quote_dedup import store_unseen_quotes
+from quintal.streaming.volatility_alerts import raise_alerts
 
 API_KEY_VARIABLE = "QUINTAL_API_KEY"
+STREAMS = {
+    "files": lambda inbox, output: land_new_files(DropFolder(inbox), output),
+    "quotes": store_unseen_quotes,
+    "monthly-prices": maintain_monthly_prices,
+    "alerts": raise_alerts,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -78,6 +88,11 @@ def _update(arguments: argparse.Namespace) -> None:
     print(f"The master holds {master.count():,} quotes.")
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    """Let a streaming job take in what has arrived in a folder since its last start."""
+    STREAMS[arguments.job](arguments.inbox, Output(build_session(), arguments.output))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quintal", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -107,6 +122,11 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--drop-folder", help="folder of raw CSV files")
     rebuild.add_argument("--raw-table", help="Parquet table of raw rows")
 
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("inbox", help="folder of CSV files, raw rows or price records")
+    stream.add_argument("--output", required=True, help="folder of the job's tables and checkpoint")
+
     update = command("update", _update)
     for run in (fetch, rebuild, update):
         run.add_argument("--output", required=True, help="folder of the published results")

@@ -26,11 +26,14 @@ def exact_quantiles(
     sorted; large ones, which may hold any share of the table, are searched by price band.
     """
     hashed = quotes.select(*keys, "modal_price", F.xxhash64(*keys).alias("group"))
-    sizes = hashed.groupBy("group").count()
-    large = settle(sizes.where(F.col("count") > LARGEST_GATHERED_GROUP))
-    if large.isEmpty():
+    # One row per large group, and a single null for all the small ones.
+    if_large = F.when(F.col("count") > LARGEST_GATHERED_GROUP, F.col("group")).alias("group")
+    kinds = settle(hashed.groupBy("group").count().select(if_large).distinct())
+    if kinds.where(F.isnotnull("group")).isEmpty():
         return _by_sorting(hashed, keys, fractions)
-    large = broadcast_if_small(large)
+    if kinds.where(F.isnull("group")).isEmpty():
+        return _by_bands(hashed, keys, fractions)
+    large = broadcast_if_small(kinds)
     return _by_sorting(hashed.join(large, "group", "left_anti"), keys, fractions).unionByName(
         _by_bands(hashed.join(large, "group", "left_semi"), keys, fractions)
     )

@@ -161,8 +161,8 @@ class Output:
         """Where the current files of a table lie, for tools that read them directly."""
         return [_folder(self.root, name, version) for version in self.versions()]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, after: str | None = None) -> DataFrame:
+        """The current rows of a table: all, or those written ``after`` one of the ``versions``."""
         table = self._manifest()["tables"].get(name)
         if table is None:
             raise InputError(f"{self.root} has no table '{name}'.")
@@ -170,7 +170,7 @@ class Output:
         rows = _scan(self.spark, self.root, name, versions, table)
         if "keys" in table and len(versions) > 1:
             rows = _newest_per_key(rows, table["keys"], versions[0])
-        return rows.drop("version")
+        return (rows.where(F.col("version") > after) if after else rows).drop("version")
 
     def read_document(self, file_name: str) -> str:
         """The text of a document of the newest version."""

@@ -50,7 +50,7 @@ def live_fetch_landing(
 ) -> DataFrame:
     """Write each run's fetched records as raw CSV, advance the watermarks, return the records."""
     runs, logged = tables.fetch_runs(spark, data_dir), tables.api_responses(spark, data_dir)
-    return landing.land_fetches(runs, tables.spread(logged), output_at(spark, output_dir)).records
+    return landing.land_fetches(runs, tables.spread(logged), output_at(spark, output_dir))
 
 
 def _plans_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,3 +7,4 @@ SELECT
     avg(anomaly_flag) AS anomaly_rate
 FROM ${enriched_records}
 GROUP BY CUBE (state, commodity)
+HAVING count(*) > 0

@@ -9,3 +9,4 @@ SELECT
     min(min_price) AS min_price_recorded
 FROM ${enriched_records}
 GROUP BY CUBE (commodity, state, season, year)
+HAVING count(*) > 0

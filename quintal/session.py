@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting once every measured partition of a join side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A run consists of hundreds of small stages, many of which share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -130,10 +130,13 @@ def test_landing_restarts_without_losing_or_doubling_records(spark, output):
         landing.land_fetches(all_runs.where("run_id = 1"), log, output)
     assert not output.child("watermarks").exists()
 
-    records = landing.land_fetches(all_runs, log, output).records
+    records = landing.land_fetches(all_runs, log, output)
     assert tuples(records, "run_id", "record_index") == [(1, 0), (1, 1), (2, 0)]
     assert_same_rows(landed.read("records"), records)
-    assert tuples(landed.read("set_aside"), "response_id", "problem") == [(2, "error_status")]
+    set_aside = landed.read("responses").where("problem IS NOT NULL")
+    assert tuples(set_aside, "response_id", "problem") == [(2, "error_status")]
+
+    assert tuples(landing.landed_records(landed, after=landed.versions()[0]), "run_id") == [(2,)]
 
     before = files_under(output.root)
     landing.land_fetches(all_runs, log, output)

@@ -4,8 +4,10 @@ import pytest
 
 from quintal import cli
 from quintal.outputs import Output
-from quintal.plans import exports
+from quintal.plans import exports, master
+from quintal.plans.daily_update import run_daily_update
 from quintal.queries.updates import daily_update_run
+from quintal.sources import tables
 from tests.support import assert_matches_sql, stop_at
 
 
@@ -30,7 +32,11 @@ def test_a_failed_stage_is_named_and_later_runs_carry_on(small_dir, output, caps
     assert "Stage '2 warehouse and analyses' failed: no space left" in capsys.readouterr().err
     assert output.child("master").exists() and not output.child("anomaly_report").exists()
 
+    runs = tables.fetch_runs(output.spark, small_dir)
+    logged = tables.api_responses(output.spark, small_dir)
     with stop_at(exports, "export_analyses"):
+        run_daily_update(runs.where("run_id <= 10"), logged, output)
+    with stop_at(master, "update_master"):
         cli.main(["update", f"--fetch-log={small_dir}", f"--output={output.root}"])
     assert not output.child("watermarks").exists()
 

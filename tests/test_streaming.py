@@ -7,7 +7,7 @@ from unittest import mock
 
 import pytest
 
-from quintal import filesystem
+from quintal import cli, filesystem
 from quintal.sources import archive
 from quintal.sources.drop_folder import DropFolder
 from quintal.streaming.file_landing import land_new_files
@@ -76,7 +76,7 @@ def test_repeats_are_suppressed_and_old_quotes_kept_however_late(spark, inbox, o
 
 def test_a_late_row_corrects_its_month_once(spark, inbox, output):
     quotes(spark, priced([10]) + priced([5], state="Odisha")).write.parquet(inbox)
-    maintain_monthly_prices(inbox, output)
+    assert cli.main(["stream", "monthly-prices", inbox, f"--output={output.root}"]) == 0
     quotes(spark, priced([30], loaded_at=NEXT_YEAR)).write.parquet(inbox, "append")
     run_with_stops(maintain_monthly_prices, inbox, output)
     assert tuples(output.read("monthly_prices")) == [
