@@ -14,6 +14,7 @@ from quintal.plans.daily_update import run_daily_update
 from quintal.plans.fetch import FetchOptions, run_fetch
 from quintal.plans.rebuild import Sources, run_full_rebuild
 from quintal.queries.catalog import all_queries
+from quintal.rules import CleaningRules
 from quintal.session import build_session
 from quintal.sources import tables
 from quintal.sources.drop_folder import DropFolder
@@ -77,7 +78,8 @@ def _rebuild(arguments: argparse.Namespace) -> None:
     """Rebuild the master, analyses, reports, forecasts and dashboard tables."""
     folder = DropFolder(arguments.drop_folder) if arguments.drop_folder else None
     sources = Sources(arguments.shapes, arguments.raw_table, folder, arguments.fetch_log)
-    run_full_rebuild(sources, Output(build_session(), arguments.output)).show(truncate=False)
+    rules = CleaningRules(day_first_prefixes=tuple(arguments.day_first))
+    run_full_rebuild(sources, Output(build_session(), arguments.output), rules).show(truncate=False)
 
 
 def _update(arguments: argparse.Namespace) -> None:
@@ -121,6 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--shapes", required=True, help="Parquet table of map features")
     rebuild.add_argument("--drop-folder", help="folder of raw CSV files")
     rebuild.add_argument("--raw-table", help="Parquet table of raw rows")
+    rebuild.add_argument(
+        "--day-first", nargs="+", default=(), metavar="PREFIX", help="files with day-first dates"
+    )
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

@@ -6,6 +6,8 @@ to 2**53, and keeps whatever lies below one paisa in a separate sum. Totals are
 ``paise``, ``rest`` and ``entries``, and merge into the totals of coarser groups.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,8 +19,7 @@ def price_total(price: Column | str = "modal_price") -> Column:
 
 def merged_total(total: Column | str = "total", over: WindowSpec | None = None) -> Column:
     """Aggregate: the total of several totals, per group or over a window."""
-    sums = [F.sum(part) for part in _parts(total)]
-    return _total(*(sums if over is None else (value.over(over) for value in sums)))
+    return _total(*_over(map(F.sum, _parts(total)), over))
 
 
 def total_without(total: Column | str, price: Column | str) -> Column:
@@ -33,9 +34,9 @@ def mean_of(total: Column | str = "total") -> Column:
     return _mean(*_parts(total))
 
 
-def mean_price(price: Column | str = "modal_price") -> Column:
-    """Aggregate: the mean of a price column, skipping nulls."""
-    return _mean(*_sums(price))
+def mean_price(price: Column | str = "modal_price", over: WindowSpec | None = None) -> Column:
+    """Aggregate: the mean of a price column, skipping nulls, per group or over a window."""
+    return _mean(*_over(_sums(price), over))
 
 
 def merged_mean(where: Column | None = None) -> Column:
@@ -85,6 +86,10 @@ def _sums(price: Column | str) -> tuple[Column, Column, Column]:
     return F.sum(paise), F.sum(rest), F.count(price)
 
 
+def _over(aggregates: Iterable[Column], window: WindowSpec | None) -> Iterable[Column]:
+    return aggregates if window is None else (value.over(window) for value in aggregates)
+
+
 def _total(paise: Column, rest: Column, entries: Column) -> Column:
     return F.struct(paise.alias("paise"), rest.alias("rest"), entries.alias("entries"))
 

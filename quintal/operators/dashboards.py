@@ -160,9 +160,8 @@ def price_scatter_sample(
     The quotes with the smallest hashes of their ids are drawn, which is uniform and the same on
     every run. Levels are then computed only for the series that were drawn.
     """
-    scored = with_scores(quotes).coalesce(_MAX_SAMPLING_TASKS).select(
-        "price_record_id", *SERIES_KEY, "arrival_date", "modal_price", "anomaly_flag"
-    )
+    scored = with_scores(quotes).coalesce(_MAX_SAMPLING_TASKS)
+    scored = scored.select("price_record_id", *SERIES_KEY, "anomaly_flag")
     lottery = [F.xxhash64("price_record_id", F.lit(seed)), "price_record_id"]
     anomalous = scored.where(is_flagged()).orderBy(*lottery).limit(points)
     normal = scored.where(~is_flagged()).orderBy(*lottery).limit(points)
@@ -170,7 +169,8 @@ def price_scatter_sample(
     drawn_series = broadcast_if_small(sample.select(*SERIES_KEY).distinct())
     history = quotes.join(drawn_series, list(SERIES_KEY), "left_semi")
     ceiling = F.when(is_flagged(), SCATTER_CEILING)
-    return with_volatility(sample, history).select(
+    drawn = broadcast_if_small(sample.select("price_record_id", "anomaly_flag"))
+    return with_volatility(history).join(drawn, "price_record_id").select(
         "price_record_id",
         "commodity",
         "anomaly_flag",

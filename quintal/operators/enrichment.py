@@ -1,6 +1,6 @@
 """Derived columns of a quote: calendar features, its market's price level and its score."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quintal.functions.averages import mean_of, mean_price, price_total, sample_deviation
@@ -13,12 +13,15 @@ from quintal.functions.checks import (
     outside_range,
     z_score,
 )
-from quintal.rules import ANOMALY_DEVIATIONS, VOLATILITY_PCT
+from quintal.operators.skew import by_group_size
+from quintal.rules import ANOMALY_DEVIATIONS, ROLLING_DAYS, VOLATILITY_PCT
 from quintal.scratch import broadcast_if_small
 
 # The key of a series with its most distinctive column first, which is the one sorts compare fast.
 SERIES_KEY = ("market", "district", "state", "commodity")
 SERIES_DAY_KEY = (*SERIES_KEY, "arrival_date")
+# The most quotes of one series that are ever sent to one task.
+LARGEST_GATHERED_SERIES = 25_000
 
 
 def with_features(quotes: DataFrame) -> DataFrame:
@@ -47,19 +50,20 @@ def rolling_levels(days: DataFrame) -> DataFrame:
     })
 
 
-def with_volatility(
-    quotes: DataFrame, history: DataFrame | None = None, limit_pct: float = VOLATILITY_PCT
-) -> DataFrame:
+def market_levels(quotes: DataFrame) -> DataFrame:
+    """The ``rolling_levels`` of every commodity, market and quoted day."""
+    return rolling_levels(market_days(quotes))
+
+
+def with_volatility(quotes: DataFrame, limit_pct: float = VOLATILITY_PCT) -> DataFrame:
     """Add ``rolling_30d_avg``, ``price_deviation_pct`` and ``price_volatility_flag``.
 
-    Levels come from ``history``, which must hold the quotes themselves and defaults to them.
-    The join is on series and day, which spreads a busy market over as many keys as it has days.
-    Levels are nearly as many as quotes and far larger than Spark estimates, so they are merged,
-    never broadcast.
+    The quotes of an ordinary series are shuffled once, into a window. Those of a busy one stay
+    where they are, and its levels, which are few, are joined to them.
     """
-    levels = rolling_levels(market_days(quotes if history is None else history))
-    levels = levels.select(*SERIES_DAY_KEY, "rolling_30d_avg").hint("merge")
-    levelled = quotes.join(levels, list(SERIES_DAY_KEY), "left")
+    levelled = by_group_size(
+        quotes, SERIES_KEY, LARGEST_GATHERED_SERIES, small=_level_in_window, large=_level_by_join
+    )
     deviation = deviation_pct(F.col("modal_price"), F.col("rolling_30d_avg"))
     return levelled.withColumns({
         "price_deviation_pct": deviation,
@@ -100,5 +104,23 @@ def score_against(
 
 
 def enrich(quotes: DataFrame) -> DataFrame:
-    """Add every derived column. Filters on features and scores apply before the shuffle."""
-    return with_features(with_volatility(with_scores(quotes), history=quotes))
+    """Add every derived column: the levels first, so that the others are not shuffled."""
+    return with_features(with_scores(with_volatility(quotes), history=quotes))
+
+
+def _level_in_window(quotes: DataFrame) -> DataFrame:
+    """The first quote of each day carries the day's mean, so that all days weigh the same."""
+    by_day = Window.partitionBy(*SERIES_KEY).orderBy("day_number")
+    opens_day = ~F.lag("day_number").over(by_day).eqNullSafe(F.col("day_number"))
+    level = F.avg("daily_avg").over(by_day.rangeBetween(1 - ROLLING_DAYS, 0))
+    return (
+        quotes.withColumn("day_number", F.unix_date("arrival_date"))
+        .withColumn("daily_avg", F.when(opens_day, mean_price(over=by_day.rangeBetween(0, 0))))
+        .withColumn("rolling_30d_avg", level)
+        .drop("day_number", "daily_avg")
+    )
+
+
+def _level_by_join(quotes: DataFrame) -> DataFrame:
+    levels = rolling_levels(market_days(quotes)).select(*SERIES_DAY_KEY, "rolling_30d_avg")
+    return quotes.drop("rolling_30d_avg").join(broadcast_if_small(levels), list(SERIES_DAY_KEY))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quintal.scratch import broadcast_if_small, settle
+from quintal.operators.skew import by_group_size
 
 # The most prices that are ever gathered into one row.
 LARGEST_GATHERED_GROUP = 100_000
@@ -22,20 +22,15 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group, ``entries`` and one named column for each fraction of the sorted modal prices.
 
-    Groups are counted right away, by a hash of their never-null keys. Small ones are gathered and
-    sorted; large ones, which may hold any share of the table, are searched by price band.
+    Small groups are gathered and sorted. Large ones, which may hold any share of the table, are
+    searched by price band. Keys must not be null.
     """
-    hashed = quotes.select(*keys, "modal_price", F.xxhash64(*keys).alias("group"))
-    # One row per large group, and a single null for all the small ones.
-    if_large = F.when(F.col("count") > LARGEST_GATHERED_GROUP, F.col("group")).alias("group")
-    kinds = settle(hashed.groupBy("group").count().select(if_large).distinct())
-    if kinds.where(F.isnotnull("group")).isEmpty():
-        return _by_sorting(hashed, keys, fractions)
-    if kinds.where(F.isnull("group")).isEmpty():
-        return _by_bands(hashed, keys, fractions)
-    large = broadcast_if_small(kinds)
-    return _by_sorting(hashed.join(large, "group", "left_anti"), keys, fractions).unionByName(
-        _by_bands(hashed.join(large, "group", "left_semi"), keys, fractions)
+    return by_group_size(
+        quotes,
+        keys,
+        LARGEST_GATHERED_GROUP,
+        small=lambda rows: _by_sorting(rows, keys, fractions),
+        large=lambda rows: _by_bands(rows, keys, fractions),
     )
 
 

@@ -1,0 +1,34 @@
+"""Treat the few huge groups of a table differently from its many ordinary ones."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quintal.scratch import broadcast_if_small, settle
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, small: Step, large: Step
+) -> DataFrame:
+    """Apply ``small`` to the groups of up to ``limit`` rows and ``large`` to the rest, and unite.
+
+    So ``small`` may gather each group in one task, and only ``large`` must cope with any size.
+    Groups are counted right away, by a hash of their keys; a collision merely sends a small group
+    the other way. The rows are read several times, so they should come from a stored table.
+    """
+    group = F.xxhash64(*keys)
+    # One row per large group, and a single null for all the small ones.
+    if_large = F.when(F.col("count") > limit, F.col("group")).alias("large_group")
+    kinds = settle(rows.groupBy(group.alias("group")).count().select(if_large).distinct())
+    large_groups, all_kinds = kinds.select(F.count("large_group"), F.count("*")).first()
+    if large_groups == 0:
+        return small(rows)
+    if large_groups == all_kinds:
+        return large(rows)
+    listed, is_large = broadcast_if_small(kinds), group == F.col("large_group")
+    return small(rows.join(listed, is_large, "left_anti")).unionByName(
+        large(rows.join(listed, is_large, "left_semi"))
+    )

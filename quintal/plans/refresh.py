@@ -22,10 +22,8 @@ _SCORED_COLUMNS = ("price_record_id", "commodity", "arrival_date", "modal_price"
 
 def store_levels(records: DataFrame, output: Output) -> None:
     """Replace the table ``levels`` by the 30-day levels of the records."""
-    levels = enrichment.rolling_levels(enrichment.market_days(records))
-    output.publish(
-        "levels", levels.select(*_LEVEL_COLUMNS), loaded_through=merging.latest_load(records)
-    )
+    levels = enrichment.market_levels(records).select(*_LEVEL_COLUMNS)
+    output.publish("levels", levels, loaded_through=merging.latest_load(records))
 
 
 def refresh_levels(records: DataFrame, output: Output) -> DataFrame:

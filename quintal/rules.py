@@ -76,14 +76,14 @@ YEAR_DAYS = 365
 class CleaningRules:
     """What cleaning keeps and how it reads it; pass a changed copy for another source.
 
-    ``day_first`` reads ``05/06/2024`` as 5 June. By default the month comes first, unless the
-    first number cannot be a month.
+    In files whose names start with one of the ``day_first_prefixes``, ``05/06/2024`` is 5 June.
+    Elsewhere the month comes first, unless the first number cannot be a month.
     """
 
     commodities: tuple[str, ...] = TARGET_COMMODITIES
     state_aliases: Mapping[str, str] = field(default_factory=STATE_ALIASES.copy)
     null_tokens: tuple[str, ...] = NULL_TOKENS
-    day_first: bool = False
+    day_first_prefixes: tuple[str, ...] = ()
 
 
 DEFAULT_RULES = CleaningRules()

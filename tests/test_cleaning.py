@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import date
 
 from quintal import scratch
 from quintal.operators import cleaning, quality
@@ -69,6 +70,15 @@ def test_rules_can_be_changed(spark):
     assert tuples(cleaned, "commodity", "state") == [("Garlic", "Konkan")]
 
 
+def test_named_files_are_read_day_first(spark):
+    files = ["history_1.csv", "live_1.csv"]
+    rows = raw_rows(spark, [{"source_file": name, "arrival_date": "05/06/2024"} for name in files])
+    rules = replace(DEFAULT_RULES, day_first_prefixes=("feed_", "live_"))
+    assert tuples(cleaning.parse_values(rows, rules), "source_file", "arrival_date") == [
+        ("history_1.csv", date(2024, 5, 6)), ("live_1.csv", date(2024, 6, 5)),
+    ]
+
+
 def test_a_quote_is_kept_from_the_first_file_by_name(spark):
     files = ["b.csv", "b.csv", "B.csv"]
     rows = raw_rows(spark, [{"source_file": name} for name in files] + [{"commodity": None}])

@@ -4,7 +4,8 @@ import pytest
 
 from quintal import scratch
 from quintal.operators import enrichment
-from tests.support import assert_same_rows, day, priced, quotes, tuples
+from quintal.queries.enrichment import volatility_flags
+from tests.support import assert_matches_sql, assert_same_rows, day, priced, quotes, tuples
 
 
 def test_a_level_spans_thirty_calendar_days_that_weigh_the_same(spark):
@@ -20,6 +21,14 @@ def test_a_level_spans_thirty_calendar_days_that_weigh_the_same(spark):
     ]
 
 
+@pytest.mark.parametrize(("gathered", "broadcast"), [(0, 50_000), (100, 50_000), (100, 2)])
+def test_busy_series_get_the_same_levels(spark, data_root, monkeypatch, gathered, broadcast):
+    monkeypatch.setattr(enrichment, "LARGEST_GATHERED_SERIES", gathered)
+    monkeypatch.setattr(scratch, "SMALL_ROWS", broadcast)
+    small_dir = str(data_root / "sf0.001")
+    assert_matches_sql(volatility_flags(spark, small_dir), small_dir, "volatility_flags")
+
+
 def test_exactly_thirty_percent_is_not_volatile(spark):
     rows = quotes(spark, priced([0.7, 1.3]) + priced([69.99, 130.01], market="Other"))
     assert tuples(enrichment.with_volatility(rows), "modal_price", "price_volatility_flag") == [

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quintal.operators import enrichment
 from quintal.operators.slicers import Slicer
 from quintal.queries.catalog import all_queries
 from quintal.sources import tables
@@ -27,9 +28,10 @@ def operators(plan: str) -> list[str]:
     ("anomaly_rescreen_rounds", 0),
     ("severest_anomalies", 0),
     ("dearest_markets", 1),
+    ("volatility_flags", 1),
+    ("investigation_table", 1),
     ("market_rolling_30d", 2),
     ("top_markets_by_volume", 2),
-    ("volatility_flags", 4),
 ])
 def test_shuffles_are_few_and_joins_are_on_keys(plan, name, shuffles):
     used = operators(plan(name))
@@ -53,9 +55,14 @@ def test_lists_of_markets_are_cut_before_they_are_gathered(plan, name):
     assert operators(plan(name)).count("WindowGroupLimit") == 2
 
 
-def test_levels_are_never_broadcast_however_small_they_look(spark, data_dir):
+def test_levels_of_ordinary_series_are_not_broadcast(spark, data_dir):
     assert "Broadcast" not in plan_of(all_queries()["volatility_flags"](spark, data_dir))
 
 
+def test_the_quotes_of_busy_series_are_not_shuffled(plan, monkeypatch):
+    monkeypatch.setattr(enrichment, "LARGEST_GATHERED_SERIES", 0)
+    assert "Exchange" not in operators(plan("volatility_flags"))
+
+
 def test_cleaning_evaluates_each_name_once(plan):
     assert plan("clean_quotes").count("initcap(") == 3
