@@ -25,3 +25,13 @@ def build_session(name: str = "quintal", settings: Mapping[str, str] | None = No
     """Start or reuse a session. ``settings`` add to, and win over, the library's own."""
     conf = SparkConf().setAll(list({**_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings; the given one is left as it is."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            other.conf.set(name, value)
+    return other

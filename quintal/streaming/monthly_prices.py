@@ -7,9 +7,12 @@ from quintal.functions.averages import mean_price
 from quintal.functions.calendar import month_start, year_month
 from quintal.outputs import Output
 from quintal.schema import PRICE_RECORDS
+from quintal.session import session_with
 from quintal.streaming.batches import catch_up, read_inbox
 
 _KEY = ("commodity", "state", "year_month")
+# Spark keeps a state store per shuffle partition, and a cluster's thousands would dwarf this state.
+_STATE_PARTITIONS = 4
 
 
 def maintain_monthly_prices(inbox: str, output: Output) -> None:
@@ -18,9 +21,10 @@ def maintain_monthly_prices(inbox: str, output: Output) -> None:
     The state holds one small row per result row, so it needs no watermark and no row is too late.
     Spark emits whole totals, which makes upserting a batch twice harmless.
     """
+    spark = session_with(output.spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)})
     is_late = F.datediff(F.to_date("loaded_at"), "arrival_date") > 1
     months = (
-        read_inbox(output.spark, inbox, PRICE_RECORDS)
+        read_inbox(spark, inbox, PRICE_RECORDS)
         .groupBy("commodity", "state", month_start("arrival_date").alias("year_month"))
         .agg(
             F.count("*").alias("market_entries"),

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from quintal import filesystem
 from quintal.errors import CheckError
 from quintal.operators import enrichment, measures
+from quintal.outputs import Output
 from quintal.plans import exports, master, refresh, reports, star_model, warehouse
 from quintal.schema import MASTER, QUOTE_COLUMNS
-from tests.support import assert_same_rows, day, priced, quotes, raw_rows, stop_at, tuples
+from tests.support import assert_same_rows, day, priced, quotes, raw_rows, setting, stop_at, tuples
 
 
 def csv_rows(output, name) -> list[dict]:
@@ -72,6 +73,28 @@ def test_a_load_that_breaks_a_constraint_leaves_the_table_as_it_was(spark, outpu
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached_before
 
 
+def test_ids_keep_the_export_order_when_staged_rows_are_lost(spark, output, monkeypatch):
+    enriched = enrichment.enrich(quotes(spark, priced(range(1, 101))))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        with output.child("export").replace() as draft:
+            master.write_export(draft, enriched, ["price_record_id"])
+    publish = Output.publish
+
+    def lose_cache_and_publish(*arguments):
+        context = spark.sparkContext._jsc
+        cached = list(context.getPersistentRDDs())
+        assert cached
+        for number in cached:
+            context.sc().env().blockManager().master().removeRdd(number, True)
+        # Fewer executors would also make Spark pack the files into tasks differently.
+        with setting(spark, "spark.sql.files.openCostInBytes", "0"):
+            return publish(*arguments)
+
+    monkeypatch.setattr(Output, "publish", lose_cache_and_publish)
+    loaded = warehouse.load_warehouse(output.child("export"), output.child("table"))
+    assert tuples(loaded, "price_record_id", "modal_price") == [(n, n) for n in range(1, 101)]
+
+
 def test_a_merge_inserts_unknown_quotes_once_even_after_a_stop(spark, output):
     stored = [{"price_record_id": 7, "variety": None}, {"market": "B", "min_price": None}]
     delivered = [{"variety": "Unknown"}, {"market": "B"}, {"market": "A", "arrival_date": day(90)}]

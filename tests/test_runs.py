@@ -6,9 +6,11 @@ from quintal import cli
 from quintal.outputs import Output
 from quintal.plans import exports, master
 from quintal.plans.daily_update import run_daily_update
+from quintal.plans.rebuild import Sources, run_full_rebuild
+from quintal.queries.sql import statement
 from quintal.queries.updates import daily_update_run
 from quintal.sources import tables
-from tests.support import assert_matches_sql, stop_at
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, stop_at
 
 
 @pytest.fixture
@@ -45,6 +47,25 @@ def test_a_failed_stage_is_named_and_later_runs_carry_on(small_dir, output, caps
     assert all(output.child(name).exists() for name in ("exports", "anomaly_report", "watermarks"))
 
 
+def test_a_rebuild_takes_in_fetched_quotes_and_repeats_exactly(small_dir, output):
+    sources = Sources(
+        state_shapes=f"{small_dir}/state_shapes.parquet",
+        raw_table=f"{small_dir}/raw_quotes.parquet",
+        fetch_log=small_dir,
+    )
+
+    def rebuild():
+        inventory = run_full_rebuild(sources, output)
+        records = output.child("warehouse").read("price_records")
+        return inventory, records, output.child("forecasts").read("forecasts")
+
+    first = rebuild()
+    for before, after in zip(first, rebuild(), strict=True):
+        assert_same_rows(after, before)
+    assert first[1].count() == run_sql(small_dir, statement("daily_update_run")).num_rows
+    assert len(output.child("landing").versions()) == 1
+
+
 def test_queries_can_be_listed_run_and_kept(spark, small_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "season_prices" in capsys.readouterr().out

@@ -83,6 +83,8 @@ def test_a_late_row_corrects_its_month_once(spark, inbox, output):
         ("Onion", "Goa", "2024-01", 2, 20, 10, 30, 1),
         ("Onion", "Odisha", "2024-01", 1, 5, 5, 5, 0),
     ]
+    assert len(list(Path(output.root).glob("_checkpoint/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_late_quote_is_judged_but_changes_no_earlier_alert(spark, inbox, output):
