@@ -122,5 +122,5 @@ def _level_in_window(quotes: DataFrame) -> DataFrame:
 
 
 def _level_by_join(quotes: DataFrame) -> DataFrame:
-    levels = rolling_levels(market_days(quotes)).select(*SERIES_DAY_KEY, "rolling_30d_avg")
+    levels = market_levels(quotes).select(*SERIES_DAY_KEY, "rolling_30d_avg")
     return quotes.drop("rolling_30d_avg").join(broadcast_if_small(levels), list(SERIES_DAY_KEY))
