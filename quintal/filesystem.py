@@ -52,11 +52,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears either whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears either whole or not at all."""
     storage, location = _locate(spark, path)
     _, pending = _locate(spark, f"{path}.{uuid.uuid4().hex}.pending")
     stream = storage.create(pending, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not storage.rename(pending, location):
