@@ -2,8 +2,10 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,14 +42,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name`` of everything in a folder, also of what Spark's readers pass over.
+
+    Like the listing behind any scan, it stays in the JVM.
+    """
+    storage, location = _locate(spark, folder)
+    jvm = spark._jvm
+    as_sequence = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+    paths = as_sequence(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(location)))
+    joined = paths.addString(jvm.scala.collection.mutable.StringBuilder(), "\0")
+    texts = as_sequence(jvm.java.util.regex.Pattern.compile("\0").split(joined))
+    rows = spark._jsparkSession.createDataset(texts, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark).selectExpr("substring_index(value, '/', -1) AS name")
+
+
+def parquet_row_groups(spark: SparkSession, folder: str) -> Iterator[tuple[int, int]]:
+    """The rows and uncompressed bytes of each row group, from footers that are read as needed."""
+    read_footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter
+    storage, location = _locate(spark, folder)
+    for entry in storage.listStatus(location):
+        if entry.getPath().getName().endswith(".parquet"):
+            for group in read_footer(storage.getConf(), entry.getPath()).getBlocks().toArray():
+                yield group.getRowCount(), group.getTotalByteSize()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     storage, location = _locate(spark, path)
-    stream = storage.open(location)
-    try:
+    with closing(storage.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -57,12 +81,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears either whole or not at all."""
+    with _creating(spark, path) as stream:
+        stream.write(bytearray(content))
+
+
+def write_around(spark: SparkSession, path: str, before: str, folder: str, after: str) -> None:
+    """Like ``write_text``, with the part files of a folder streamed in between two texts."""
+    parts = [name for name in list_names(spark, folder) if name.startswith("part-")]
+    with _creating(spark, path) as stream:
+        stream.write(bytearray(before.encode()))
+        for name in sorted(parts, key=len):
+            storage, location = _locate(spark, f"{folder}/{name}")
+            with closing(storage.open(location)) as part:
+                part.transferTo(stream)
+        stream.write(bytearray(after.encode()))
+
+
+@contextmanager
+def _creating(spark: SparkSession, path: str) -> Iterator:
     storage, location = _locate(spark, path)
     _, pending = _locate(spark, f"{path}.{uuid.uuid4().hex}.pending")
-    stream = storage.create(pending, False)
-    try:
-        stream.write(bytearray(content))
-    finally:
-        stream.close()
+    with closing(storage.create(pending, False)) as stream:
+        yield stream
     if not storage.rename(pending, location):
         raise OSError(f"Could not create {path}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quintal import filesystem
 from quintal.errors import QuintalError
 
-# The most that is ever held in memory or broadcast.
+# The most that is ever broadcast or left to a single task.
 SMALL_ROWS = 50_000
 SMALL_BYTES = 8 << 20
 
@@ -24,36 +24,40 @@ def materialize(frame: DataFrame, rows_per_group: int | None = None) -> DataFram
 
     Spark decodes up to 4,096 rows of a row group at once; limit the group if rows are huge.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    limit = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
-    frame.write.options(**limit).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def local_copy(frame: DataFrame) -> DataFrame | None:
-    """The frame's rows as an in-memory table, or None if they exceed the size bounds."""
-    rows = frame.limit(SMALL_ROWS + 1).toArrow()
-    if rows.num_rows > SMALL_ROWS or rows.nbytes > SMALL_BYTES:
-        return None
-    return frame.sparkSession.createDataFrame(rows, frame.schema)
+    return _store(frame, rows_per_group)[0]
 
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute a summary once for several readers: in memory if it proves small, else on storage."""
-    small = local_copy(summary)
-    return materialize(summary) if small is None else small.coalesce(1)
+    """Compute a summary once for several readers. If it proves small, they need no shuffles."""
+    stored, path = _store(summary)
+    return stored.coalesce(1) if _is_small(stored.sparkSession, path) else stored
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute one side of a join, and mark it for broadcast if it proves small.
+    """Compute one side of a join once, and mark it for broadcast if it proves small.
 
     Spark overestimates the size of an aggregate, and would shuffle the large side before it
-    found out. A side that is not small is stored, and joins by a shuffle whose hot keys
-    adaptive execution splits.
+    found out. A side that is not small joins by a shuffle whose hot keys adaptive execution splits.
     """
-    small = local_copy(lookup)
-    return materialize(lookup) if small is None else F.broadcast(small)
+    stored, path = _store(lookup)
+    return F.broadcast(stored.coalesce(1)) if _is_small(stored.sparkSession, path) else stored
+
+
+def _store(frame: DataFrame, rows_per_group: int | None = None) -> tuple[DataFrame, str]:
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    limit = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+    frame.write.options(**limit).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), path
+
+
+def _is_small(spark: SparkSession, path: str) -> bool:
+    rows = size = 0
+    for more_rows, more_bytes in filesystem.parquet_row_groups(spark, path):
+        rows, size = rows + more_rows, size + more_bytes
+        if rows > SMALL_ROWS or size > SMALL_BYTES:
+            return False
+    return True
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -91,6 +91,22 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, has the plan of every query that ran in it, eager ones too."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    catch_up = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+
+    def newest() -> int:
+        catch_up()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    plans, before = [], newest()
+    yield plans
+    for number in range(before + 1, newest() + 1):
+        plans.append(history.execution(number).get().physicalPlanDescription())
+
+
 def files_under(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 

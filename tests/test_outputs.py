@@ -10,7 +10,7 @@ from quintal import outputs, scratch
 from quintal.errors import InputError, QuintalError
 from quintal.operators.validation import validate_quotes
 from quintal.sources import tables
-from tests.support import files_under, frame, quotes, setting, tuples
+from tests.support import executed_plans, files_under, frame, plan_of, quotes, setting, tuples
 
 
 def pairs(spark, **values):
@@ -70,11 +70,14 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, output):
 @pytest.mark.parametrize("bound", ["SMALL_ROWS", "SMALL_BYTES"])
 def test_a_table_beyond_the_size_bound_is_stored_not_broadcast(spark, monkeypatch, bound):
     rows = pairs(spark, a=1, b=2, c=3)
-    assert not scratch.broadcast_if_small(rows).inputFiles()
-    monkeypatch.setattr(scratch, bound, 2)
-    for kept in (scratch.broadcast_if_small(rows), scratch.settle(rows)):
-        assert kept.inputFiles()
-        assert tuples(kept) == tuples(rows)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert "Broadcast" in plan_of(rows.join(scratch.broadcast_if_small(rows), "key"))
+        monkeypatch.setattr(scratch, bound, 2)
+        assert "Broadcast" not in plan_of(rows.join(scratch.broadcast_if_small(rows), "key"))
+    for keep in (scratch.broadcast_if_small, scratch.settle):
+        with executed_plans(spark) as plans:
+            kept = keep(rows)
+        assert len(plans) == 1 and tuples(kept) == tuples(rows)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
