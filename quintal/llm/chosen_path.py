@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintal.llm.shingles import SIGNATURE_LENGTH
-from quintal.llm.sieve import possibly_among
 from quintal.llm.skew import join_totals
+from quintal.operators.sieve import possibly_among
 from quintal.scratch import materialize
 
 _LEAST_DEPTH = 3

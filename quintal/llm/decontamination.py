@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quintal.llm.documents import KEY, keyed_texts, without
-from quintal.llm.sieve import possibly_among
 from quintal.llm.spans import merge_spans
+from quintal.operators.sieve import possibly_among
 from quintal.scratch import broadcast_if_small, materialize, scratch_folder
 
 WINDOW_WORDS = 10

@@ -9,7 +9,7 @@ both are one document, and different texts under one id are different documents.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quintal.llm.sieve import possibly_among, surely_not_among
+from quintal.operators.sieve import possibly_among, surely_not_among
 
 KEY = ["doc_id", "text_hash"]
 

@@ -8,6 +8,7 @@ faster than encoding the texts as they are.
 
 import itertools
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class FragmentEncoder:
     """An encoder to broadcast; each worker's copy remembers a bounded number of fragments.
 
-    ``may_cut`` says that the tokenizer has the property described above; without it, texts are
-    encoded whole. ``adds_space`` says that it puts a space before every input by itself.
+    Each worker calls ``build`` for a tokenizer of its own. ``may_cut`` says that this has the
+    property described above; without it, texts are encoded whole. ``adds_space`` says that it puts
+    a space before every input by itself.
     """
 
-    def __init__(self, tokenizer: Tokenizer, may_cut: bool, adds_space: bool, threads: int = 1):
-        self._definition = tokenizer.to_str()
+    def __init__(
+        self, build: Callable[[], Tokenizer], may_cut: bool, adds_space: bool, threads: int = 1
+    ):
+        self._build = build
         self._may_cut = may_cut
         self._adds_space = adds_space
         self._threads = threads
@@ -97,7 +101,7 @@ class FragmentEncoder:
         if self._tokenizer is None:
             # The library sizes its thread pool once, and would take every core of the machine.
             os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
-            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer = self._build()
             if self._may_cut:
                 self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)

@@ -31,10 +31,10 @@ from quintal.llm import chosen_path, shingles
 from quintal.llm.arrays import as_lists, bounds_of, unpack_bytes, unpack_lists
 from quintal.llm.components import component_roots
 from quintal.llm.documents import KEY, keyed_texts, split_rows
-from quintal.llm.sieve import possibly_among
 from quintal.llm.skew import join_totals
 from quintal.llm.workers import map_groups, map_texts, text_slices
 from quintal.operators.ranking import top_per_group
+from quintal.operators.sieve import possibly_among
 from quintal.scratch import materialize
 
 

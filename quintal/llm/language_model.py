@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quintal.llm.arrays import as_lists, bounds_of, row_sums, split_words
 from quintal.llm.bilinear import Parameters, Trainer
 from quintal.llm.documents import texts
-from quintal.llm.workers import map_texts, ship_package, text_slices
+from quintal.llm.workers import map_texts, prepare_session, text_slices
 from quintal.scratch import materialize
 
 END = ""
@@ -104,7 +104,7 @@ class LanguageModel:
     @classmethod
     def train(cls, documents: DataFrame, settings: Settings = Settings()) -> "LanguageModel":
         """Count every token of every document, then train once on every one of them."""
-        ship_package(documents.sparkSession)
+        prepare_session(documents.sparkSession)
         corpus = texts(documents)
         partial = corpus.select("text").mapInArrow(_count_tokens, "token string, count long")
         vocabulary = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))

@@ -20,7 +20,7 @@ from quintal.llm.arrays import as_lists, unpack_bytes, unpack_lists
 from quintal.llm.documents import texts
 from quintal.llm.fragments import FragmentEncoder
 from quintal.llm.piece_model import MARKER, Kind, PieceModel
-from quintal.llm.workers import map_texts, ship_package
+from quintal.llm.workers import map_texts, prepare_session
 
 PARITY_SHARE = 0.02
 
@@ -30,7 +30,7 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel, threads: int = 2):
         may_cut = model.adds_space and model.keeps_words_apart
-        self._encoder = FragmentEncoder(model.tokenizer(), may_cut, model.adds_space, threads)
+        self._encoder = FragmentEncoder(model.tokenizer, may_cut, model.adds_space, threads)
         self._content = model.content
         self._surfaces = pa.array([*model.surfaces(), model.unknown_surface], pa.large_binary())
         # A text loses the space of its first piece that is not passed over.
@@ -108,7 +108,7 @@ def encode(
 
 def decode(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
     """From rows of doc_id and ids: doc_id and text."""
-    ship_package(encoded.sparkSession)
+    prepare_session(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(codec)
 
     @F.arrow_udf("string")

@@ -36,7 +36,7 @@ from quintal.llm import perfect_hash
 from quintal.llm.arrays import as_binary, bounds_of, scramble
 from quintal.llm.documents import texts
 from quintal.llm.fragments import FragmentEncoder
-from quintal.llm.workers import ship_package, slices_by, text_slices
+from quintal.llm.workers import prepare_session, slices_by, text_slices
 from quintal.scratch import materialize
 
 KEYS_PER_INDEX = 1 << 20
@@ -78,7 +78,7 @@ class TokenStore:
         ``start`` counts the ids of all documents before this one. ``ids`` are little-endian
         unsigned 32-bit integers, whatever their stored width.
         """
-        ship_package(keys.sparkSession)
+        prepare_session(keys.sparkSession)
         shared = keys.sparkSession.sparkContext.broadcast(self)
 
         def locate(group: tuple, rows: pa.Table) -> pa.Table:
@@ -138,7 +138,7 @@ def write_store(
     folder = filesystem.qualified(spark, folder)
     if filesystem.exists(spark, f"{folder}/{_MANIFEST}"):
         raise InputError(f"There is a token store at {folder} already.")
-    ship_package(spark)
+    prepare_session(spark)
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
     placed = materialize(_write_shards(documents, tokenizer, folder, end_id, id_type))
 
@@ -161,7 +161,8 @@ def _write_shards(
     documents: DataFrame, tokenizer: Tokenizer, folder: str, end_id: int, id_type: str
 ) -> DataFrame:
     """Write one shard per range of ids, and say where each document went."""
-    encoder = FragmentEncoder(tokenizer, may_cut=_is_plain_byte_level(tokenizer), adds_space=False)
+    build = functools.partial(_tokenizer_from, tokenizer.to_str())
+    encoder = FragmentEncoder(build, may_cut=_is_plain_byte_level(tokenizer), adds_space=False)
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,6 +211,10 @@ def _write_indexes(placed: DataFrame, folder: str, index_count: int) -> DataFram
     return _by_index(placed.drop("file"), index_count).applyInArrow(write, schema)
 
 
+def _tokenizer_from(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether texts are split by the usual byte-level pattern and by nothing else."""
     splitter = tokenizer.pre_tokenizer

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quintal.llm.arrays import as_binary, unpack_bytes, unpack_lists
-from quintal.llm.sieve import possibly_among
-from quintal.llm.workers import ship_package
+from quintal.llm.workers import prepare_session
 from quintal.operators.ranking import top_per_group
+from quintal.operators.sieve import possibly_among
 from quintal.scratch import materialize
 
 SCALE = 1024
@@ -91,7 +91,7 @@ class ApproximationFile:
         """Index every row of ``fixed_point``, with 2**bits equal cells over each dimension."""
         if not 1 <= bits <= 8:
             raise ValueError("A cell number takes from 1 to 8 bits.")
-        ship_package(vectors.sparkSession)
+        prepare_session(vectors.sparkSession)
         vectors = materialize(vectors)
         ranges = (
             vectors.select(F.posexplode("vector").alias("dimension", "x"))

@@ -16,11 +16,17 @@ from quintal.scratch import scratch_folder
 
 # Working arrays take up to some forty times the bytes of the text that they describe.
 SLICE_SIZE = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "quintal-sources.zip"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make Quintal importable on every executor, present and future."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make Quintal importable on every executor, and keep Arrow batches of long texts small.
+
+    A batch size that the session has set itself is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_SIZE)
     if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
         return
     package = Path(__file__).resolve().parents[1]
@@ -53,7 +59,7 @@ def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply ``work`` to slices of bounded size of a frame with a ``text`` column."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(work, text_slices(batches)), schema)
 
 
@@ -79,5 +85,5 @@ def map_groups(
         filled = list(filter(len, map(work, groups)))
         return pa.concat_tables(filled).combine_chunks().to_batches() if filled else []
 
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)

@@ -1,5 +1,7 @@
 """Token ids survive the store, and its perfect hash is minimal and exact."""
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -30,7 +32,7 @@ def test_the_hash_numbers_its_keys_without_gaps(count):
 
 
 def test_fragments_encode_like_whole_texts(tokenizer):
-    encoder = FragmentEncoder(tokenizer, may_cut=True, adds_space=False)
+    encoder = FragmentEncoder(lambda: copy.deepcopy(tokenizer), may_cut=True, adds_space=False)
 
     @given(AWKWARD_TEXTS)
     @settings(max_examples=300, deadline=None, derandomize=True, database=None)
