@@ -11,6 +11,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+_LARGEST_IN_PAISE = 2.0**53 / 100
+# The squares of prices beyond the first number overflow; divided by the second they do not.
+_LARGEST_SQUARED, _HUGE_UNIT = 2.0**480, 2.0**600
+
 
 def price_total(price: Column | str = "modal_price") -> Column:
     """Aggregate: the total of a price column."""
@@ -47,7 +51,9 @@ def merged_mean(where: Column | None = None) -> Column:
 
 def sample_deviation(price: str = "modal_price") -> Column:
     """Aggregate: the sample standard deviation; exactly 0 for equal prices, null for just one."""
-    return F.stddev_samp(price) * _varies(price)
+    in_huge_units = F.stddev_samp(F.col(price) / _HUGE_UNIT) * _HUGE_UNIT
+    deviation = F.when(F.max(price) > _LARGEST_SQUARED, in_huge_units)
+    return deviation.otherwise(F.stddev_samp(price)) * _varies(price)
 
 
 def volatility_index(price: str = "modal_price") -> Column:
@@ -77,7 +83,7 @@ def _column(value: Column | str) -> Column:
 
 def _split(price: Column | str) -> tuple[Column, Column]:
     price = _column(price)
-    paise = F.rint(price * 100)
+    paise = F.when(F.abs(price) >= _LARGEST_IN_PAISE, 0.0).otherwise(F.rint(price * 100))
     return paise, price - paise / 100
 
 

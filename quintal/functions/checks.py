@@ -36,8 +36,9 @@ def is_volatile(deviation: Column, limit_pct: float = VOLATILITY_PCT) -> Column:
 
 
 def z_score(price: Column, mean: Column, deviation: Column) -> Column:
-    """Standard deviations between a price and a mean; null if the deviation is 0 or null."""
-    return F.try_divide(price - mean, deviation)
+    """Standard deviations between a price and a mean; null unless that is a finite number."""
+    score = F.try_divide(price - mean, deviation)
+    return F.when(F.abs(score) < float("inf"), score)
 
 
 def is_flagged() -> Column:

@@ -77,11 +77,12 @@ def is_json_object(text: Column) -> Column:
 
     ``from_json`` returns what it could read of damaged text and ignores anything after the first
     value. So a closing object is placed behind the text: it is found in second place only if the
-    text was a single, complete value.
+    text was a single, complete value. It holds the text's own hash, so the text cannot forge it.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end_of_text":true}]'))
-    values = parse_json(wrapped, "array<struct<end_of_text: boolean>>")
-    complete = F.get(values, 1)["end_of_text"]
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end_of_text":"'), mark, F.lit('"}]'))
+    values = parse_json(wrapped, "array<struct<end_of_text: string>>")
+    complete = F.get(values, 1)["end_of_text"] == mark
     return F.coalesce(text.rlike(r"\A\s*\{") & complete, F.lit(False))
 
 

@@ -90,6 +90,7 @@ def test_only_one_complete_json_object_is_accepted(spark):
         '{"a": 1},{"b": 2}', "{'a': 1}", '{"a": NaN}', '{"a": 01}', "[{}]", "null", "<html>",
         "", None,
     ]
+    damaged += ['{"records":[]},{"end_of_text":true}', '{},{"end_of_text":true}] and more']
     check(spark, parsing.is_json_object, dict.fromkeys(sound, True) | dict.fromkeys(damaged, False))
 
 
