@@ -1,9 +1,4 @@
-"""Expressions that cut RFC 4180 text into records and fields.
-
-Spark's CSV reader applies one column order to all files of a scan, and rewrites line breaks
-inside quotes. Landed files each have a header of their own, so they are cut with these
-expressions instead. A quotation mark opens a quoted field only at the start of a field.
-"""
+"""An expression that reads the header of RFC 4180 text which is held in a column, not a file."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,39 +6,12 @@ from pyspark.sql import functions as F
 from quintal.functions.text import empty_to_null
 
 # All repetition is possessive, so matching takes linear time and no stack.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\n]*+'
 _BLANK_LINES = r"(?:[ \t]*+\r?+(?:\n|\z))*+"
-_NEXT_RECORD = rf"(?:\A\x{{FEFF}})?+{_BLANK_LINES}({_FIELD}(?:,{_FIELD})*+)\n?+"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD}[,\n])*+"{_INSIDE_QUOTES}\z'
-
-
-def records(text: Column) -> Column:
-    """The records of a text, without its byte-order mark and blank lines."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1), "")
-
-
-def first_record(text: Column) -> Column:
-    """The first of ``records``, or null."""
-    return empty_to_null(F.regexp_extract(text, _NEXT_RECORD, 1))
-
-
-def fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), bare), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(bare, ","))
-
-
-def field_value(field: Column) -> Column:
-    """A field's text without its quoting; null if it is empty."""
-    unwrapped = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    unquoted = F.replace(unwrapped, F.lit('""'), F.lit('"'))
-    is_empty = field.isin("", '"', '""')
-    return F.when(is_empty, None).when(field.startswith('"'), unquoted).otherwise(field)
+_FIRST_RECORD = rf"\A\x{{FEFF}}?+{_BLANK_LINES}({_FIELD}(?:,{_FIELD})*+)"
 
 
-def ends_inside_quotes(lines: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of some whole lines."""
-    text = F.concat(F.lit('"'), lines) if starts_inside else lines
-    return F.when(lines.contains('"'), text.rlike(_ENDS_INSIDE_QUOTES)).otherwise(starts_inside)
+def header_fields(text: Column) -> Column:
+    """The fields, still in their quotes, of the first record that is not blank; or null."""
+    record = empty_to_null(F.regexp_extract(text, _FIRST_RECORD, 1))
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

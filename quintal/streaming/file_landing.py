@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quintal.operators import cleaning
 from quintal.outputs import Output
 from quintal.rules import DEFAULT_RULES, CleaningRules
+from quintal.schema import QUOTE_COLUMNS
 from quintal.sources.drop_folder import Delivery, DropFolder
 from quintal.streaming.batches import catch_up, is_stored
 
@@ -26,17 +27,18 @@ def land_new_files(
 
     def store(arrived: DataFrame, batch_id: int) -> None:
         if not is_stored(output, batch_id):
-            names = [row.stored_name for row in arrived.collect()]
-            _append(folder.read(spark, names), batch_id, output, rules)
+            _append(folder.read_arrived(arrived), batch_id, output, rules)
 
     catch_up(folder.arrivals(spark, files_per_batch), output, store)
 
-    unseen = folder.zero_byte_files(spark)
+    unseen = folder.passed_over(spark)
     if output.exists():
         unseen = unseen.join(output.read("ledger"), "file_name", "left_anti")
-    names = [row.stored_name for row in unseen.collect()]
-    if names or not output.exists():
-        _append(folder.read(spark, names), output.notes().get("batch_id", -1), output, rules)
+    if not output.exists() or not unseen.isEmpty():
+        no_rows = spark.range(0).select(
+            *(F.lit(None).cast("string").alias(name) for name in ("source_file", *QUOTE_COLUMNS))
+        )
+        _append(Delivery(unseen, no_rows), output.notes().get("batch_id", -1), output, rules)
 
 
 def _append(delivery: Delivery, batch_id: int, output: Output, rules: CleaningRules) -> None:
