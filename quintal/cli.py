@@ -14,7 +14,7 @@ from quintal.plans.daily_update import run_daily_update
 from quintal.plans.fetch import FetchOptions, run_fetch
 from quintal.plans.rebuild import Sources, run_full_rebuild
 from quintal.queries.catalog import all_queries
-from quintal.rules import CleaningRules
+from quintal.rules import LIVE_PREFIX, CleaningRules
 from quintal.session import build_session
 from quintal.sources import tables
 from quintal.sources.drop_folder import DropFolder
@@ -83,11 +83,11 @@ def _rebuild(arguments: argparse.Namespace) -> None:
 
 
 def _update(arguments: argparse.Namespace) -> None:
-    """Merge newly fetched pages into the master of a rebuild and refresh its exports."""
-    spark, log = build_session(), arguments.fetch_log
-    runs, logged = tables.fetch_runs(spark, log), tables.api_responses(spark, log)
-    master = run_daily_update(runs, logged, Output(spark, arguments.output))
-    print(f"The master holds {master.count():,} quotes.")
+    """Merge newly fetched pages into the master of a rebuild, and renew every result."""
+    output = Output(build_session(), arguments.output)
+    log = tables.fetch_log(output.spark, arguments.fetch_log) if arguments.fetch_log else None
+    run_daily_update(output, log, arguments.shapes)
+    print(f"The master holds {output.child('master').read('quotes').count():,} quotes.")
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--drop-folder", help="folder of raw CSV files")
     rebuild.add_argument("--raw-table", help="Parquet table of raw rows")
     rebuild.add_argument(
-        "--day-first", nargs="+", default=(), metavar="PREFIX", help="files with day-first dates"
+        "--day-first", nargs="*", default=[LIVE_PREFIX], metavar="PREFIX", help="day-first files"
     )
 
     stream = command("stream", _stream)
@@ -133,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="folder of the job's tables and checkpoint")
 
     update = command("update", _update)
+    update.add_argument("--shapes", help="the map; without it, stop after the anomaly report")
     for run in (fetch, rebuild, update):
         run.add_argument("--output", required=True, help="folder of the published results")
-        run.add_argument("--fetch-log", required=run is not rebuild, help="folder of the fetch log")
+        run.add_argument("--fetch-log", required=run is fetch, help="folder of the fetch log")
     return parser

@@ -32,6 +32,11 @@ def month_index(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def month_key(day: Column | str) -> Column:
+    """The month as a number, such as 202403."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def year_month(day: Column | str) -> Column:
     """The month's label, such as ``2024-03``."""
     return F.date_format(day, "yyyy-MM")

@@ -10,39 +10,45 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quintal.functions.averages import mean_of, merged_mean, merged_total, price_total
-from quintal.functions.calendar import month_start, season, year_month
+from quintal.functions.averages import mean_of, merged_mean, merged_total
+from quintal.functions.calendar import season, year_month
 from quintal.functions.checks import is_flagged
 from quintal.functions.labels import shortened
 from quintal.functions.text import apply_aliases
 from quintal.operators.enrichment import SERIES_KEY, with_scores, with_volatility
 from quintal.operators.measures import busiest_markets
-from quintal.operators.quantiles import exact_median, exact_quantiles
+from quintal.operators.profile import QuoteProfile
+from quintal.operators.quantiles import exact_quantiles
 from quintal.operators.ranking import position, top_per_group
+from quintal.operators.sieve import possibly_among
 from quintal.operators.summaries import merged_count, merged_squares, price_summary
 from quintal.rules import ALL, MAP_STATE_ALIASES, MIN_SUPPORT, SEASONS
 from quintal.schema import MARKET
-from quintal.scratch import broadcast_if_small, settle
+from quintal.scratch import settle
 
 PANEL_BARS = 8
 MARKET_LABEL_WIDTH = 25
 SMALLEST_BUBBLE, BUBBLE_GROWTH = 25, 220
 SCATTER_POINTS, SCATTER_SEED, SCATTER_CEILING = 2_500, 42, 20_000.0
-# Each task hands its best points to one final merge, so their number is bounded.
-_MAX_SAMPLING_TASKS = 4_096
+BOX_QUANTILES = {
+    "lowest": 0,
+    "lower_quartile": 0.25,
+    "median_price": 0.5,
+    "upper_quartile": 0.75,
+    "highest": 1,
+}
+MAP_SCALE = [0.05, 0.95]
 
 
-def national_overview(enriched: DataFrame, quotes: DataFrame) -> DataFrame:
+def national_overview(cells: DataFrame, markets: DataFrame) -> DataFrame:
     """Headline figures, and per commodity the monthly, overall and season prices and anomalies.
 
-    Markets are counted in the plain ``quotes``, so that levels are not computed a second time.
+    The cells must count volatile quotes. ``markets`` is any table with every market label.
     """
-    months = settle(
-        enriched.groupBy("commodity", month_start("arrival_date").alias("arrival_date")).agg(
-            price_total().alias("total"),
-            F.sum("anomaly_flag").alias("anomalies"),
-            F.sum("price_volatility_flag").alias("volatile"),
-        )
+    months = cells.groupBy("commodity", "arrival_date").agg(
+        merged_total().alias("total"),
+        F.sum("anomalies").alias("anomalies"),
+        F.sum("volatile").alias("volatile"),
     )
     crops = months.groupBy("commodity").agg(
         merged_mean().alias("price"), F.sum("anomalies").alias("anomalies")
@@ -53,9 +59,9 @@ def national_overview(enriched: DataFrame, quotes: DataFrame) -> DataFrame:
         "anomaly_flags": merged_count("anomalies"),
         "volatility_flags": merged_count("volatile"),
     })
-    markets = _figures(quotes, [], {"markets": F.count_distinct("market")})
+    labels = _figures(markets, [], {"markets": F.count_distinct("market")})
     return _page(["panel", "commodity", "label"], {
-        "kpi": headline.unionByName(markets).withColumn("commodity", F.lit(ALL)),
+        "kpi": headline.unionByName(labels).withColumn("commodity", F.lit(ALL)),
         "monthly": _labelled(months, year_month("arrival_date"), mean_of()),
         "crop": _labelled(crops, F.lit("avg_modal_price"), F.col("price")),
         "season": _season_panel(months),
@@ -81,25 +87,24 @@ def state_comparison(cells: DataFrame) -> DataFrame:
     })
 
 
-def crop_deep_dive(
-    cells: DataFrame, quotes: DataFrame, min_support: int = MIN_SUPPORT
-) -> DataFrame:
+def crop_deep_dive(profile: QuoteProfile, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Per commodity: profile figures, season prices, cheapest states and most quoted markets."""
+    cells = profile.cells
     variance = F.try_divide(merged_squares(), F.sum("total.entries") - 1)
-    profile = _figures(cells, ["commodity"], {
+    headline = _figures(cells, ["commodity"], {
         "mean": merged_mean(),
         "volatility": F.try_divide(F.sqrt(variance), merged_mean()),
         "anomalies": F.sum("anomalies"),
         "states": F.count_distinct("state"),
     })
-    medians = exact_median(quotes, ["commodity"], "figure").withColumn("label", F.lit("median"))
+    medians = _labelled(profile.medians, F.lit("median"), F.col("commodity_median"))
     states = cells.groupBy("commodity", "state").agg(merged_total().alias("total"))
     supported = _labelled(
         states.where(F.col("total.entries") >= min_support), F.col("state"), mean_of()
     )
-    markets = busiest_markets(quotes, PANEL_BARS)
+    markets = busiest_markets(profile.markets, PANEL_BARS)
     page = _page(["commodity", "panel", "label"], {
-        "kpi": profile.unionByName(medians.drop("entries")),
+        "kpi": headline.unionByName(medians.drop("commodity_median")),
         "season": _season_panel(cells),
         "states": top_per_group(supported, PANEL_BARS, ["figure", "label"], ["commodity"]),
         "markets": _labelled(markets, F.col("market"), F.col("market_entries")),
@@ -140,10 +145,9 @@ def state_price_map(
     state does not wash out the others. Takes quotes or a summary by state.
     """
     states = settle(price_summary(rows, "state").select("state", mean_of().alias("avg_price")))
-    scale = states.select(F.percentile("avg_price", [0.05, 0.95])).scalar()
+    scale = states.select(F.percentile("avg_price", MAP_SCALE)).scalar()
     price, low, high = F.col("avg_price"), F.col("scale_low"), F.col("scale_high")
-    share = F.coalesce(F.try_divide(price - low, high - low), F.lit(0.0))
-    shade = F.when(price.isNotNull(), F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
+    shade = map_shade(price, low, high)
     return (
         shapes.withColumn("state", apply_aliases(F.col("st_nm"), aliases))
         .join(states, "state", "left")
@@ -152,25 +156,34 @@ def state_price_map(
     )
 
 
+def map_shade(price: Column, low: Column, high: Column) -> Column:
+    """Where a price lies on a scale, from 0 to 1; 0 if the scale has no width."""
+    share = F.coalesce(F.try_divide(price - low, high - low), F.lit(0.0))
+    return F.when(price.isNotNull(), F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
+
+
 def price_scatter_sample(
     quotes: DataFrame, points: int = SCATTER_POINTS, seed: int = SCATTER_SEED
 ) -> DataFrame:
     """Up to ``points`` normal and as many anomalous quotes, with their price and market level.
 
     The quotes with the smallest hashes of their ids are drawn, which is uniform and the same on
-    every run. Levels are then computed only for the series that were drawn.
+    every run. A count by the hashes' magnitude tells how small they must be, so only about twice as
+    many quotes as wanted are sorted. Levels are computed only for the series that were drawn.
     """
-    scored = with_scores(quotes).coalesce(_MAX_SAMPLING_TASKS)
-    scored = scored.select("price_record_id", *SERIES_KEY, "anomaly_flag")
-    lottery = [F.xxhash64("price_record_id", F.lit(seed)), "price_record_id"]
-    anomalous = scored.where(is_flagged()).orderBy(*lottery).limit(points)
-    normal = scored.where(~is_flagged()).orderBy(*lottery).limit(points)
-    sample = settle(anomalous.unionByName(normal))
-    drawn_series = broadcast_if_small(sample.select(*SERIES_KEY).distinct())
-    history = quotes.join(drawn_series, list(SERIES_KEY), "left_semi")
+    ticket = F.shiftrightunsigned(F.xxhash64("price_record_id", F.lit(seed)), 1)
+    scored = with_scores(quotes).withColumn("magnitude", F.floor(F.log2(ticket + 1.0)))
+    counts = scored.groupBy("anomaly_flag", "magnitude").count().collect()
+    enough, below = [0, 0], [0, 0]
+    for flag, magnitude, count in sorted(counts):
+        if below[flag] < points:
+            enough[flag] = magnitude
+        below[flag] += count
+    likely = scored.where(F.col("magnitude") <= F.lit(enough)[F.col("anomaly_flag")])
+    sample = settle(top_per_group(likely, points, [ticket, "price_record_id"], ["anomaly_flag"]))
+    history = possibly_among(quotes, sample, F.struct(*SERIES_KEY))
     ceiling = F.when(is_flagged(), SCATTER_CEILING)
-    drawn = broadcast_if_small(sample.select("price_record_id", "anomaly_flag"))
-    return with_volatility(history).join(drawn, "price_record_id").select(
+    return with_volatility(sample, history=history).select(
         "price_record_id",
         "commodity",
         "anomaly_flag",
@@ -179,7 +192,7 @@ def price_scatter_sample(
     )
 
 
-def investigation_table(enriched: DataFrame) -> DataFrame:
+def investigation_table(enriched: DataFrame, *more_columns: str) -> DataFrame:
     """Every quote with its level, score, flags and the colour that it is shown in."""
     colour = (
         F.when(is_flagged(), "red")
@@ -198,18 +211,13 @@ def investigation_table(enriched: DataFrame) -> DataFrame:
         "anomaly_flag",
         "price_volatility_flag",
         colour.alias("review_class"),
+        *more_columns,
     )
 
 
 def state_price_box(quotes: DataFrame) -> DataFrame:
     """The exact five-number summary of prices per commodity and state."""
-    return exact_quantiles(quotes, ["commodity", "state"], {
-        "lowest": 0,
-        "lower_quartile": 0.25,
-        "median_price": 0.5,
-        "upper_quartile": 0.75,
-        "highest": 1,
-    })
+    return exact_quantiles(quotes, ["commodity", "state"], BOX_QUANTILES)
 
 
 def _page(keys: Sequence[str], panels: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,8 @@
 """Derived columns of a quote: calendar features, its market's price level and its score."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintal.functions.averages import mean_of, mean_price, price_total, sample_deviation
@@ -13,15 +15,13 @@ from quintal.functions.checks import (
     outside_range,
     z_score,
 )
-from quintal.operators.skew import by_group_size
-from quintal.rules import ANOMALY_DEVIATIONS, ROLLING_DAYS, VOLATILITY_PCT
+from quintal.rules import ANOMALY_DEVIATIONS, VOLATILITY_PCT
 from quintal.scratch import broadcast_if_small
 
 # The key of a series with its most distinctive column first, which is the one sorts compare fast.
 SERIES_KEY = ("market", "district", "state", "commodity")
 SERIES_DAY_KEY = (*SERIES_KEY, "arrival_date")
-# The most quotes of one series that are ever sent to one task.
-LARGEST_GATHERED_SERIES = 25_000
+_FINGERPRINT = ("series_high", "series_low")
 
 
 def with_features(quotes: DataFrame) -> DataFrame:
@@ -38,12 +38,12 @@ def market_days(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy(*SERIES_DAY_KEY).agg(price_total().alias("total"))
 
 
-def rolling_levels(days: DataFrame) -> DataFrame:
+def rolling_levels(days: DataFrame, series: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Extend ``market_days`` by each day's mean and the mean of such means over 30 days.
 
     The window sees one row per day, so the busiest market costs it no more than any other.
     """
-    window = trailing_days(*SERIES_KEY)
+    window = trailing_days(*series)
     return days.select("*", "total.entries", mean_of().alias("daily_avg")).withColumns({
         "window_days": F.count("*").over(window).cast("int"),
         "rolling_30d_avg": F.avg("daily_avg").over(window),
@@ -55,15 +55,22 @@ def market_levels(quotes: DataFrame) -> DataFrame:
     return rolling_levels(market_days(quotes))
 
 
-def with_volatility(quotes: DataFrame, limit_pct: float = VOLATILITY_PCT) -> DataFrame:
-    """Add ``rolling_30d_avg``, ``price_deviation_pct`` and ``price_volatility_flag``.
+def with_volatility(
+    quotes: DataFrame, limit_pct: float = VOLATILITY_PCT, history: DataFrame | None = None
+) -> DataFrame:
+    """Add ``rolling_30d_avg``, ``price_deviation_pct`` and ``price_volatility_flag`` to every row.
 
-    The quotes of an ordinary series are shuffled once, into a window. Those of a busy one stay
-    where they are, and its levels, which are few, are joined to them.
+    Levels come from the day totals of ``history``, by default of the quotes themselves, and a null
+    in a series' key is a value like any other. Quotes meet them by series and day, in a join whose
+    hot keys adaptive execution splits, so the quotes of a busy market are never gathered.
     """
-    levelled = by_group_size(
-        quotes, SERIES_KEY, LARGEST_GATHERED_SERIES, small=_level_in_window, large=_level_by_join
-    )
+    key = ["series_day", "series_low"]
+    series_day = F.xxhash64("series_high", "arrival_date").alias("series_day")
+    days = _fingerprinted(quotes if history is None else history)
+    days = days.groupBy(*_FINGERPRINT, "arrival_date").agg(price_total().alias("total"))
+    levels = rolling_levels(days, _FINGERPRINT).select(series_day, "series_low", "rolling_30d_avg")
+    keyed = _fingerprinted(quotes.drop("rolling_30d_avg")).select("*", series_day)
+    levelled = keyed.join(levels.hint("merge"), key, "left").drop("series_day", *_FINGERPRINT)
     deviation = deviation_pct(F.col("modal_price"), F.col("rolling_30d_avg"))
     return levelled.withColumns({
         "price_deviation_pct": deviation,
@@ -90,15 +97,15 @@ def with_scores(
     to one task.
     """
     statistics = commodity_statistics(quotes if history is None else history)
-    return score_against(quotes, statistics, limit)
+    return score_against(quotes, broadcast_if_small(statistics), limit)
 
 
 def score_against(
     quotes: DataFrame, statistics: DataFrame, limit: float = ANOMALY_DEVIATIONS
 ) -> DataFrame:
-    """``with_scores`` for a caller that holds the ``commodity_statistics`` already."""
+    """``with_scores`` for a caller that has measured the ``commodity_statistics`` already."""
     score = z_score(F.col("modal_price"), F.col("commodity_mean"), F.col("commodity_std"))
-    return quotes.join(broadcast_if_small(statistics), "commodity", "left").withColumns(
+    return quotes.join(statistics, "commodity", "left").withColumns(
         {"price_z_score": score, "anomaly_flag": flag(is_anomalous(score, limit))}
     )
 
@@ -108,19 +115,7 @@ def enrich(quotes: DataFrame) -> DataFrame:
     return with_features(with_scores(with_volatility(quotes), history=quotes))
 
 
-def _level_in_window(quotes: DataFrame) -> DataFrame:
-    """The first quote of each day carries the day's mean, so that all days weigh the same."""
-    by_day = Window.partitionBy(*SERIES_KEY).orderBy("day_number")
-    opens_day = ~F.lag("day_number").over(by_day).eqNullSafe(F.col("day_number"))
-    level = F.avg("daily_avg").over(by_day.rangeBetween(1 - ROLLING_DAYS, 0))
-    return (
-        quotes.withColumn("day_number", F.unix_date("arrival_date"))
-        .withColumn("daily_avg", F.when(opens_day, mean_price(over=by_day.rangeBetween(0, 0))))
-        .withColumn("rolling_30d_avg", level)
-        .drop("day_number", "daily_avg")
-    )
-
-
-def _level_by_join(quotes: DataFrame) -> DataFrame:
-    levels = market_levels(quotes).select(*SERIES_DAY_KEY, "rolling_30d_avg")
-    return quotes.drop("rolling_30d_avg").join(broadcast_if_small(levels), list(SERIES_DAY_KEY))
+def _fingerprinted(quotes: DataFrame) -> DataFrame:
+    """Add a 128-bit hash of the series, which shuffles and sorts far faster than its four names."""
+    parts = [part for name in SERIES_KEY for part in (F.col(name), F.isnull(name))]
+    return quotes.withColumns({half: F.xxhash64(F.lit(half), *parts) for half in _FINGERPRINT})

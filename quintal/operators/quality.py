@@ -10,6 +10,7 @@ from quintal.operators.series import holdout_days
 from quintal.operators.staging import NOT_NULL_QUOTE_COLUMNS, staged_text
 from quintal.rules import (
     DEFAULT_RULES,
+    LIVE_PREFIX,
     MIN_SUPPORT,
     MIN_TRAINING_DAYS,
     UNKNOWN,
@@ -58,7 +59,7 @@ def state_name_variants(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     )
 
 
-def ambiguous_dates(raw: DataFrame, day_first_prefix: str = "live_") -> DataFrame:
+def ambiguous_dates(raw: DataFrame, day_first_prefix: str = LIVE_PREFIX) -> DataFrame:
     """Dates in day-first files that month-first parsing turns into another real date."""
     text = F.col("arrival_date")
     true_date, misread_date = F.col("true_date"), F.col("misread_date")

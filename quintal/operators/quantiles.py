@@ -4,79 +4,83 @@ The quantile at p lies at zero-based position p * (n - 1) of the sorted prices,
 between its neighbours.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quintal.operators.skew import by_group_size
+from quintal.scratch import settle
 
-# The most prices that are ever gathered into one row.
-LARGEST_GATHERED_GROUP = 100_000
 # Price bands per factor of e; each band is a twentieth of a percent wide.
 _BANDS_PER_LOG_UNIT = 2_000
 
 
+def price_counts(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The ``copies`` of each modal price per group, from quotes or from finer price counts."""
+    copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
+    return rows.groupBy(*keys, "modal_price").agg(copies.alias("copies"))
+
+
 def exact_quantiles(
-    quotes: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
     """Per group, ``entries`` and one named column for each fraction of the sorted modal prices.
 
-    Small groups are gathered and sorted. Large ones, which may hold any share of the table, are
-    searched by price band. Keys must not be null.
+    The rows are read once, and a group may hold any share of them. Keys must not be null.
     """
-    return by_group_size(
-        quotes,
-        keys,
-        LARGEST_GATHERED_GROUP,
-        small=lambda rows: _by_sorting(rows, keys, fractions),
-        large=lambda rows: _by_bands(rows, keys, fractions),
-    )
-
+    return quantiles_of(settle(price_counts(rows, keys)), keys, fractions)
 
-def exact_median(quotes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per group, ``entries`` and the median modal price under the given name."""
-    return exact_quantiles(quotes, keys, {name: 0.5})
 
+def quantiles_of(
+    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """``exact_quantiles`` from stored ``price_counts``.
 
-def _by_sorting(rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    groups = rows.groupBy(*keys).agg(
-        F.count("*").alias("entries"), F.sort_array(F.collect_list("modal_price")).alias("prices")
+    A coarser histogram shows which bands hold the wanted positions; only their prices are sorted.
+    """
+    banded, group = [*keys, "band"], Window.partitionBy(*keys)
+    band = F.coalesce(F.floor(F.ln("modal_price") * _BANDS_PER_LOG_UNIT), F.lit(-(1 << 62)))
+    prices = counts.withColumn("band", band)
+    wanted = [_holds(index) for share in fractions.values() for index in _neighbours(share)]
+    bands = (
+        prices.groupBy(*banded)
+        .agg(F.sum("copies").alias("copies"))
+        .withColumns({"entries": F.sum("copies").over(group), "before": _before(keys, "band")})
+        .where(F.greatest(*wanted))
+        .drop("copies")
     )
-    quantiles = _interpolated(fractions, lambda index: F.get("prices", index.cast("int")))
-    return groups.select(*keys, "entries", *quantiles)
+    before = F.col("before") + _before(banded, "modal_price")
+    return _pick(prices.join(bands, banded).withColumn("before", before), keys, fractions)
 
 
-def _by_bands(rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """A histogram shows which bands hold the wanted positions; only their prices are sorted.
+def daily_medians(quotes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per group and ``arrival_date``, ``entries`` and the median modal price under the given name.
 
-    A row stands for ``copies`` prices, with ``before`` lower ones in its group.
+    A single day has few distinct prices, however many quotes, so they are simply sorted.
     """
-    before, copies = F.col("before"), F.col("copies")
+    keys = [*keys, "arrival_date"]
+    entries = F.sum("copies").over(Window.partitionBy(*keys))
+    counts = price_counts(quotes, keys).withColumn("before", _before(keys, "modal_price"))
+    return _pick(counts.withColumn("entries", entries), keys, {name: 0.5})
 
-    def holds(index: Column) -> Column:
-        return (index >= before) & (index < before + copies)
 
-    banded = [*keys, "band"]
-    band = F.coalesce(F.floor(F.ln("modal_price") * _BANDS_PER_LOG_UNIT), F.lit(-(1 << 62)))
-    counted = rows.groupBy(*keys, "modal_price").agg(F.count("*").alias("copies"))
-    prices = counted.withColumn("band", band)
+def _before(keys: Sequence[str], order: str) -> Column:
+    return F.sum("copies").over(Window.partitionBy(*keys).orderBy(order)) - F.col("copies")
 
-    group = Window.partitionBy(*keys)
-    wanted = [holds(index) for share in fractions.values() for index in _neighbours(share)]
-    bands = (
-        prices.groupBy(*banded)
-        .agg(F.sum(copies).alias("copies"))
-        .withColumn("entries", F.sum(copies).over(group))
-        .withColumn("before", F.sum(copies).over(group.orderBy("band")) - copies)
-        .where(F.greatest(*wanted))
-        .drop("copies")
-    )
-    lower_in_band = F.sum(copies).over(Window.partitionBy(*banded).orderBy("modal_price")) - copies
-    located = prices.join(bands, banded).withColumn("before", before + lower_in_band)
-    return located.groupBy(*keys, "entries").agg(
-        *_interpolated(fractions, lambda index: F.max(F.when(holds(index), F.col("modal_price"))))
-    )
+
+def _holds(index: Column) -> Column:
+    """Whether a row of ``copies`` prices, with ``before`` lower ones, covers a position."""
+    return (index >= F.col("before")) & (index < F.col("before") + F.col("copies"))
+
+
+def _pick(located: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    quantiles = []
+    for name, fraction in fractions.items():
+        lower, upper = (
+            F.max(F.when(_holds(index), F.col("modal_price"))) for index in _neighbours(fraction)
+        )
+        quantiles.append((lower + (upper - lower) * (_position(fraction) % 1)).alias(name))
+    return located.groupBy(*keys, "entries").agg(*quantiles)
 
 
 def _position(fraction: float) -> Column:
@@ -86,13 +90,3 @@ def _position(fraction: float) -> Column:
 def _neighbours(fraction: float) -> tuple[Column, Column]:
     position = _position(fraction)
     return F.floor(position), F.ceil(position)
-
-
-def _interpolated(
-    fractions: Mapping[str, float], price_at: Callable[[Column], Column]
-) -> list[Column]:
-    quantiles = []
-    for name, fraction in fractions.items():
-        lower, upper = map(price_at, _neighbours(fraction))
-        quantiles.append((lower + (upper - lower) * (_position(fraction) % 1)).alias(name))
-    return quantiles

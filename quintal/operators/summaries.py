@@ -49,7 +49,11 @@ def state_months() -> list[Column | str]:
 
 
 def flag_summary(scored: DataFrame, *keys: Column | str) -> DataFrame:
-    """Prices, their spread and the flags of scored quotes, by default per ``state_months``."""
+    """Prices, their spread and the flags of scored quotes, by default per ``state_months``.
+
+    Quotes that have been compared with their market's level also give a ``volatile`` count.
+    """
+    volatile = F.sum("price_volatility_flag").alias("volatile")
     return scored.groupBy(*(keys or state_months())).agg(
         price_total().alias("total"),
         price_squares().alias("squares"),
@@ -60,6 +64,7 @@ def flag_summary(scored: DataFrame, *keys: Column | str) -> DataFrame:
         F.count_if(is_flagged()).alias("anomalies"),
         F.count_if(is_flagged() & (F.col("price_z_score") > 0)).alias("high_spikes"),
         F.count_if(outside_range()).alias("inconsistent"),
+        *([volatile] if "price_volatility_flag" in scored.columns else []),
     )
 
 

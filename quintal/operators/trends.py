@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quintal.functions.averages import merged_mean
 from quintal.functions.calendar import each_day, trailing_days, year_month
 from quintal.functions.checks import relative_change
-from quintal.operators.quantiles import exact_median
+from quintal.operators.quantiles import daily_medians
 from quintal.operators.summaries import price_summary
 from quintal.rules import ROLLING_DAYS
 from quintal.scratch import settle
@@ -46,7 +46,7 @@ def weighted_rolling(quotes: DataFrame) -> DataFrame:
 
 def median_trend(quotes: DataFrame) -> DataFrame:
     """The exact median of each quoted day, and the mean of those medians over 30 days."""
-    medians = exact_median(quotes, ["commodity", "arrival_date"], "daily_median")
+    medians = daily_medians(quotes, ["commodity"], "daily_median")
     level = F.avg("daily_median").over(trailing_days("commodity"))
     return medians.withColumn("rolling_30d_median_avg", level)
 

@@ -12,7 +12,7 @@ a time.
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,10 +21,12 @@ from pyspark.sql.types import StructType
 
 from quintal import filesystem
 from quintal.errors import InputError
+from quintal.functions.calendar import month_key
 from quintal.scratch import scratch_folder
 
 _FULL, _ADDED = "full", "added"
 _MAX_UPSERT_VERSIONS = 24
+_MONTH = "arrival_month"
 
 # RFC 4180 text that reads back exactly as written. Quoted line breaks make a CSV file
 # unsplittable, so the files are kept short enough for one task each.
@@ -76,6 +78,11 @@ class Draft:
         """Write a Parquet table."""
         self._write(name, rows, "parquet", partition_by)
 
+    def write_by_month(self, name: str, rows: DataFrame) -> None:
+        """Write a Parquet table with a folder per month of ``arrival_date``, for readers to skip."""
+        filed = rows.withColumn(_MONTH, month_key("arrival_date")).hint("rebalance", _MONTH)
+        self._write(name, filed, "parquet", [_MONTH])
+
     def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write CSV files with headers. Sorted rows stay sorted when files are taken by name."""
         self._write(name, rows, "csv", partition_by)
@@ -85,10 +92,25 @@ class Draft:
         path = _document_path(self._root, file_name, self._version)
         filesystem.write_text(self._spark, path, text)
 
+    def write_json(self, file_name: str, members: Mapping, list_name: str, texts: DataFrame) -> None:
+        """Write one JSON object whose last member lists a column of distinct texts, however many.
+
+        Spark sorts and encodes the list, and it is never held in memory.
+        """
+        text = F.col(texts.columns[0])
+        encoded = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+        comma = F.when(text < texts.select(F.max(text)).scalar(), ",")
+        lines = f"{scratch_folder(self._spark, 'list')}/lines"
+        texts.orderBy(text).select(F.concat_ws("", F.lit("    "), encoded, comma)).write.text(lines)
+        outline = json.dumps({**members, list_name: []}, indent=2, default=str)
+        before, _, after = outline.rpartition("[]")
+        path = _document_path(self._root, file_name, self._version)
+        filesystem.write_around(self._spark, path, f"{before}[\n", lines, f"  ]{after}\n")
+
     def read(self, name: str) -> DataFrame:
         """A table of this draft as it was written, for checking it or building on it."""
         rows = _scan(self._spark, self._root, name, [self._version], self.tables[name])
-        return rows.drop("version")
+        return rows.drop("version", _MONTH)
 
     def _write(self, name: str, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> None:
         writer = rows.write.format(kind).options(**_WRITE_OPTIONS[kind]).partitionBy(*partition_by)
@@ -115,25 +137,29 @@ class Output:
         """Draft a version that adds rows to each table if the block ends without error."""
         return self._draft(_ADDED)
 
-    def publish(self, name: str, rows: DataFrame, **notes: object) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, by_month: bool = False, **notes: object
+    ) -> DataFrame:
         """Replace the output by a single table, and return it as read back."""
         with self.replace() as draft:
-            draft.write_table(name, rows)
+            (draft.write_by_month if by_month else draft.write_table)(name, rows)
             draft.notes.update(notes)
         return draft.read(name)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], **notes: object) -> None:
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], by_month: bool = False, **notes
+    ) -> None:
         """Insert or replace rows of an output that holds just this table.
 
         Only ``rows`` are written, and ``read`` lets them win over older rows with equal keys.
         Now and then the changes are folded into a full version to keep reading cheap.
         """
         with self.append() as draft:
-            draft.write_table(name, rows)
+            (draft.write_by_month if by_month else draft.write_table)(name, rows)
             draft.tables[name]["keys"] = list(keys)
             draft.notes.update(notes)
         if len(self.versions()) > _MAX_UPSERT_VERSIONS:
-            self.publish(name, self.read(name), **notes)
+            self.publish(name, self.read(name), by_month, **notes)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -161,16 +187,23 @@ class Output:
         """Where the current files of a table lie, for tools that read them directly."""
         return [_folder(self.root, name, version) for version in self.versions()]
 
-    def read(self, name: str, after: str | None = None) -> DataFrame:
-        """The current rows of a table: all, or those written ``after`` one of the ``versions``."""
+    def read(
+        self, name: str, after: str | None = None, months: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The current rows of a table: all, or those written ``after`` one of the ``versions``.
+
+        Of a table that was written by month, only the given ``months`` are read, such as 202403.
+        """
         table = self._manifest()["tables"].get(name)
         if table is None:
             raise InputError(f"{self.root} has no table '{name}'.")
         versions = self.versions()
         rows = _scan(self.spark, self.root, name, versions, table)
+        if months is not None:
+            rows = rows.where(F.col(_MONTH).isin(list(months)))
         if "keys" in table and len(versions) > 1:
             rows = _newest_per_key(rows, table["keys"], versions[0])
-        return (rows.where(F.col("version") > after) if after else rows).drop("version")
+        return (rows.where(F.col("version") > after) if after else rows).drop("version", _MONTH)
 
     def read_document(self, file_name: str) -> str:
         """The text of a document of the newest version."""

@@ -1,15 +1,15 @@
-"""Run one fetch from the price service and add it to the fetch log."""
+"""Fetch pages into a fetch log: from the price service, or again from its recorded answers."""
 
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal import schema
 from quintal.errors import InputError
-from quintal.operators import fetching
-from quintal.operators.ranking import number_rows
+from quintal.operators import fetching, paging
+from quintal.operators.ranking import number_rows, top_per_group
 from quintal.operators.responses import PAGE
 from quintal.outputs import Output
 from quintal.scratch import materialize
@@ -56,6 +56,29 @@ def run_fetch(
     return run_id
 
 
+def replay_fetches(runs: DataFrame, recorded: DataFrame, output: Output) -> DataFrame:
+    """Hold all runs to the paging and retry policy, and return their attempts.
+
+    Also publishes the ``exhausted_pages``, and the attempts as a log of ``api_responses`` that can
+    be landed. In that log, a timeout that was never recorded gets a negative id.
+    """
+    with output.replace() as draft:
+        draft.write_table("attempts", paging.attempts_due(fetching.plan_runs(runs), recorded))
+        attempts = draft.read("attempts")
+        bodies = recorded.select("response_id", "fetched_at", "body")
+        bodies = top_per_group(bodies, 1, ["response_id"], ["response_id"])
+        answered = attempts.join(bodies, "response_id")
+        timed_out = (
+            attempts.where(F.col("response_id").isNull())
+            .join(runs.select("run_id", F.col("started_at").alias("fetched_at")), "run_id")
+            .withColumn("response_id", -1 - F.monotonically_increasing_id())
+        )
+        log = answered.unionByName(timed_out, allowMissingColumns=True)
+        draft.write_table("api_responses", log.select(*schema.API_RESPONSES))
+        draft.write_csv("exhausted_pages", paging.exhausted_pages(attempts))
+    return attempts
+
+
 def _watermark_file(watermarks: Output, feed_id: int) -> Column | None:
     if not watermarks.exists():
         return None

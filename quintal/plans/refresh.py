@@ -11,6 +11,7 @@ from quintal.functions.averages import merged_total
 from quintal.functions.calendar import trailing_days
 from quintal.operators import enrichment, merging
 from quintal.operators.enrichment import SERIES_DAY_KEY, SERIES_KEY
+from quintal.operators.sieve import possibly_among
 from quintal.outputs import Output
 from quintal.rules import ROLLING_DAYS
 from quintal.schema import SERIES_DAY
@@ -23,7 +24,7 @@ _SCORED_COLUMNS = ("price_record_id", "commodity", "arrival_date", "modal_price"
 def store_levels(records: DataFrame, output: Output) -> None:
     """Replace the table ``levels`` by the 30-day levels of the records."""
     levels = enrichment.market_levels(records).select(*_LEVEL_COLUMNS)
-    output.publish("levels", levels, loaded_through=merging.latest_load(records))
+    output.publish("levels", levels, by_month=True, loaded_through=merging.latest_load(records))
 
 
 def refresh_levels(records: DataFrame, output: Output) -> DataFrame:
@@ -31,14 +32,13 @@ def refresh_levels(records: DataFrame, output: Output) -> DataFrame:
 
     The stored day totals stand in for older records, so only the new ones are read.
     """
-    stored = output.read("levels")
     new = materialize(_not_yet_applied(records, output))
     added = enrichment.market_days(new)
     reach = ROLLING_DAYS - 1
-    context = (
-        stored.where(merging.near_dates(new, reach, reach))
-        .join(new.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_semi")
-        .select(*SERIES_DAY_KEY, "total", F.col("rolling_30d_avg").alias("previous"))
+    near = merging.near_dates(new, reach, reach)
+    stored = output.read("levels", months=near.months).where(near.admitted)
+    context = possibly_among(stored, new, F.struct(*SERIES_KEY)).select(
+        *SERIES_DAY_KEY, "total", F.col("rolling_30d_avg").alias("previous")
     )
     days = context.unionByName(added, allowMissingColumns=True).groupBy(*SERIES_DAY_KEY).agg(
         merged_total().alias("total"),
@@ -50,7 +50,8 @@ def refresh_levels(records: DataFrame, output: Output) -> DataFrame:
         enrichment.rolling_levels(days).withColumn("affected", affected).where("affected")
     )
     if (latest := merging.latest_load(new)) is not None:
-        output.upsert("levels", changes.select(*_LEVEL_COLUMNS), SERIES_DAY, loaded_through=latest)
+        levels = changes.select(*_LEVEL_COLUMNS)
+        output.upsert("levels", levels, SERIES_DAY, by_month=True, loaded_through=latest)
     kind = F.when(F.col("previous_rolling_30d_avg").isNull(), "insert").otherwise("update")
     return changes.select(
         *SERIES_DAY, "previous_rolling_30d_avg", "rolling_30d_avg", kind.alias("change_type")

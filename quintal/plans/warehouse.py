@@ -28,32 +28,28 @@ def load_warehouse(master: Output, output: Output) -> DataFrame:
         F.col("_metadata.file_name").alias("part_file"),
         F.monotonically_increasing_id().alias("part_row"),
     )
-    # Caching fixes how files are packed into tasks, so every pass sees the same row numbers, also
-    # where a lost executor's share is read again.
-    typed = staging.typed_rows(staged).persist()
-    try:
-        _require_constraints(typed)
-        numbered = number_part_files(typed.drop("broken_rule"), "price_record_id")
-        return output.publish(TABLE, numbered)
-    finally:
-        typed.unpersist()
+    # Stored, because a second scan might pack the files into other tasks and so number them anew.
+    typed = materialize(staging.typed_rows(staged))
+    _require_constraints(typed)
+    return output.publish(TABLE, number_part_files(typed.drop("broken_rule"), "price_record_id"))
 
 
 def store_records(records: DataFrame, output: Output) -> None:
     """Start a table for ``merge_delivery`` as a copy of some records."""
-    output.publish(TABLE, records.withColumn("inserted", F.lit(False)))
+    output.publish(TABLE, records.withColumn("inserted", F.lit(False)), by_month=True)
 
 
 def merge_delivery(delivery: DataFrame, output: Output) -> DataFrame:
     """Append the clean quotes that the table lacks, under the next ids. Stored rows stay put."""
-    stored = output.read(TABLE)
-    unknown = merging.unknown_quotes(materialize(delivery), stored)
+    stored, delivery = output.read(TABLE), materialize(delivery)
+    same_months = output.read(TABLE, months=merging.near_dates(delivery).months)
+    unknown = merging.unknown_quotes(delivery, same_months)
     highest_id = stored.select(F.zeroifnull(F.max("price_record_id"))).first()[0]
     added = number_rows(unknown, QUOTE_ORDER, "price_record_id", after=highest_id)
     if not added.isEmpty():
         stamped = added.withColumns({"inserted": F.lit(True), "loaded_at": _utc_now()})
         with output.append() as draft:
-            draft.write_table(TABLE, stamped.select(*stored.columns))
+            draft.write_by_month(TABLE, stamped.select(*stored.columns))
     return output.read(TABLE)
 
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quintal.functions.checks import is_flagged
 from quintal.operators import analyses, enrichment
 from quintal.outputs import output_at
 from quintal.plans import exports
+from quintal.scratch import materialize
 from quintal.sources.tables import price_records
 
 
@@ -35,7 +37,7 @@ def season_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the anomalous quotes beside their markets' 30-day levels."""
-    return analyses.anomaly_records(enrichment.enrich(price_records(spark, data_dir)))
+    return analyses.anomaly_records(_levelled_anomalies(price_records(spark, data_dir)))
 
 
 def state_price_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +55,10 @@ def analysis_exports(
 ) -> DataFrame:
     """Export all eight analyses as ordered CSV, and return what the exports hold."""
     quotes, output = price_records(spark, data_dir), output_at(spark, output_dir)
-    exports.export_analyses(quotes, enrichment.enrich(quotes), output)
+    exports.export_analyses(quotes, materialize(_levelled_anomalies(quotes)), output)
     return exports.inventory(output)
+
+
+def _levelled_anomalies(quotes: DataFrame) -> DataFrame:
+    flagged = enrichment.with_scores(quotes).where(is_flagged())
+    return enrichment.with_volatility(flagged, history=quotes)

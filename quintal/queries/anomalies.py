@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quintal.operators import anomalies, rescreening
 from quintal.operators.enrichment import enrich, with_scores
+from quintal.operators.profile import QuoteProfile
 from quintal.operators.summaries import flag_summary
+from quintal.operators.validation import validate_quotes
 from quintal.outputs import output_at
 from quintal.plans import reports
 from quintal.sources.tables import price_records
@@ -17,7 +19,8 @@ def anomaly_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     unpublished.
     """
     quotes = price_records(spark, data_dir)
-    return reports.publish_anomaly_report(quotes, output_at(spark, output_dir)).rows
+    validate_quotes(quotes)
+    return reports.publish_anomaly_report(QuoteProfile(quotes), output_at(spark, output_dir)).rows
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +48,11 @@ def anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.rates(flag_summary(_scored(spark, data_dir)))
 
 
+def anomaly_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the anomalies into episodes by district and unbroken run of trading days."""
+    return anomalies.clusters(_scored(spark, data_dir))
+
+
 def market_audit_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank markets by how many of their quotes fail several checks at once."""
     return anomalies.market_audit_priorities(enrich(price_records(spark, data_dir)))

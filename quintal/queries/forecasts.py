@@ -1,12 +1,13 @@
 """Price series, forecasts and their measured accuracy."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quintal.operators import forecasting, series
 from quintal.outputs import output_at
 from quintal.plans import forecasts
-from quintal.rules import FORECAST_COMMODITIES
-from quintal.schema import SERIES
+from quintal.rules import ALL, FORECAST_COMMODITIES
+from quintal.schema import MARKET, SERIES
 from quintal.scratch import settle
 from quintal.sources.tables import price_records
 
@@ -61,6 +62,16 @@ def market_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.reliability(series.market_series(price_records(spark, data_dir)), SERIES)
 
 
+def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on every held-out day whether the 80% interval held, nationally and in each market."""
+    markets = series.market_series(price_records(spark, data_dir))
+    local = forecasting.holdout_intervals(markets, SERIES)
+    national = forecasting.holdout_intervals(_forecast_series(spark, data_dir))
+    return local.select(F.lit("market").alias("scope"), "*").unionByName(
+        national.withColumns({"scope": F.lit("national")} | dict.fromkeys(MARKET, F.lit(ALL)))
+    )
+
+
 def forecast_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the last year of Onion and Tomato prices by their forecasts, for charting."""
     return forecasting.chart_series(settle(_forecast_series(spark, data_dir)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quintal.operators import fetching, headers, responses
 from quintal.outputs import output_at
-from quintal.plans import ingest, landing
+from quintal.plans import fetch, ingest, landing
 from quintal.sources import archive, tables
 
 
@@ -26,6 +26,11 @@ def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow every planned request through its pages and retries, using the recorded answers."""
+    return fetch.replay_fetches(*tables.fetch_log(spark, data_dir), output_at(spark, output_dir))
+
+
 def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every planned request as complete, truncated, failed or never made."""
     _, requests = _plans_and_requests(spark, data_dir)
@@ -49,8 +54,7 @@ def live_fetch_landing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each run's fetched records as raw CSV, advance the watermarks, return the records."""
-    runs, logged = tables.fetch_runs(spark, data_dir), tables.api_responses(spark, data_dir)
-    return landing.land_fetches(runs, tables.spread(logged), output_at(spark, output_dir))
+    return landing.land_fetches(*tables.fetch_log(spark, data_dir), output_at(spark, output_dir))
 
 
 def _plans_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

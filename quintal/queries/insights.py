@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quintal.operators import findings
+from quintal.operators import findings, premiums
+from quintal.operators.profile import QuoteProfile
+from quintal.operators.validation import validate_quotes
 from quintal.outputs import output_at
 from quintal.plans import reports
 from quintal.sources.tables import price_records
@@ -15,7 +17,8 @@ def insight_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     unpublished.
     """
     quotes = price_records(spark, data_dir)
-    return reports.publish_insight_report(quotes, output_at(spark, output_dir)).rows
+    validate_quotes(quotes)
+    return reports.publish_insight_report(QuoteProfile(quotes), output_at(spark, output_dir)).rows
 
 
 def monthly_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +50,8 @@ def dearest_established_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each commodity's dearest and cheapest season and the gap between them."""
     return findings.season_patterns(price_records(spark, data_dir))
+
+
+def market_premium_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each market's gap to the overall price into its mix of goods and its own premium."""
+    return premiums.premium_breakdown(price_records(spark, data_dir))

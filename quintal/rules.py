@@ -55,6 +55,7 @@ SEASON_MONTHS = {
 SEASONS = tuple(SEASON_MONTHS)
 
 UNKNOWN = "Unknown"  # a variety or grade that was not reported
+LIVE_PREFIX = "live_"  # how the names of fetched files start; they write the day first
 ALL = "(all)"  # the label of a subtotal
 
 ROLLING_DAYS = 30  # calendar days in a price level, the day itself included
@@ -63,6 +64,10 @@ VOLATILITY_PCT = 30.0  # distance from a price level beyond which a quote is vol
 MIN_SUPPORT = 30  # quotes that a group needs before a finding may name it
 UNIT_CHANGE_SHARE = 0.25  # a price under this share of the median suggests another unit
 
+FETCH_ATTEMPTS = 4  # tries per page
+FETCH_PAUSE_SECONDS = 0.5  # between pages
+FIRST_RETRY_SECONDS = 2.0  # doubles with each further retry
+
 FORECAST_DAYS = 90
 MIN_TRAINING_DAYS = 90
 HOLDOUT_SHARE = 0.2

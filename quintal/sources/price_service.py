@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from quintal.rules import FETCH_ATTEMPTS, FETCH_PAUSE_SECONDS, FIRST_RETRY_SECONDS
 from quintal.schema import API_RESPONSES, ddl
 
 # The client travels with each task, so executors need not have this package installed.
@@ -42,10 +43,10 @@ class PriceService:
     url: str
     api_key: str = field(repr=False)
     page_limit: int = 1_000
-    attempts: int = 4
+    attempts: int = FETCH_ATTEMPTS
     timeout_seconds: float = 30.0
-    pause_seconds: float = 0.5
-    first_retry_seconds: float = 2.0
+    pause_seconds: float = FETCH_PAUSE_SECONDS
+    first_retry_seconds: float = FIRST_RETRY_SECONDS
     connections: int = 4
     get: Callable[[str, float], Answer] = http_get
 

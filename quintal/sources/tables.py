@@ -74,6 +74,11 @@ def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/api_responses.parquet", schema.API_RESPONSES)
 
 
+def fetch_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The fetch runs, and their responses spread out for parsing."""
+    return fetch_runs(spark, data_dir), spread(api_responses(spark, data_dir))
+
+
 def state_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of a boundary map."""
     return read_table(spark, f"{data_dir}/state_shapes.parquet", schema.STATE_SHAPES)

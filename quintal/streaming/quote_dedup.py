@@ -16,7 +16,7 @@ def store_unseen_quotes(inbox: str, output: Output, rules: CleaningRules = DEFAU
     """Append the valid quotes that the table ``quotes`` lacks, with their ``first_landed_date``.
 
     A repeat may come any time later, so no watermark could bound a state store. The table itself
-    is the memory: each batch is checked against just the dates that it holds.
+    is the memory: each batch is checked against just the months that it holds.
     """
 
     def store(raw: DataFrame, _batch_id: int) -> None:
@@ -25,8 +25,10 @@ def store_unseen_quotes(inbox: str, output: Output, rules: CleaningRules = DEFAU
             F.to_date(F.min("landed_at")).alias("first_landed_date")
         )
         if output.exists():
-            quotes = merging.unknown_quotes(materialize(quotes), output.read("quotes"))
+            quotes = materialize(quotes)
+            stored = output.read("quotes", months=merging.near_dates(quotes).months)
+            quotes = merging.unknown_quotes(quotes, stored)
         with output.append() as draft:
-            draft.write_table("quotes", quotes)
+            draft.write_by_month("quotes", quotes)
 
     catch_up(read_inbox(output.spark, inbox, RAW_QUOTES), output, store)

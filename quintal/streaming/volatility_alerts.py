@@ -20,12 +20,12 @@ def raise_alerts(inbox: str, output: Output, limit_pct: float = VOLATILITY_PCT)
     def store(records: DataFrame, batch_id: int) -> None:
         if is_stored(output, batch_id):
             return
-        earlier = output.read("history") if output.exists() else None
         with output.append() as draft:
-            draft.write_table("history", known_levels.load_totals(records))
-            loads = draft.read("history")
-            if earlier is not None:
-                earlier = earlier.where(merging.near_dates(loads, days_before=ROLLING_DAYS - 1))
+            draft.write_by_month("history", known_levels.load_totals(records))
+            loads, earlier = draft.read("history"), None
+            if output.exists():
+                near = merging.near_dates(loads, days_before=ROLLING_DAYS - 1)
+                earlier = output.read("history", months=near.months).where(near.admitted)
             levels = known_levels.known_levels(loads, earlier)
             draft.write_table("alerts", known_levels.volatility_alerts(records, levels, limit_pct))
             draft.notes["batch_id"] = batch_id

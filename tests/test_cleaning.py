@@ -4,7 +4,8 @@ import json
 from dataclasses import replace
 from datetime import date
 
-from quintal import scratch
+import pytest
+
 from quintal.operators import cleaning, quality
 from quintal.plans import ingest, master
 from quintal.rules import DEFAULT_RULES
@@ -97,9 +98,9 @@ def test_audit_accounts_for_every_row_when_none_survives(spark, output):
     assert report["missing_value_policy"]
 
 
-def test_audit_lists_very_many_files_in_a_table(spark, output, monkeypatch):
-    monkeypatch.setattr(scratch, "SMALL_ROWS", 2)
-    rows = raw_rows(spark, [{"source_file": f"{n}.csv"} for n in range(3)])
-    figures = master.audit_cleaning(rows, output).first()
-    assert (figures.source_files, figures.duplicate_rows_removed, figures.output_rows) == (3, 2, 1)
-    assert tuples(output.read("source_files")) == [("0.csv",), ("1.csv",), ("2.csv",)]
+@pytest.mark.parametrize("count", [0, 3, 50_001])
+def test_audit_lists_any_number_of_files_alike(spark, output, count):
+    names = [f'[{n}] "हाट",\n.csv]' for n in range(count)]
+    rows = raw_rows(spark, [{"source_file": name} for name in names])
+    assert master.audit_cleaning(rows, output).first().source_files == count
+    assert json.loads(output.read_document("audit.json"))["source_file_names"] == sorted(names)

@@ -4,8 +4,7 @@ import pytest
 
 from quintal import scratch
 from quintal.operators import enrichment
-from quintal.queries.enrichment import volatility_flags
-from tests.support import assert_matches_sql, assert_same_rows, day, priced, quotes, tuples
+from tests.support import assert_same_rows, day, priced, quotes, tuples
 
 
 def test_a_level_spans_thirty_calendar_days_that_weigh_the_same(spark):
@@ -21,12 +20,16 @@ def test_a_level_spans_thirty_calendar_days_that_weigh_the_same(spark):
     ]
 
 
-@pytest.mark.parametrize(("gathered", "broadcast"), [(0, 50_000), (100, 50_000), (100, 2)])
-def test_busy_series_get_the_same_levels(spark, data_root, monkeypatch, gathered, broadcast):
-    monkeypatch.setattr(enrichment, "LARGEST_GATHERED_SERIES", gathered)
-    monkeypatch.setattr(scratch, "SMALL_ROWS", broadcast)
-    small_dir = str(data_root / "sf0.001")
-    assert_matches_sql(volatility_flags(spark, small_dir), small_dir, "volatility_flags")
+def test_series_with_null_keys_keep_their_rows_and_stay_apart(spark):
+    rows = priced([10, 20, 60], district=None, market="A") + priced([7], district="A", market=None)
+    levelled = enrichment.with_volatility(quotes(spark, rows + priced([4] * 26_000, state=None)))
+    assert tuples(levelled.groupBy("rolling_30d_avg").count()) == [(4, 26_000), (7, 1), (30, 3)]
+
+
+def test_a_huge_price_gives_finite_scores(spark):
+    scored = enrichment.with_scores(quotes(spark, priced([100, 101, 102, 1e307])))
+    scores, flags = zip(*tuples(scored, "price_z_score", "anomaly_flag"), strict=True)
+    assert scores == pytest.approx((-0.5, -0.5, -0.5, 1.5)) and not any(flags)
 
 
 def test_exactly_thirty_percent_is_not_volatile(spark):

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from quintal import filesystem
 from quintal.errors import CheckError
 from quintal.operators import enrichment, measures
+from quintal.operators.profile import QuoteProfile
 from quintal.outputs import Output
 from quintal.plans import exports, master, refresh, reports, star_model, warehouse
 from quintal.schema import MASTER, QUOTE_COLUMNS
 from tests.support import assert_same_rows, day, priced, quotes, raw_rows, setting, stop_at, tuples
 
 
+def profile(spark, changes) -> QuoteProfile:
+    return QuoteProfile(quotes(spark, changes))
+
+
 def csv_rows(output, name) -> list[dict]:
     """A CSV table as any other program would read it: file by file, in name order."""
     (folder,) = output.folders(name)
@@ -36,20 +41,27 @@ def test_the_master_is_exported_in_order_with_its_audit(spark, output):
     assert [audit[name] for name in counts] == [4, 1, 1, 2]
 
 
-def test_an_updated_master_equals_a_rebuilt_one(spark, output):
-    rows = [{"arrival_date": day(n), "modal_price": 100.0 + n} for n in range(0, 400, 3)]
-    late, latest = F.col("arrival_date") == day(60), F.col("arrival_date") > day(390)
-    everything = quotes(spark, rows).select(*QUOTE_COLUMNS)
-    master.store_master(everything.where(~late & ~latest), output)
-    for delivery in (late, late | latest, F.lit(True)):
-        updated = master.update_master(everything.where(delivery), output)
-    assert_same_rows(updated, enrichment.enrich(everything).withColumn("is_new", late | latest))
+def test_an_updated_master_equals_a_rebuilt_one_with_its_export_and_audit(spark, output):
+    def rows(offsets, name):
+        changes = [{"arrival_date": str(day(n)), "modal_price": str(100 + n)} for n in offsets]
+        return [row | {"source_file": name} for row in [*changes, {"min_price": "0"}]]
+
+    old = rows([n for n in range(0, 390, 3) if n != 60], "old.csv")
+    late, latest = rows([60, 63], "late.csv"), rows([60, 393, 396], "old.csv")
+    updated, rebuilt = output.child("updated"), output.child("rebuilt")
+    master.build_master(raw_rows(spark, old), updated)
+    for delivery in (late, latest):
+        master.update_master(raw_rows(spark, delivery), updated)
+    everything = master.build_master(raw_rows(spark, old + late + latest), rebuilt)
+    is_new = F.col("arrival_date").isin(day(60), day(393), day(396))
+    assert_same_rows(updated.read("quotes"), everything.withColumn("is_new", is_new))
+    assert_same_rows(updated.read("export"), rebuilt.read("export"))
+    assert updated.read_document("audit.json") == rebuilt.read_document("audit.json")
 
 
 def test_a_load_that_breaks_a_constraint_leaves_the_table_as_it_was(spark, output):
     export, table = output.child("export"), output.child("table")
     enriched = enrichment.enrich(quotes(spark, priced([1, 2, 3])))
-    cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
 
     def load(**texts):
         """Load an export in which the n-th row has the n-th of these texts."""
@@ -70,27 +82,20 @@ def test_a_load_that_breaks_a_constraint_leaves_the_table_as_it_was(spark, outpu
     with pytest.raises(CheckError, match="min_price_readable.*season_allowed.*state_not_null"):
         load(state=" ", season="Monsoon", min_price="1,250")
     assert tuples(table.read("price_records")) == loaded
-    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached_before
 
 
-def test_ids_keep_the_export_order_when_staged_rows_are_lost(spark, output, monkeypatch):
+def test_ids_keep_the_export_order_when_files_are_packed_anew(spark, output, monkeypatch):
     enriched = enrichment.enrich(quotes(spark, priced(range(1, 101))))
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         with output.child("export").replace() as draft:
             master.write_export(draft, enriched, ["price_record_id"])
     publish = Output.publish
 
-    def lose_cache_and_publish(*arguments):
-        context = spark.sparkContext._jsc
-        cached = list(context.getPersistentRDDs())
-        assert cached
-        for number in cached:
-            context.sc().env().blockManager().master().removeRdd(number, True)
-        # Fewer executors would also make Spark pack the files into tasks differently.
+    def publish_with_fewer_executors(*arguments):
         with setting(spark, "spark.sql.files.openCostInBytes", "0"):
             return publish(*arguments)
 
-    monkeypatch.setattr(Output, "publish", lose_cache_and_publish)
+    monkeypatch.setattr(Output, "publish", publish_with_fewer_executors)
     loaded = warehouse.load_warehouse(output.child("export"), output.child("table"))
     assert tuples(loaded, "price_record_id", "modal_price") == [(n, n) for n in range(1, 101)]
 
@@ -109,6 +114,18 @@ def test_a_merge_inserts_unknown_quotes_once_even_after_a_stop(spark, output):
         ]
 
 
+def test_a_refresh_with_one_late_row_opens_only_the_months_that_it_reaches(spark, output):
+    stored = [{"arrival_date": day(n)} for n in range(0, 360, 5)]
+    refresh.store_levels(quotes(spark, stored), output)
+    # Deliberately damaged for the test: reading any of these months would fail.
+    for month in (202401, 202405, 202406, 202407, 202408, 202409, 202410):
+        (file,) = Path(output.root).glob(f"levels/*/arrival_month={month}/*.parquet")
+        file.write_bytes(b"not to be read")
+    loaded = [{"arrival_date": day(n), "loaded_at": datetime(2025, 1, 1)} for n in (76, 360)]
+    changes = refresh.refresh_levels(quotes(spark, stored + loaded), output)
+    assert tuples(changes, "arrival_date") == [(day(n),) for n in (76, *range(80, 106, 5), 360)]
+
+
 def test_exports_are_ordered_and_may_be_empty(spark, output):
     rows = quotes(spark, priced([5], state="A") + priced([9], state="B") + priced([5], state="C"))
     exports.export_analyses(rows, enrichment.enrich(rows), output)
@@ -122,19 +139,19 @@ def test_exports_are_ordered_and_may_be_empty(spark, output):
 
 def test_the_anomaly_report_lists_the_severest_and_latest_first(spark, output):
     rows = priced([100] * 40 + [170, 1]) + priced([170], arrival_date=day(5))
-    reports.publish_anomaly_report(quotes(spark, rows), output).published_rows()
+    reports.publish_anomaly_report(profile(spark, rows), output).published_rows()
     assert [row["price_record_id"] for row in csv_rows(output, "anomalies")] == ["42", "43", "41"]
     summary = output.read_document("summary.md")
     assert "| records_flagged | 3 |" in summary and "| Low Price Drop | 42 |" in summary
 
-    reports.publish_anomaly_report(quotes(spark, priced([1, 2])), output)
+    reports.publish_anomaly_report(profile(spark, priced([1, 2])), output)
     assert "| records_flagged | 0 |" in output.read_document("summary.md")
 
 
 def test_an_unscorable_commodity_withholds_the_anomaly_report(spark, output):
     rows = priced([1] * 9 + [50]) + priced([3, 3], commodity="Rice")
     rows += priced([4], commodity="Wheat")
-    report = reports.publish_anomaly_report(quotes(spark, rows), output)
+    report = reports.publish_anomaly_report(profile(spark, rows), output)
     assert tuples(report.rows, "price_record_id") == [(10,)]
     assert not output.exists()
     with pytest.raises(CheckError, match="Rice.*Wheat"):
@@ -143,7 +160,7 @@ def test_an_unscorable_commodity_withholds_the_anomaly_report(spark, output):
 
 def test_the_insight_report_states_its_findings_and_caveats(spark, output):
     rows = priced([20] * 30) + priced([2_000] * 31, arrival_date=day(40))
-    reports.publish_insight_report(quotes(spark, rows), output).published_rows()
+    reports.publish_insight_report(profile(spark, rows), output).published_rows()
     _, coverage, findings, note = output.read_document("report.txt").split("\n\n")
     spike, *_, seasons, _ = findings.splitlines()
     assert coverage == "Coverage: 61 quotes from 2024-01-01 to 2024-02-10."
@@ -154,7 +171,7 @@ def test_the_insight_report_states_its_findings_and_caveats(spark, output):
 
 
 def test_unsupported_findings_withhold_the_insight_report(spark, output):
-    report = reports.publish_insight_report(quotes(spark, [{}]), output)
+    report = reports.publish_insight_report(profile(spark, [{}]), output)
     assert not output.exists()
     assert len(report.failed_checks) == 3 and "Onion has no state" in report.failed_checks[1]
     assert tuples(report.rows, "ordinal", "subject", "figure")[1:] == [

@@ -35,9 +35,14 @@ def grouped(spark, groups):
     return quotes(spark, rows).repartition(5).cache()
 
 
-@pytest.mark.parametrize("gathered", [0, 400, 100_000], ids=["banded", "mixed", "sorted"])
-def test_exact_quantiles_equal_those_of_a_full_sort(grouped, groups, monkeypatch, gathered):
-    monkeypatch.setattr(quantiles, "LARGEST_GATHERED_GROUP", gathered)
+def test_daily_medians_equal_those_of_a_full_sort(grouped, groups):
+    found = tuples(quantiles.daily_medians(grouped, ["commodity"], "median"))
+    assert [row[2:] for row in found] == [
+        (len(prices), pytest.approx(np.median(prices), rel=1e-12)) for prices in groups.values()
+    ]
+
+
+def test_exact_quantiles_equal_those_of_a_full_sort(grouped, groups):
     shares = [0, 0.1, 0.5, 0.75, 1]
     named = {f"q{number}": share for number, share in enumerate(shares)}
     found = tuples(quantiles.exact_quantiles(grouped, ["state"], named))

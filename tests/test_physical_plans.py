@@ -7,8 +7,9 @@ import pytest
 from quintal.operators import enrichment
 from quintal.operators.slicers import Slicer
 from quintal.queries.catalog import all_queries
+from quintal.session import session_with
 from quintal.sources import tables
-from tests.support import day, plan_of, setting
+from tests.support import day, executed_plans, plan_of, priced, quotes, setting
 
 
 @pytest.fixture
@@ -22,21 +23,38 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [
-    ("quote_features", 0),
-    ("zscore_flags", 0),
-    ("anomaly_rescreen_rounds", 0),
-    ("severest_anomalies", 0),
-    ("dearest_markets", 1),
-    ("volatility_flags", 1),
-    ("investigation_table", 1),
-    ("market_rolling_30d", 2),
-    ("top_markets_by_volume", 2),
+def quote_scans(plan: str) -> int:
+    """The scans of the quote table that ran; an adaptive plan also lists its first draft."""
+    final = plan.partition("== Initial Plan ==")[0]
+    scans = re.findall(r"^\((\d+)\) Scan parquet.*\n(?:.+\n)*?Location.*price_records", plan, re.M)
+    return sum(f"Scan parquet  ({number})" in final for number in scans)
+
+
+@pytest.mark.parametrize(("name", "passes", "last_shuffles"), [
+    ("quote_features", 1, 0),
+    ("zscore_flags", 2, 0),
+    ("anomaly_rescreen_rounds", 7, 0),
+    ("severest_anomalies", 2, 0),
+    ("dearest_markets", 1, 1),
+    ("volatility_flags", 2, 4),
+    ("anomaly_records", 3, 4),
+    ("market_rolling_30d", 1, 2),
+    ("crop_median_trend", 1, 3),
+    ("top_markets_by_volume", 1, 2),
+    ("insight_report", 5, 0),
+    ("dashboard_crop_deep_dive", 3, 0),
 ])
-def test_shuffles_are_few_and_joins_are_on_keys(plan, name, shuffles):
-    used = operators(plan(name))
-    assert used.count("Exchange") == shuffles
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(used)
+def test_passes_and_shuffles_are_few_and_joins_are_on_keys(
+    spark, data_root, name, passes, last_shuffles
+):
+    """Passes include eager jobs, and two in which a report only checks that prices are there."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), executed_plans(spark) as plans:
+        result = all_queries()[name](spark, str(data_root / "sf0.001"))
+        assert operators(plan_of(result)).count("Exchange") == last_shuffles
+        result.collect()
+    assert 1 <= sum(map(quote_scans, plans)) <= passes
+    slow = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+    assert not slow & set(operators("\n".join(plans)))
 
 
 def test_scans_read_only_what_is_needed(plan):
@@ -55,13 +73,19 @@ def test_lists_of_markets_are_cut_before_they_are_gathered(plan, name):
     assert operators(plan(name)).count("WindowGroupLimit") == 2
 
 
-def test_levels_of_ordinary_series_are_not_broadcast(spark, data_dir):
+def test_levels_are_not_broadcast(spark, data_dir):
     assert "Broadcast" not in plan_of(all_queries()["volatility_flags"](spark, data_dir))
 
 
-def test_the_quotes_of_busy_series_are_not_shuffled(plan, monkeypatch):
-    monkeypatch.setattr(enrichment, "LARGEST_GATHERED_SERIES", 0)
-    assert "Exchange" not in operators(plan("volatility_flags"))
+def test_a_market_day_with_most_of_the_quotes_is_split_among_tasks(spark):
+    tiny = session_with(spark, {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    })
+    changes = priced(range(1, 5_000)) + [{"market": str(n)} for n in range(100)]
+    levelled = enrichment.with_volatility(quotes(tiny, changes).repartition(6))
+    assert len(levelled.collect()) == len(changes)
+    assert "skew=true" in plan_of(levelled)
 
 
 def test_cleaning_evaluates_each_name_once(plan):

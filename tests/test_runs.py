@@ -1,16 +1,19 @@
 """Whole runs, started from the command line."""
 
+import json
+from unittest import mock
+
 import pytest
 
 from quintal import cli
+from quintal.errors import StageError
 from quintal.outputs import Output
-from quintal.plans import exports, master
+from quintal.plans import exports, master, reports, stages
 from quintal.plans.daily_update import run_daily_update
-from quintal.plans.rebuild import Sources, run_full_rebuild
 from quintal.queries.sql import statement
-from quintal.queries.updates import daily_update_run
+from quintal.queries.updates import daily_publication_run, daily_update_run, full_rebuild_run
 from quintal.sources import tables
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, stop_at
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, stop_at, tuples
 
 
 @pytest.fixture
@@ -29,40 +32,45 @@ def test_a_failed_stage_is_named_and_later_runs_carry_on(small_dir, output, caps
             f"--raw-table={small_dir}/raw_quotes.parquet",
             f"--shapes={small_dir}/state_shapes.parquet",
             f"--output={output.root}",
+            "--day-first",
         ])
     assert status == 1
     assert "Stage '2 warehouse and analyses' failed: no space left" in capsys.readouterr().err
     assert output.child("master").exists() and not output.child("anomaly_report").exists()
 
-    runs = tables.fetch_runs(output.spark, small_dir)
-    logged = tables.api_responses(output.spark, small_dir)
-    with stop_at(exports, "export_analyses"):
-        run_daily_update(runs.where("run_id <= 10"), logged, output)
+    runs, logged = tables.fetch_log(output.spark, small_dir)
+    withheld = reports.Report(runs, ("made up for the test",))
+    with mock.patch.object(reports, "publish_anomaly_report", return_value=withheld):
+        with pytest.raises(StageError, match="3 anomaly report.*made up"):
+            run_daily_update(output, (runs.where("run_id <= 10"), logged))
     with stop_at(master, "update_master"):
-        cli.main(["update", f"--fetch-log={small_dir}", f"--output={output.root}"])
+        run_daily_update(output, (runs, logged))
     assert not output.child("watermarks").exists()
 
     updated = daily_update_run(output.spark, small_dir, output.root)
     assert_matches_sql(updated, small_dir, "daily_update_run")
-    assert all(output.child(name).exists() for name in ("exports", "anomaly_report", "watermarks"))
-
-
-def test_a_rebuild_takes_in_fetched_quotes_and_repeats_exactly(small_dir, output):
-    sources = Sources(
-        state_shapes=f"{small_dir}/state_shapes.parquet",
-        raw_table=f"{small_dir}/raw_quotes.parquet",
-        fetch_log=small_dir,
-    )
-
-    def rebuild():
-        inventory = run_full_rebuild(sources, output)
-        records = output.child("warehouse").read("price_records")
-        return inventory, records, output.child("forecasts").read("forecasts")
-
-    first = rebuild()
-    for before, after in zip(first, rebuild(), strict=True):
-        assert_same_rows(after, before)
-    assert first[1].count() == run_sql(small_dir, statement("daily_update_run")).num_rows
+    assert output.child("watermarks").exists()
+    audit = json.loads(output.child("master").read_document("audit.json"))
+    assert audit["output_rows"] == updated.count()
+    flagged = tuples(updated.where("anomaly_flag = 1"), "price_record_id", "modal_price")
+    for job, name in (("exports", "06_anomaly_flagged_records"), ("anomaly_report", "anomalies")):
+        assert tuples(output.child(job).read(name), "price_record_id", "modal_price") == flagged
+
+
+def test_a_daily_publication_equals_an_offline_rebuild_from_all_rows(small_dir, output):
+    renewed = daily_publication_run(output.spark, small_dir, output.root)
+    before = renewed.selectExpr("output_name", "stage", "rows_before AS row_count")
+    assert_matches_sql(before, small_dir, "full_rebuild_run")
+    both = f"({statement('rebuilt_quotes')}) UNION ({statement('fetched_quotes')})"
+    totals = f"SELECT count(*), sum(modal_price) FROM ({both})"
+    (expected,) = run_sql(small_dir, totals).to_pylist()
+    (found,) = tuples(renewed.where("stage = 1"), "rows_after", "control_total")
+    assert found == pytest.approx(tuple(expected.values()))
+
+    records = output.child("warehouse").read("price_records")
+    full_rebuild_run(output.spark, small_dir, output.root)
+    assert_same_rows(stages.inventory(output), renewed.withColumnRenamed("rows_after", "row_count"))
+    assert_same_rows(output.child("warehouse").read("price_records"), records)
     assert len(output.child("landing").versions()) == 1
 
 
