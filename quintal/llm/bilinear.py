@@ -13,7 +13,7 @@ from quintal.llm.arrays import owners
 NOISE_SAMPLES = 32
 _STEP_EXAMPLES = 2048
 _SCORED_AT_ONCE = 512
-_LEARNING_RATE = 0.2
+_LEARNING_RATE = 0.1
 
 
 class Parameters(NamedTuple):
@@ -124,7 +124,7 @@ class Trainer:
             for values, squares, gradient in zip(self.model, self.squares, step):
                 gradient = gradient.astype(np.float32) / _STEP_EXAMPLES
                 squares += gradient * gradient
-                values -= _LEARNING_RATE * gradient / np.sqrt(squares + 1e-4)
+                values -= _LEARNING_RATE * gradient / np.sqrt(squares + 1e-5)
         self.examples += len(units)
 
 
