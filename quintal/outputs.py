@@ -79,7 +79,7 @@ class Draft:
         self._write(name, rows, "parquet", partition_by)
 
     def write_by_month(self, name: str, rows: DataFrame) -> None:
-        """Write a Parquet table with a folder per month of ``arrival_date``, for readers to skip."""
+        """Write a Parquet table with one folder for each month of ``arrival_date``."""
         filed = rows.withColumn(_MONTH, month_key("arrival_date")).hint("rebalance", _MONTH)
         self._write(name, filed, "parquet", [_MONTH])
 
@@ -92,7 +92,9 @@ class Draft:
         path = _document_path(self._root, file_name, self._version)
         filesystem.write_text(self._spark, path, text)
 
-    def write_json(self, file_name: str, members: Mapping, list_name: str, texts: DataFrame) -> None:
+    def write_json(
+        self, file_name: str, members: Mapping[str, object], list_name: str, texts: DataFrame
+    ) -> None:
         """Write one JSON object whose last member lists a column of distinct texts, however many.
 
         Spark sorts and encodes the list, and it is never held in memory.

@@ -23,7 +23,7 @@ def publish_state_page(
 
 
 def publish_anomaly_page(quotes: DataFrame, slicers: DataFrame, output: Output) -> DataFrame:
-    """Replace the ``page`` along with what ``detail_table`` reads: each quote once, not per view."""
+    """Replace the ``page`` and what ``detail_table`` reads: each quote once, not per view."""
     with output.replace() as draft:
         draft.write_table("slicers", slicers)
         details = dashboards.investigation_table(enrichment.enrich(quotes), "grade")

@@ -48,7 +48,8 @@ def test_passes_and_shuffles_are_few_and_joins_are_on_keys(
     spark, data_root, name, passes, last_shuffles
 ):
     """Passes include eager jobs, and two in which a report only checks that prices are there."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), executed_plans(spark) as plans:
+    as_if_large = setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+    with as_if_large, executed_plans(spark) as plans:
         result = all_queries()[name](spark, str(data_root / "sf0.001"))
         assert operators(plan_of(result)).count("Exchange") == last_shuffles
         result.collect()
