@@ -33,12 +33,11 @@ def format_conversations(
     """From rows of conv_id, turn, role and text: conv_id, part, formatted, loss_spans, n_blocks.
 
     So that no task gathers an endless conversation, every ``turns_per_part`` turn numbers make a
-    part of complete blocks; in order, the parts are the whole conversation. ``loss_spans`` holds the
-    ``[start, end)`` in code points of each text that one of the ``loss_roles`` says.
+    part of complete blocks; in order, the parts are the whole conversation. ``loss_spans`` holds
+    the ``[start, end)`` in code points of each text that one of the ``loss_roles`` says.
     """
-    number = F.col("turn").cast("long")
-    part = F.coalesce(F.call_function("div", number, F.lit(turns_per_part)), F.lit(_LAST_PART))
-    said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+    number, part = F.col("turn").cast("long"), part_of_turn(turns_per_part)
+    said = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")]
     collected = (
         turns.where(F.col("conv_id").isNotNull())
         .select("conv_id", part.alias("part"), F.struct(number.alias("turn"), *said).alias("turn"))
@@ -57,8 +56,14 @@ def format_conversations(
     )
 
 
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part to which a row belongs; 0 throughout an ordinary conversation."""
+    number = F.col("turn").cast("long")
+    return F.coalesce(F.call_function("div", number, F.lit(turns_per_part)), F.lit(_LAST_PART))
+
+
 def read_back(parts: DataFrame) -> DataFrame:
-    """Add what the formatted text alone says: its ``turns`` and the ``loss_text`` under the mask."""
+    """Add what the formatted text says: its ``turns`` and the ``loss_text`` under the mask."""
 
     def turns_of(fields: Column) -> Column:
         return F.transform(F.split(fields[1], re.escape(MORE)), lambda text: F.struct(

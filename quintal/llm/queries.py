@@ -9,6 +9,7 @@ from quintal.llm.fragments import tokenizer_file
 from quintal.llm.jaccard_join import SimilarityJoin
 from quintal.llm.language_model import LanguageModel
 from quintal.llm.token_store import TokenStore, write_store
+from quintal.operators.sieve import possibly_among, surely_not_among
 from quintal.scratch import scratch_folder
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
@@ -61,26 +62,37 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest each one's turns and trained text.
 
-    SHA-256 cannot be put together from pieces, so here the parts of a conversation meet in one row.
+    SHA-256 cannot be put together from pieces, so the parts of a very long conversation meet again
+    in one row. All others are shuffled only once.
     """
+    conversations = conversations.select("conv_id", "turn", "role", "text")
     said = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parts = chat.read_back(chat.format_conversations(conversations))
-    in_order = F.sort_array(F.collect_list(
-        F.struct("part", F.array_join(said, "").alias("said"), "loss_text")
-    ))
-    whole = parts.groupBy("conv_id").agg(
-        in_order.alias("parts"),
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("loss_text")).alias("loss_chars"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sum("n_blocks").alias("n_blocks"),
+    content = F.struct("part", F.array_join(said, "").alias("said"), "loss_text")
+    counts = ["n_turns", "formatted_chars", "n_blocks"]
+
+    def parts_of(turns: DataFrame) -> DataFrame:
+        return chat.read_back(chat.format_conversations(turns)).select(
+            "conv_id",
+            F.size("turns").alias("n_turns"),
+            F.length("formatted").alias("formatted_chars"),
+            "n_blocks",
+            F.array(content).alias("of"),
+        )
+
+    beyond_first_part = conversations.where(chat.part_of_turn() != 0)
+    whole = parts_of(surely_not_among(conversations, beyond_first_part, "conv_id"))
+    rejoined = (
+        parts_of(possibly_among(conversations, beyond_first_part, "conv_id"))
+        .groupBy("conv_id")
+        .agg(*map(F.sum, counts), F.sort_array(F.flatten(F.collect_list("of"))))
     )
-    return whole.select(
+    loss_text = F.array_join("of.loss_text", "")
+    return whole.union(rejoined).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
-        "loss_chars",
-        F.sha2(F.array_join("parts.loss_text", ""), 256).alias("loss_sha256"),
+        F.sha2(F.array_join("of.said", ""), 256).alias("turns_sha256"),
+        F.length(loss_text).cast("long").alias("loss_chars"),
+        F.sha2(loss_text, 256).alias("loss_sha256"),
         "formatted_chars",
         "n_blocks",
     )

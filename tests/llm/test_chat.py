@@ -1,8 +1,9 @@
 """Chat formatting and its exact inverse. All turns are made up for the tests."""
 
+import hashlib
 import random
 
-from quintal.llm import chat
+from quintal.llm import chat, queries
 from tests.llm.corpora import with_clashes
 
 
@@ -52,5 +53,12 @@ def test_hostile_and_odd_turns_come_back_unchanged(spark):
     assert not any(c in part.formatted for part in parts for c in chat.CONTROL_STRINGS[1:])
 
 
+def test_a_conversation_in_several_parts_is_digested_like_one_in_a_single_part(spark):
+    rows = [(step, n * step, "assistant", f"é{n}") for step in (1, 300) for n in range(5)]
+    short, long = queries.chat_digests(conversations(spark, rows)).orderBy("conv_id").collect()
+    assert short[1:5] == long[1:5] and (short.n_blocks, long.n_blocks) == (1, 3)
+    assert long.loss_sha256 == hashlib.sha256("é0é1é2é3é4".encode()).hexdigest()
+
+
 def test_an_empty_table_has_no_parts(spark):
     assert chat.read_back(chat.format_conversations(conversations(spark, []))).collect() == []
