@@ -39,14 +39,15 @@ def later_copies(
     stretches = materialize(_repeated_stretches(documents, min_lines, min_chars))
     # Equal stretches enter the suffix array once, so a large group of copies weighs nothing there.
     originals = materialize(top_per_group(stretches, 1, [*KEY, "first_line"], ["content"]))
-    suffixes = suffix_array(originals.select("sequence_id", F.col("lines.line_id").alias("symbols")))
+    suffixes = suffix_array(originals.selectExpr("sequence_id", "lines.line_id AS symbols"))
     suffixes = materialize(suffixes.join(_starts(originals, min_lines, min_chars), SUFFIX))
+    as_lines = F.transform("spans", lambda span: _lines_of(span.start, span.end))
     in_originals = (
         merge_spans(_later_members(_interval_members(suffixes, min_lines)), ["sequence_id"])
         .groupBy("sequence_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         .join(originals, "sequence_id")
-        .select(*KEY, F.transform("spans", lambda span: _lines_of(span.start, span.end)).alias("runs"))
+        .select(*KEY, as_lines.alias("runs"))
     )
     whole_copies = stretches.join(originals, "sequence_id", "left_anti").select(
         *KEY, F.array(_lines_of(F.lit(0), F.size("lines"))).alias("runs")
@@ -64,7 +65,7 @@ def deduplicate_lines(
     rows = edited.select("row.*", "runs").unionByName(untouched, allowMissingColumns=True)
     runs = F.coalesce("runs", F.array())
     removed = F.aggregate(runs, F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
-    return rows.select("doc_id", "text", runs.alias("removed_runs"), removed.alias("n_removed_lines"))
+    return rows.withColumns({"removed_runs": runs, "n_removed_lines": removed}).drop("runs")
 
 
 def drop_repeated_lines(
@@ -83,9 +84,10 @@ def _repeated_stretches(documents: DataFrame, min_lines: int, min_chars: int) ->
         number.alias("line"), F.unhex(F.md5(line)).alias("digest"), F.length(line).alias("chars")
     ))
     filled = F.posexplode(F.filter(described, lambda line: line.chars > 0)).alias("position", "of")
-    lines = materialize(keyed_texts(documents).select(*KEY, filled).select(*KEY, "position", "of.*"))
-    repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
-    line_ids = materialize(repeated.select("digest", F.monotonically_increasing_id().alias("line_id")))
+    lines = keyed_texts(documents).select(*KEY, filled)
+    lines = materialize(lines.select(*KEY, "position", "of.*"))
+    repeated = lines.groupBy("digest").count().where(F.col("count") > 1).drop("count")
+    line_ids = materialize(repeated.withColumn("line_id", F.monotonically_increasing_id()))
 
     rank = F.dense_rank().over(Window.partitionBy(*KEY).orderBy("position"))
     return (
@@ -132,7 +134,8 @@ def _interval_members(suffixes: DataFrame, min_lines: int) -> DataFrame:
         F.floor(F.col("slot") / _BLOCK_SLOTS).alias("block"),
         F.explode(F.sequence("needed", F.lit(min_lines))).alias("depth"),
     ).withColumn("opens", F.when(F.col("lcp") < F.col("depth"), F.col("slot")))
-    earlier = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    by_block = Window.partitionBy("depth").orderBy("block")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy("depth", "block")
         .agg(F.max("opens").alias("opens"))
