@@ -1,8 +1,8 @@
 """The suffix array of many integer sequences, by prefix doubling in DataFrame operations.
 
-Suffixes are first told apart by their leading symbols. Each round then doubles the length that
+Suffixes are first told apart by their leading symbols. Each step then doubles the length that
 the sort key covers, by pairing a suffix's rank with the rank of the suffix that far ahead (Manber
-and Myers, 1993). A sequence leaves the rounds once none of its suffixes is tied with another.
+and Myers, 1993). A sequence drops out once none of its suffixes is tied with another.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,11 +33,13 @@ def suffix_array(sequences: DataFrame, head_symbols: int = HEAD_SYMBOLS) -> Data
         keyed = levels[span] = materialize(_double(keyed.join(tied, "sequence_id"), span))
         span *= 2
 
-    table = suffixes.select(*SUFFIX, "key")
-    for span, level in levels.items():
-        table = table.join(level.select(*SUFFIX, F.col("key").alias(f"key_{span}")), SUFFIX, "left")
+    # Each level is part of the one before, so the few long ties meet all suffixes only once.
+    keys = [level.select(*SUFFIX, F.col("key").alias(f"key_{n}")) for n, level in levels.items()]
+    table, *wider = reversed([suffixes.select(*SUFFIX, "key"), *keys])
+    for level in wider:
+        table = level.join(table, SUFFIX, "left")
     ordered = number_rows(table, ["key", *(f"key_{span}" for span in levels), *SUFFIX], "slot")
-    return _with_common_prefixes(ordered, levels)
+    return _with_common_prefixes(ordered, levels, head_symbols)
 
 
 def _tied_sequences(keyed: DataFrame, span: int) -> DataFrame:
@@ -56,26 +58,40 @@ def _double(keyed: DataFrame, span: int) -> DataFrame:
     ranks = keyed.select("key").distinct().orderBy("key")
     ranks = ranks.withColumn("rank", F.monotonically_increasing_id())
     ahead = F.lead("rank", span, -1).over(Window.partitionBy("sequence_id").orderBy("offset"))
-    return keyed.join(ranks, "key").select(*SUFFIX, "remaining", F.array("rank", ahead).alias("key"))
+    doubled = F.array("rank", ahead).alias("key")
+    return keyed.join(ranks, "key").select(*SUFFIX, "remaining", doubled)
 
 
-def _with_common_prefixes(ordered: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
-    """Measure what neighbours share: skip equal blocks from the longest down, then compare heads."""
+def _with_common_prefixes(
+    ordered: DataFrame, levels: dict[int, DataFrame], head_symbols: int
+) -> DataFrame:
+    """Measure what neighbours share.
+
+    Most differ within their heads. The others skip equal blocks from the longest down, by the ranks
+    of each level, and then compare the heads that follow.
+    """
     before = ordered.select(
         (F.col("slot") + 1).alias("slot"),
         F.col("sequence_id").alias("other_sequence_id"),
         F.col("offset").alias("other_offset"),
+        F.col("key").alias("other_ahead"),
     )
-    pairs = ordered.select("slot", *SUFFIX, F.lit(0).alias("lcp")).join(before, "slot", "left")
+    own = ordered.select(*SUFFIX, "slot", F.lit(0).alias("lcp"), F.col("key").alias("ahead"))
+    pairs = materialize(_past_equal_symbols(own.join(before, "slot", "left")))
+    is_long = F.col("lcp") == head_symbols
+    long = pairs.where(is_long)
     for span, level in reversed(levels.items()):
-        pairs = _look_ahead(pairs, level.where(F.col("remaining") >= span), F.col("key")[0])
+        long = _look_ahead(long, level.where(F.col("remaining") >= span), F.col("key")[0])
         skipped = F.when(F.col("ahead") == F.col("other_ahead"), span).otherwise(0)
-        pairs = pairs.withColumn("lcp", F.col("lcp") + skipped).drop("ahead", "other_ahead")
+        long = long.withColumn("lcp", F.col("lcp") + skipped).drop("ahead", "other_ahead")
+    long = _past_equal_symbols(_look_ahead(long, ordered, F.col("key")))
+    return pairs.where(~is_long).unionByName(long).select(*SUFFIX, "slot", "lcp")
+
+
+def _past_equal_symbols(pairs: DataFrame) -> DataFrame:
     agree = F.zip_with("ahead", "other_ahead", lambda own, other: own.eqNullSafe(other))
-    rest = F.coalesce(F.array_position(F.array_append(agree, False), False) - 1, F.lit(0))
-    return _look_ahead(pairs, ordered, F.col("key")).select(
-        *SUFFIX, "slot", (F.col("lcp") + rest).cast("int").alias("lcp")
-    )
+    equal = F.zeroifnull(F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+    return pairs.withColumn("lcp", F.col("lcp") + equal).drop("ahead", "other_ahead")
 
 
 def _look_ahead(pairs: DataFrame, table: DataFrame, value: Column) -> DataFrame:
