@@ -44,12 +44,18 @@ class FragmentEncoder:
     """
 
     def __init__(
-        self, build: Callable[[], Tokenizer], may_cut: bool, adds_space: bool, threads: int = 1
+        self,
+        build: Callable[[], Tokenizer],
+        may_cut: bool,
+        adds_space: bool,
+        threads: int = 1,
+        remembered: int = REMEMBERED_FRAGMENTS,
     ):
         self._build = build
         self._may_cut = may_cut
         self._adds_space = adds_space
         self._threads = threads
+        self._remembered = remembered
         self._tokenizer: Tokenizer | None = None
         self._known: dict[bytes, bytes] = {}
 
@@ -65,7 +71,7 @@ class FragmentEncoder:
         new = {at: distinct[at] for at, ids in enumerate(packed) if ids is None}
         for at, ids in zip(new, self._encode_fragments(list(new.values())), strict=True):
             packed[at] = ids
-            if len(self._known) < REMEMBERED_FRAGMENTS and len(new[at]) <= _LONGEST_REMEMBERED:
+            if len(self._known) < self._remembered and len(new[at]) <= _LONGEST_REMEMBERED:
                 self._known[new[at]] = ids
         data, ends = unpack_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
         return data.view(np.int32), ends[bounds] // 4

@@ -23,6 +23,9 @@ from quintal.llm.piece_model import MARKER, Kind, PieceModel
 from quintal.llm.workers import map_texts, prepare_session
 
 PARITY_SHARE = 0.02
+# These tasks hold two tokenizers and decode as well, so they take less of everything else.
+_REMEMBERED_FRAGMENTS = 160_000
+_SLICE_SIZE = 512 << 10
 
 
 class PieceCodec:
@@ -30,7 +33,9 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel, threads: int = 2):
         may_cut = model.adds_space and model.keeps_words_apart
-        self._encoder = FragmentEncoder(model.tokenizer, may_cut, model.adds_space, threads)
+        self._encoder = FragmentEncoder(
+            model.tokenizer, may_cut, model.adds_space, threads, _REMEMBERED_FRAGMENTS
+        )
         self._content = model.content
         self._surfaces = pa.array([*model.surfaces(), model.unknown_surface], pa.large_binary())
         # A text loses the space of its first piece that is not passed over.
@@ -103,7 +108,7 @@ def encode(
 
     drawn = F.crc32("text") < parity_share * 2**32
     schema = "doc_id long, ids array<int>, n_tokens long, round_trip boolean, parity boolean"
-    return map_texts(texts(documents).withColumn("drawn", drawn), work, schema)
+    return map_texts(texts(documents).withColumn("drawn", drawn), work, schema, _SLICE_SIZE)
 
 
 def decode(encoded: DataFrame, codec: PieceCodec) -> DataFrame:

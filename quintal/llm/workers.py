@@ -40,27 +40,35 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 def slices_by(
-    batches: Iterable[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], np.ndarray]
+    batches: Iterable[pa.RecordBatch],
+    sizes: Callable[[pa.RecordBatch], np.ndarray],
+    limit: int = SLICE_SIZE,
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the rows after the first of each add up to less than ``SLICE_SIZE``."""
+    """Cut batches so that the rows after the first of each add up to less than the limit."""
     for batch in batches:
-        shares = np.cumsum(sizes(batch), dtype=np.int64) // SLICE_SIZE
+        shares = np.cumsum(sizes(batch), dtype=np.int64) // limit
         _, starts, lengths = np.unique(shares, return_index=True, return_counts=True)
         for start, length in zip(starts, lengths):
             yield batch.slice(start, length)
+        pa.default_memory_pool().release_unused()
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_SIZE
+) -> Iterator[pa.RecordBatch]:
     """Slices of bounded size, by the bytes of their ``text``."""
-    return slices_by(batches, lambda batch: pc.binary_length(batch["text"]).to_numpy())
+    return slices_by(batches, lambda batch: pc.binary_length(batch["text"]).to_numpy(), limit)
 
 
 def map_texts(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    limit: int = SLICE_SIZE,
 ) -> DataFrame:
     """Apply ``work`` to slices of bounded size of a frame with a ``text`` column."""
     prepare_session(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(work, text_slices(batches)), schema)
+    return rows.mapInArrow(lambda batches: map(work, text_slices(batches, limit)), schema)
 
 
 def map_groups(
