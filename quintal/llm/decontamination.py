@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quintal.llm.documents import KEY, keyed_texts, without
+from quintal.llm.skew import join_totals
 from quintal.llm.spans import merge_spans
 from quintal.operators.sieve import possibly_among
 from quintal.scratch import broadcast_if_small, materialize, scratch_folder
@@ -105,11 +106,10 @@ class PositionalIndex:
             F.asc_nulls_first("frequency"), "offset"
         )
         numbered = F.posexplode("terms").alias("offset", "term")
+        distinct = windows.select("window_id", "terms").distinct()
+        words = distinct.select("window_id", F.size("terms").alias("length"), numbered)
         return (
-            windows.select("window_id", "terms")
-            .distinct()
-            .select("window_id", F.size("terms").alias("length"), numbered)
-            .join(frequencies, "term", "left")
+            join_totals(words, frequencies, ["term"], "left")
             .withColumn("rarity", F.row_number().over(rarest_first))
             .drop("frequency")
         )
@@ -118,7 +118,8 @@ class PositionalIndex:
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Every window of every item: item_id, terms, and a window_id that equal windows share."""
     last_start = F.greatest(F.size("terms") - window_words + 1, F.lit(1))
-    cut = F.transform(F.sequence(F.lit(1), last_start), lambda at: F.slice("terms", at, window_words))
+    starts = F.sequence(F.lit(1), last_start)
+    cut = F.transform(starts, lambda at: F.slice("terms", at, window_words))
     return (
         benchmark.select("item_id", _terms("text").alias("terms"))
         .where(F.size("terms") > 0)
@@ -173,9 +174,9 @@ def _intersect(places: DataFrame, words: DataFrame, postings: DataFrame, slop: i
     """Pair possible places of windows with the postings of the given words that bear them out."""
     expected = F.col("start") + F.col("offset")
     stretches = F.sequence(*(F.floor((expected + side) / _STRETCH) for side in (-slop, slop)))
-    sought = places.join(broadcast_if_small(words.select("window_id", "offset", "term")), "window_id")
     return (
-        sought.withColumn("stretch", F.explode(stretches))
+        places.join(broadcast_if_small(words.select("window_id", "offset", "term")), "window_id")
+        .withColumn("stretch", F.explode(stretches))
         .join(
             postings.withColumn("stretch", F.floor(F.col("position") / _STRETCH)),
             [*KEY, "stretch", "term"],
