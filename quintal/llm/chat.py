@@ -15,9 +15,11 @@ whole. Other columns are ignored, and an empty table gives an empty result.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quintal.operators.sieve import possibly_among
+
 START, TEXT, MORE, END = "<|start|>", "<|text|>", "<|more|>", "<|end|>\n"
 # How this template's markers begin, and the markers of other common templates.
 CONTROL_STRINGS = ("<|", "<s>", "</s>", "[INST]", "[/INST]")
@@ -33,26 +35,35 @@ def format_conversations(
     """From rows of conv_id, turn, role and text: conv_id, part, formatted, loss_spans, n_blocks.
 
     So that no task gathers an endless conversation, every ``turns_per_part`` turn numbers make a
-    part of complete blocks; in order, the parts are the whole conversation. ``loss_spans`` holds
-    the ``[start, end)`` in code points of each text that one of the ``loss_roles`` says.
+    part. End to end, the parts are the same text however they were cut: a block runs on from one
+    into the next, whose ``open_role`` then says who is speaking. ``loss_spans`` holds the
+    ``[start, end)`` in code points of each text that one of the ``loss_roles`` says.
     """
     number, part = F.col("turn").cast("long"), part_of_turn(turns_per_part)
     said = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")]
-    collected = (
-        turns.where(F.col("conv_id").isNotNull())
-        .select("conv_id", part.alias("part"), F.struct(number.alias("turn"), *said).alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    named = turns.where(F.col("conv_id").isNotNull())
+    rows = named.select("conv_id", part.alias("part"), number.alias("turn"), *said)
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    merged = (
+        rows.groupBy("conv_id", "part")
+        .agg(_blocks(in_order).alias("blocks"))
+        .join(_seams(rows), ["conv_id", "part"], "left")
     )
-    merged = collected.select("conv_id", "part", _blocks(F.col("turns")).alias("blocks"))
-    pieces = F.flatten(F.transform("blocks", lambda block: _pieces(block, loss_roles)))
+
+    def pieces_of(block: Column, at: Column) -> Column:
+        opens = (at > 0) | F.col("open_role").isNull()
+        closes = (at < F.size("blocks") - 1) | ~F.col("runs_on").eqNullSafe(True)
+        return _pieces(block, opens, closes, loss_roles)
+
+    pieces = F.flatten(F.transform("blocks", pieces_of))
     rendered = F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after))
     return merged.withColumn("pieces", pieces).select(
         "conv_id",
         "part",
         F.array_join(rendered, "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
-        F.size("blocks").alias("n_blocks"),
+        (F.size("blocks") - F.col("open_role").isNotNull().cast("int")).alias("n_blocks"),
+        "open_role",
     )
 
 
@@ -71,7 +82,9 @@ def read_back(parts: DataFrame) -> DataFrame:
             unescape(text).alias("text"),
         ))
 
-    blocks = F.filter(F.split("formatted", re.escape(END)), lambda block: block != "")
+    reopened = F.concat(_header(F.col("open_role")), F.substr("formatted", F.lit(len(MORE) + 1)))
+    blocks = F.split(F.coalesce(reopened, "formatted"), re.escape(END))
+    blocks = F.filter(blocks, lambda block: block != "")
     fields = F.transform(blocks, lambda block: F.split(block, re.escape(TEXT)))
     masked = F.transform("loss_spans", lambda span: unescape(
         F.substr("formatted", span.start + 1, span.end - span.start)
@@ -98,6 +111,27 @@ def _control_openings() -> str:
     return f"({'|'.join(openings)})"
 
 
+def _seams(rows: DataFrame) -> DataFrame:
+    """For the parts of long conversations: the ``open_role``, and whether their last block runs on.
+
+    No text is read, and the window sees one row per part.
+    """
+    speaker = F.struct("turn", "role")
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    first, last = F.col("first_role"), F.col("last_role")
+    return (
+        possibly_among(rows, rows.where(F.col("part") != 0), "conv_id")
+        .groupBy("conv_id", "part")
+        .agg(F.min(speaker).role.alias("first_role"), F.max(speaker).role.alias("last_role"))
+        .select(
+            "conv_id",
+            "part",
+            F.when(F.lag(last).over(in_order) == first, first).alias("open_role"),
+            (F.lead(first).over(in_order) == last).alias("runs_on"),
+        )
+    )
+
+
 def _blocks(turns: Column) -> Column:
     """Fold sorted turns into blocks: a role and the texts that it says in a row."""
 
@@ -111,13 +145,16 @@ def _blocks(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
 
-def _pieces(block: Column, loss_roles: Sequence[str]) -> Column:
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), escape(role), F.lit(TEXT))
+
+
+def _pieces(block: Column, opens: Column, closes: Column, loss_roles: Sequence[str]) -> Column:
     """Each escaped text of a block, between the markers that go before and after it."""
-    header = F.concat(F.lit(START), escape(block.role), F.lit(TEXT))
     return F.transform(block.texts, lambda text, at: F.struct(
-        F.when(at == 0, header).otherwise(MORE).alias("before"),
+        F.when(opens & (at == 0), _header(block.role)).otherwise(MORE).alias("before"),
         escape(text).alias("text"),
-        F.when(at == F.size(block.texts) - 1, END).otherwise("").alias("after"),
+        F.when(closes & (at == F.size(block.texts) - 1), END).otherwise("").alias("after"),
         block.role.isin(list(loss_roles)).alias("trained"),
     ))
 

@@ -1,6 +1,7 @@
 """Chat formatting and its exact inverse. All turns are made up for the tests."""
 
 import hashlib
+import itertools
 import random
 
 from quintal.llm import chat, queries
@@ -53,10 +54,26 @@ def test_hostile_and_odd_turns_come_back_unchanged(spark):
     assert not any(c in part.formatted for part in parts for c in chat.CONTROL_STRINGS[1:])
 
 
+def test_the_text_is_the_same_however_it_is_cut_into_parts(spark):
+    draw = random.Random(3)
+    numbers = [*draw.sample(range(200), 60), 7, 7, None, None]
+    roles = ["user", "assistant", "assistant", None]
+    table = conversations(spark, [(1, n, draw.choice(roles), f"turn {n}") for n in numbers])
+    turns = sorted((r.turn is None, r.turn, r.role or "", r.text) for r in table.collect())
+    blocks = [
+        f"{chat.START}{role}{chat.TEXT}{chat.MORE.join(turn[3] for turn in run)}{chat.END}"
+        for role, run in itertools.groupby(turns, lambda turn: turn[2])
+    ]
+    for turns_per_part in (1, 16, 1000):
+        parts = sorted(chat.format_conversations(table, turns_per_part=turns_per_part).collect())
+        assert "".join(part.formatted for part in parts) == "".join(blocks)
+        assert sum(part.n_blocks for part in parts) == len(blocks)
+
+
 def test_a_conversation_in_several_parts_is_digested_like_one_in_a_single_part(spark):
     rows = [(step, n * step, "assistant", f"é{n}") for step in (1, 300) for n in range(5)]
     short, long = queries.chat_digests(conversations(spark, rows)).orderBy("conv_id").collect()
-    assert short[1:5] == long[1:5] and (short.n_blocks, long.n_blocks) == (1, 3)
+    assert short[1:] == long[1:] and long.n_blocks == 1
     assert long.loss_sha256 == hashlib.sha256("é0é1é2é3é4".encode()).hexdigest()
 
 
