@@ -1,7 +1,8 @@
 """The customary notices of common licences, by SPDX identifier.
 
-These are the sentences that the licences ask authors to put in their files, and the operative text
-of the shortest licences. To recognise more, pass a table of other texts to the scan.
+These are the sentences that the licences ask authors to put in their files, the operative text of
+the shortest licences and the titles of the longer ones. To recognise more, pass a table of other
+texts to the scan.
 """
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -86,6 +87,29 @@ _NAMES = [
     ),
 ]
 
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "BSL-1.0": "Boost Software License, Version 1.0, August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "ISC": "ISC License",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MIT": "MIT License",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+}
+
 TEMPLATES = [
     (RESERVED, "All rights reserved."),
     ("MIT", _MIT),
@@ -95,6 +119,7 @@ TEMPLATES = [
     ("ISC", _ISC),
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *_TITLES.items(),
     *((key, _GNU_NOTICE.format(*named)) for key, named in _GNU_LICENSES.items()),
     *(
         (key, f"{opening} {name}.")

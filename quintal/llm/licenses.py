@@ -6,6 +6,9 @@ by the cosine of sparse TF-IDF vectors, which is a join on their terms. Inverse
 taken over the templates, so a file's result does not depend on the rest of the corpus; words that
 no template has weigh most, and count against a match.
 
+The first one or two lines of a licence file are its title. A title that matches almost exactly
+settles the licence, because long licences quote others and bundled ones follow the project's own.
+
 A file without a notice inherits from the nearest folder above it that has a licence file. If that
 file is not recognised the result is NOASSERTION, since it overrides whatever lies further up.
 
@@ -26,9 +29,12 @@ from quintal.operators.ranking import top_per_group
 from quintal.scratch import broadcast_if_small, materialize
 
 MIN_COSINE = 0.75
+MIN_TITLE_COSINE = 0.95
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
+_ENDINGS = "txt|md|rst|lesser|lib|apache|bsd|gpl|mit"
+_LICENSE_FILE = rf"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/]*|\.({_ENDINGS}))?$"
+_TITLES = (r"\S.*", r"\S.*+\s++.*")
 _LEGAL_WORD = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistrib|warrant"
 _RESERVATION = r"(?i)all rights reserved"
 # The holder's name would only dilute the notice that follows it.
@@ -73,7 +79,7 @@ def scan_licenses(
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Number the files, and replace each one's text by its passages."""
+    """Number the files, and replace each one's text by its passages and titles."""
     lines = F.when(F.col("text").rlike(_LEGAL_WORD), F.split("text", "\n"))
     legal = F.transform("lines", lambda line, at: F.when(line.rlike(_LEGAL_WORD), at))
 
@@ -90,22 +96,29 @@ def _with_passages(files: DataFrame) -> DataFrame:
     reservations = F.transform(single, lambda line: F.regexp_substr(line, F.lit(_RESERVATION)))
     found = F.coalesce(F.concat(headers, single, reservations), F.array())
     whole = F.when(F.col("is_license_file"), F.col("text"))
+    titles = (F.regexp_substr(whole, F.lit(pattern)) for pattern in _TITLES)
     return files.withColumn("lines", lines).withColumn("legal", F.array_compact(legal)).select(
         F.monotonically_increasing_id().alias("file"),
         "doc_id",
         "path",
         "is_license_file",
         F.array_distinct(F.array_compact(F.array_append(found, whole))).alias("passages"),
+        F.array_compact(F.array(*titles)).alias("titles"),
     )
 
 
 def _notices(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """Each file's best match. A passage that many files share is compared once."""
-    passages = scanned.select("file", F.explode("passages").alias("text"))
-    passages = passages.withColumn("passage", F.unhex(F.md5("text")))
+    numbered = F.posexplode(F.concat("titles", "passages")).alias("number", "text")
+    passages = scanned.select("file", F.size("titles").alias("titles"), numbered).withColumns({
+        "passage": F.unhex(F.md5("text")), "is_title": F.col("number") < F.col("titles")
+    })
     cosines = _cosines(passages.select("passage", "text").distinct(), templates)
     matched = _best(cosines.where(F.col("cosine") >= min_cosine), "passage")
-    return _best(join_totals(passages, matched, ["passage"]), "file").select("file", *_MATCH)
+    convincing = ~F.col("is_title") | (F.col("cosine") >= MIN_TITLE_COSINE)
+    found = join_totals(passages, matched, ["passage"]).where(convincing)
+    settles = F.col("is_title") & (F.col("license") != RESERVED)
+    return _best(found, "file", settles.desc()).select("file", *_MATCH)
 
 
 def _cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:

@@ -63,3 +63,20 @@ def test_the_cosine_is_that_of_tf_idf_vectors(spark):
 
 def test_an_empty_tree_has_no_findings(spark):
     assert scan(spark, []) == []
+
+
+def test_the_title_of_a_licence_file_beats_the_licences_that_it_quotes(spark):
+    # Abridged licence files, made up for the test.
+    bundled = "\n\nBundled code:\nLicensed under the Apache License, Version 2.0."
+    rows = [
+        (1, f"\n  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007{bundled}", "a/COPYING"),
+        (2, "GNU LESSER GENERAL PUBLIC LICENSE\r\nVersion 2.1, February 1999", "b/COPYING.LIB"),
+        (3, f"BSD 3-Clause License\n\nCopyright (c) 2020, Someone{bundled}", "c/LICENSE.BSD"),
+        (4, "GNU GENERAL PUBLIC LICENSE\nVersion 9, March 2099", "d/COPYING"),
+        (5, f"All rights reserved.{bundled}", "e/LICENSE"),
+        (6, "No notice here.", "a/src/main.c"),
+    ]
+    files = spark.createDataFrame(rows, "doc_id long, text string, path string")
+    assert [row.license for row in sorted(scan_licenses(files).collect())] == [
+        "GPL-3.0", "LGPL-2.1", "BSD-3-Clause", "NOASSERTION", "Apache-2.0", "GPL-3.0",
+    ]
