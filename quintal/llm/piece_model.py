@@ -92,7 +92,7 @@ class PieceModel:
         return not any(crossing.search(piece.text) for piece in self.pieces)
 
     def tokenizer(self) -> Tokenizer:
-        """A tokenizer that gives the same ids."""
+        """A tokenizer that gives the same ids, once the character map has been applied."""
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
         tokenizer.normalizer = self._normalizer()
         return tokenizer
@@ -108,7 +108,7 @@ class PieceModel:
         ]
 
     def _normalizer(self) -> normalizers.Normalizer:
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        steps = []
         if self.removes_extra_spaces:
             steps.append(normalizers.Replace(Regex(r"(?<![^ ]) +"), ""))
             steps.append(normalizers.Replace(Regex(rf"[ {MARKER}]+\z"), ""))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quintal.llm.arrays import as_lists, unpack_bytes, unpack_lists
+from quintal.llm.arrays import as_lists, bounds_of, unpack_bytes, unpack_lists
+from quintal.llm.character_map import CharacterMap
 from quintal.llm.documents import texts
 from quintal.llm.fragments import FragmentEncoder
 from quintal.llm.piece_model import MARKER, Kind, PieceModel
@@ -37,6 +38,11 @@ class PieceCodec:
             model.tokenizer, may_cut, model.adds_space, threads, _REMEMBERED_FRAGMENTS
         )
         self._content = model.content
+        self._characters = CharacterMap(model.character_map) if model.character_map else None
+        # A text that the character map deletes entirely is left with its added space.
+        keeps_space = model.adds_space and not model.removes_extra_spaces
+        markers = (number for number, piece in enumerate(model.pieces) if piece.text == MARKER)
+        self._lone_space = next(markers, None) if keeps_space else None
         self._surfaces = pa.array([*model.surfaces(), model.unknown_surface], pa.large_binary())
         # A text loses the space of its first piece that is not passed over.
         passed_over = [
@@ -55,7 +61,15 @@ class PieceCodec:
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        return as_lists(*self._encoder.encode(column))
+        if self._characters is None:
+            return as_lists(*self._encoder.encode(column))
+        mapped = pa.array(list(map(self._characters.apply, column.to_pylist())), pa.string())
+        ids, bounds = self._encoder.encode(mapped)
+        if self._lone_space is not None:
+            emptied = (np.diff(bounds) == 0) & (pc.binary_length(column).to_numpy() > 0)
+            ids = np.insert(ids, bounds[:-1][emptied], self._lone_space)
+            bounds = bounds + bounds_of(emptied)
+        return as_lists(ids, bounds)
 
     def decode(self, column: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

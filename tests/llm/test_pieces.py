@@ -1,16 +1,20 @@
 """The rebuilt tokenizer against the SentencePiece library."""
 
+import math
+import struct
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+import sentencepiece
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from quintal.errors import InputError
 from quintal.llm import pieces, queries
 from quintal.llm.fragments import tokenizer_file
-from quintal.llm.piece_model import PieceModel
+from quintal.llm.piece_model import PieceModel, _fields
 from tests.llm.awkward_text import AWKWARD_TEXTS
 from tests.llm.corpora import documents, named, odd_rows
 
@@ -27,27 +31,66 @@ def model_bytes():
     return Path(tokenizer_file(queries.PIECE_VOCABULARY)).read_bytes()
 
 
+def field(number, content):
+    """A length-delimited field of a protocol buffer."""
+    digits = [len(content) >> shift & 0x7F for shift in range(0, len(content).bit_length(), 7)]
+    return bytes([number * 8 + 2, *(digit | 0x80 for digit in digits[:-1]), digits[-1]]) + content
+
+
+def with_log_probabilities(content):
+    """The model with Zipf's law as scores, in steps so coarse that their sums are never rounded."""
+    for rank, piece in enumerate(PieceModel.parse(content).pieces):
+        score = struct.pack("<f", round(-256 * math.log(rank + 2)) / 256)
+        yield field(1, field(1, piece.text.encode()) + b"\x15" + score + bytes([0x18, piece.kind]))
+    yield from (field(number, value) for number, value in _fields(content) if number != 1)
+
+
 @pytest.mark.parametrize("variant", VARIANTS)
 def test_parity_on_awkward_text(variant):
-    model = PieceModel.parse(model_bytes() + VARIANTS[variant])
+    content = model_bytes()
+    if variant == "unigram":
+        content = b"".join(with_log_probabilities(content))
+    model = PieceModel.parse(content + VARIANTS[variant])
     codec, library = pieces.PieceCodec(model), SentencePieceProcessor(model_proto=model.content)
 
-    def total_score(ids):
-        return sum(model.pieces[number].score for number in ids)
-
     @given(AWKWARD_TEXTS)
+    @example(["\n the"])
     @settings(max_examples=150, deadline=None, derandomize=True, database=None)
     def agrees(texts):
         ids = codec.encode(pa.array(texts))
         found, expected = ids.to_pylist(), library.encode(texts, num_threads=1)
-        # Read as a unigram model, these whole-number scores leave several best segmentations.
-        same = total_score if model.is_unigram else list
-        assert list(map(same, found)) == list(map(same, expected))
+        assert found == expected
         assert codec.decode(ids).to_pylist() == [library.decode(row) for row in found]
 
     agrees()
 
 
+def test_scores_beyond_single_precision_still_give_the_best_segmentation():
+    """The published space marker scores -1e9, beside which SentencePiece rounds the others away."""
+    model = PieceModel.parse(model_bytes() + VARIANTS["unigram"])
+    (ids,) = pieces.PieceCodec(model).encode(pa.array(["\n the"])).to_pylist()
+    scores = {piece.text: piece.score for piece in model.pieces}
+    assert scores["▁t"] + scores["he"] > scores["▁the"]
+    assert [model.pieces[number].text for number in ids] == ["▁", "<0x0A>", "▁t", "he"]
+
+
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("variant", ["as published", "no added space", "extra spaces removed"])
+def test_parity_under_a_character_map(rules, variant):
+    compiled = (Path(sentencepiece.__file__).parent / f"package_data/{rules}.bin").read_bytes()
+    model = PieceModel.parse(model_bytes() + field(3, field(2, compiled)) + VARIANTS[variant])
+    codec, library = pieces.PieceCodec(model), SentencePieceProcessor(model_proto=model.content)
+    combining = st.text("eAﬁｶﾞ¨ \r\n\x02\u0301\u0302\u0323\u1112\u1161\u11ab", max_size=12)
+
+    @given(AWKWARD_TEXTS | st.lists(combining, min_size=1, max_size=6))
+    @example(["a\r\nb", "Vie\u0323\u0302t", "ｶﾞｷﾞ", "\u1112\u1161\u11ab", "\x02", ""])
+    @settings(max_examples=300, deadline=None, derandomize=True, database=None)
+    def agrees(texts):
+        assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+
+    agrees()
+
+
 @pytest.mark.parametrize("damage", [lambda m: m[:1000], lambda m: m + b"\x12\x02\x18\x03"])
 def test_a_damaged_or_unsupported_model_is_refused(damage):
     with pytest.raises(InputError):
