@@ -2,9 +2,12 @@
 
 1. Documents with equal sets are represented by one of them, so copies cost nothing further.
 2. ``chosen_path`` puts similar sets into common buckets.
-3. Buckets are compared by brute force, a large one in tiles of bounded size. A pair belongs to the
-   first bucket that it shares, and goes on only if its sizes and 128-bit sketches allow a match.
-4. The texts of the remaining sets are fetched, and their similarity is computed exactly.
+3. The sets of crowded buckets are compared with one central set. Those close to it form a *core*,
+   whose members are all similar to each other because Jaccard distance obeys the triangle
+   inequality. A large group of near copies thus costs one comparison per member.
+4. All other pairs of a bucket are compared by brute force, in tiles of bounded size. A pair belongs
+   to the first bucket that it shares, and goes on only if its sizes and sketches allow a match.
+5. The texts of the remaining sets are fetched, and their similarity is computed exactly.
 
 No pair is ever a row: a tile reports, for each of its sets, the links found there. A reported link
 is always real; a real one is missed with a probability of about 1 - recall at the threshold, and
@@ -24,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quintal.llm import chosen_path, shingles
@@ -35,7 +38,9 @@ from quintal.llm.skew import join_totals
 from quintal.llm.workers import map_groups, map_texts, text_slices
 from quintal.operators.ranking import top_per_group
 from quintal.operators.sieve import possibly_among
-from quintal.scratch import materialize
+from quintal.scratch import broadcast_if_small, materialize
+
+_Report = Callable[["_Tile", np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -55,14 +60,14 @@ class SimilarityJoin:
     """The stored outcome of a join.
 
     ``members`` has each row's key and the ``digest`` of its set; ``sets`` has each distinct set's
-    set_id, the key of its representative and its number of ``copies``; ``tiles`` has the sets to be
-    compared exactly.
+    set_id, the key of its representative and its number of ``copies``; ``buckets`` has the
+    ``chosen_path.leaves``.
     """
 
     documents: DataFrame
     members: DataFrame
     sets: DataFrame
-    tiles: DataFrame
+    buckets: DataFrame
     settings: Settings
 
     @classmethod
@@ -77,8 +82,7 @@ class SimilarityJoin:
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         found = chosen_path.leaves(sets, settings.threshold, settings.recall, settings.small_bucket)
-        tiles = materialize(_plausible(_tiles(found, sets, settings), settings.threshold))
-        return cls(documents, members.select(*KEY, "digest"), sets, tiles, settings)
+        return cls(documents, members.select(*KEY, "digest"), sets, found, settings)
 
     def classes(self) -> DataFrame:
         """Per row: the key, class_id, class_size, n_links, copy_of and is_first.
@@ -87,7 +91,32 @@ class SimilarityJoin:
         key. ``n_links`` counts the other rows that are similar to this one, and ``copy_of`` is the
         least doc_id with the same set.
         """
-        found = materialize(self._compare(_tally, "set_id long, links long, hub long"))
+        return self._classes(self._cores((1 + self.settings.threshold) / 2))
+
+    def components(self) -> DataFrame:
+        """The ``classes`` without ``n_links``.
+
+        This is cheaper for loose groups: a core may then hold every set that is linked to its
+        centre, whether or not its members are linked to each other.
+        """
+        return self._classes(self._cores(self.settings.threshold)).drop("n_links")
+
+    def links(self) -> DataFrame:
+        """Every link between representatives, once: doc_id, ``partners`` and ``similarities``.
+
+        A document's links may be spread over several rows.
+        """
+        no_cores = self.sets.withColumn("core", F.col("set_id")).limit(0)
+        schema = "doc_id long, partners array<long>, similarities array<double>"
+        return self._link(no_cores, _adjacency, schema)
+
+    def _classes(self, cores: DataFrame) -> DataFrame:
+        core_sizes = cores.groupBy("core").agg(F.sum("copies").alias("rows"))
+        in_cores = join_totals(cores, core_sizes, ["core"]).select(
+            "set_id", F.col("rows") - F.col("copies"), "core"
+        )
+        elsewhere = self._link(cores, _tally, "set_id long, links long, hub long")
+        found = materialize(elsewhere.union(in_cores))
         roots = component_roots(found.select("set_id", "hub")).withColumnRenamed("node", "set_id")
         links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
         sets = materialize(
@@ -112,17 +141,31 @@ class SimilarityJoin:
             F.coalesce(F.col("first") == F.struct(*KEY), F.lit(True)).alias("is_first"),
         )
 
-    def links(self) -> DataFrame:
-        """Every link between representatives, once: doc_id, ``partners`` and ``similarities``.
+    def _cores(self, closeness: float) -> DataFrame:
+        """The sets whose similarity to their centre, the ``core``, is above ``closeness``."""
 
-        A document's links may be spread over several rows.
-        """
-        schema = "doc_id long, partners array<long>, similarities array<double>"
-        return self._compare(_adjacency, schema)
+        def close(tile: _Tile, similarity: np.ndarray) -> pa.Table:
+            described = tile.right.select(["set_id", "core", "size", "copies"])
+            return described.filter(similarity[0] > closeness)
+
+        tiles = materialize(_centre_tiles(self.buckets, self.sets, self.settings))
+        schema = "set_id long, core long, size long, copies long"
+        return materialize(self._compare(tiles, close, schema))
+
+    def _link(self, cores: DataFrame, report: _Report, schema: str) -> DataFrame:
+        """Give ``report`` the similarities of the links outside cores, and 0 for other pairs."""
+        threshold = self.settings.threshold
+
+        def own_links(tile: _Tile, similarity: np.ndarray) -> pa.Table:
+            linked = tile.candidates(threshold) & (similarity >= threshold)
+            return report(tile, similarity * linked)
+
+        tiles = _tiles(self.buckets, self.sets, cores, self.settings)
+        return self._compare(materialize(_plausible(tiles, threshold)), own_links, schema)
 
-    def _compare(self, report: Callable[["_Tile", np.ndarray], pa.Table], schema: str) -> DataFrame:
-        """Give ``report`` each tile's exact similarities, with 0 for all but its own links."""
-        size, threshold = self.settings.shingle_words, self.settings.threshold
+    def _compare(self, tiles: DataFrame, report: _Report, schema: str) -> DataFrame:
+        """Fetch the texts of stored tiles, and give ``report`` each tile's exact similarities."""
+        size = self.settings.shingle_words
 
         def sets_of(rows: pa.Table) -> list[np.ndarray]:
             slices = text_slices(rows.to_batches())
@@ -131,19 +174,17 @@ class SimilarityJoin:
         def compare(rows: pa.Table) -> pa.Table:
             tile = _Tile(rows)
             shared = shingles.overlaps(*tile.both(sets_of))
-            similarity = shared / (np.add.outer(*tile.numbers("size")) - shared)
-            linked = tile.candidates(threshold) & (similarity >= threshold)
-            return report(tile, similarity * linked)
+            return report(tile, shared / (np.add.outer(*tile.numbers("size")) - shared))
 
-        sources = possibly_among(keyed_texts(self.documents), self.tiles, "doc_id")
+        sources = possibly_among(keyed_texts(self.documents), tiles, "doc_id")
         sources = top_per_group(sources, 1, KEY, KEY).drop("list_position")
-        return map_groups(self.tiles.join(sources, KEY), "tile", compare, schema)
+        return map_groups(tiles.join(sources, KEY), "tile", compare, schema)
 
 
 def drop_near_duplicates(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row of each class, that with the least doc_id, with all its columns."""
-    classes = SimilarityJoin.of(documents, settings).classes()
-    linked = materialize(classes.where(F.col("n_links") > 0).select(*KEY, "is_first").distinct())
+    classes = SimilarityJoin.of(documents, settings).components()
+    linked = materialize(classes.where("class_size > 1").select(*KEY, "is_first").distinct())
     suspects, others = split_rows(documents, linked)
     judged = suspects.drop("text").join(linked, KEY, "left")
     repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)) > 1
@@ -168,13 +209,14 @@ class _Tile:
         return self.both(lambda rows: rows[column].to_numpy())
 
     def candidates(self, threshold: float) -> np.ndarray:
-        """The pairs that may be similar and that share no earlier bucket, each once."""
+        """The pairs that may be similar and that share no core or earlier bucket, each once."""
         # Five deviations above what a pair at the threshold expects.
         expected = shingles.SIGNATURE_LENGTH * (1 - threshold) / 2
         allowed = expected + 5 * math.sqrt(expected * (1 + threshold) / 2)
         sizes = self.numbers("size")
         pairs = shingles.differing_bits(*self.both(_sketches)) <= allowed
         pairs &= np.minimum.outer(*sizes) / np.maximum.outer(*sizes) >= threshold
+        pairs &= np.not_equal.outer(*self.numbers("core"))
         if self.within:
             pairs = np.triu(pairs, 1)
         if pairs.any():
@@ -213,24 +255,90 @@ def _describe(documents: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(keyed_texts(documents), work, f"doc_id long, text_hash long, {schema}")
 
 
-def _tiles(leaves: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
-    """Deal each bucket into blocks of bounded size; a set goes to all the tiles of its block."""
-    blocks = F.ceil(F.greatest(
-        F.col("members") / settings.block_sets, F.col("weight") / settings.block_shingles
-    ))
-    bucket = F.struct("path", F.least(blocks, "members").alias("blocks"))
-    own, other = F.pmod(F.xxhash64("set_id", "path"), "blocks"), F.col("other_block")
+def _block_count(members: Column, weight: Column, settings: Settings) -> Column:
+    """Into how many blocks of bounded size to deal so many sets, of so many shingles in all."""
+    needed = F.ceil(F.greatest(members / settings.block_sets, weight / settings.block_shingles))
+    return F.least(needed, members)
+
+
+def _crowded(buckets: DataFrame, settings: Settings) -> DataFrame:
+    return buckets.where(_block_count(F.col("members"), F.col("weight"), settings) > 1)
+
+
+def _centre_tiles(buckets: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
+    """Set each member of a crowded bucket against one centre: its fellow with the most company.
+
+    The most typical member of a group lies in all the group's large buckets, so all choose it.
+    """
+    crowded, sets = _crowded(buckets, settings), sets.select("set_id", *KEY, "size", "copies")
+    company = F.sum("members").over(Window.partitionBy("set_id"))
+    centres = (
+        crowded.withColumn("company", company)
+        .groupBy("path")
+        .agg(F.max(F.struct("company", "set_id")).alias("centre"))
+    )
+    followers = materialize(
+        join_totals(crowded, centres, ["path"])
+        .groupBy("set_id")
+        .agg(F.max("centre").set_id.alias("core"))
+        .join(sets, "set_id")
+    )
+    blocks = _block_count(F.count("*"), F.sum("size"), settings).alias("blocks")
+    cores = followers.groupBy("core").agg(blocks)
+    left = cores.join(sets, F.col("core") == F.col("set_id")).withColumns({
+        "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "is_left": F.lit(True)
+    })
+    right = join_totals(followers, cores, ["core"]).withColumns({
+        "block": F.pmod(F.xxhash64("set_id"), "blocks"), "is_left": F.lit(False)
+    })
+    return left.unionByName(right).withColumns({
+        "tile": F.concat_ws("/", "core", "block"), "within": F.lit(False)
+    })
+
+
+def _tiles(buckets: DataFrame, sets: DataFrame, cores: DataFrame, settings: Settings) -> DataFrame:
+    """Deal each bucket into blocks of bounded size; a set goes to all the tiles of its block.
+
+    The bucket's largest core gets the last, inner blocks, which meet only the outer ones.
+    """
+    largest = (
+        _crowded(buckets, settings)
+        .join(cores, "set_id")
+        .groupBy("path", "core")
+        .agg(F.count("*").alias("members"), F.sum("size").alias("weight"))
+        .groupBy("path")
+        .agg(F.max(F.struct("members", "weight", "core")).alias("largest"))
+    )
+    members, weight = F.zeroifnull("largest.members"), F.zeroifnull("largest.weight")
+    bucket = F.struct(
+        "path",
+        F.col("largest.core").alias("inner_core"),
+        _block_count(members, weight, settings).alias("inner"),
+        _block_count(F.col("members") - members, F.col("weight") - weight, settings).alias("outer"),
+    )
+    inner, outer, lot = F.col("inner"), F.col("outer"), F.xxhash64("set_id", "path")
+    inside = F.col("core") == F.col("inner_core")
+    own, other = F.col("own_block"), F.col("other_block")
     return (
-        leaves.groupBy("set_id")
+        buckets.join(broadcast_if_small(largest), "path", "left")
+        .groupBy("set_id")
         .agg(F.collect_list(bucket).alias("buckets"))
         .join(sets.select("set_id", *KEY, "size", "copies", "sketch"), "set_id")
+        .join(cores.select("set_id", "core"), "set_id", "left")
         .select("*", F.inline("buckets"))
-        .withColumn("earlier", F.filter("buckets.path", lambda path: path < F.col("path")))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({
+            "earlier": F.filter("buckets.path", lambda path: path < F.col("path")),
+            "own_block": F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)),
+            "blocks_met": F.when(inside, outer).otherwise(outer + inner),
+        })
+        .where(F.col("blocks_met") > 0)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks_met") - 1)))
         .select(
             F.concat_ws("/", "path", F.least(own, other), F.greatest(own, other)).alias("tile"),
             (own == other).alias("within"),
             (own < other).alias("is_left"),
+            # A set outside all cores gets a negative number that it shares with no other.
+            F.coalesce("core", F.bitwise_not("set_id")).alias("core"),
             "set_id", *KEY, "size", "copies", "sketch", "earlier",
         )
     )

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from quintal.llm import jaccard_join
 from quintal.llm.chosen_path import depth_for, runs_for
 from quintal.llm.components import component_roots
 from quintal.llm.jaccard_join import Settings, SimilarityJoin
@@ -62,6 +63,9 @@ def test_links_and_classes_agree_with_brute_force(spark, settings):
         (doc_id, classes[at], sum(at in pair for pair in links))
         for at, (doc_id, _) in enumerate(rows)
     )
+    without_links = [{**row.asDict(), "n_links": None} for row in sorted(found)]
+    components = sorted(join.components().collect())
+    assert [{**row.asDict(), "n_links": None} for row in components] == without_links
 
     copy_of = {row.doc_id: row.copy_of for row in found}
     between = {
@@ -75,6 +79,36 @@ def test_links_and_classes_agree_with_brute_force(spark, settings):
     )
 
 
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """How many rows each join sends into its brute-force tiles."""
+    counts, plausible = [], jaccard_join._plausible
+
+    def counting(tiles, threshold):
+        counts.append(tiles.count())
+        return plausible(tiles, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_plausible", counting)
+    return counts
+
+
+def near_copies(count, own_words):
+    shared = words(1, 104)
+    return [(n, " ".join(shared + [f"{n}.{k}" for k in range(own_words)])) for n in range(count)]
+
+
+def test_links_in_a_tight_group_are_counted_without_comparing_its_pairs(spark, tiled_rows):
+    join = SimilarityJoin.of(documents(spark, near_copies(600, 2)), Settings(block_sets=32))
+    found = join.classes().groupBy("class_id", "n_links").count().collect()
+    assert found == [(0, 599, 600)] and tiled_rows == [0]
+
+
+def test_a_loose_group_is_connected_without_comparing_its_pairs(spark, tiled_rows):
+    join = SimilarityJoin.of(documents(spark, near_copies(600, 10)), Settings(block_sets=32))
+    found = join.components().groupBy("class_id", "class_size").count().collect()
+    assert found == [(0, 600, 600)] and tiled_rows == [0]
+
+
 def test_pairs_right_at_the_threshold_are_found_with_the_promised_recall(spark):
     rows = [(2 * n + longer, " ".join(words(n, 44 + 10 * longer)))
             for n in range(1500) for longer in (0, 1)]
