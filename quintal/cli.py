@@ -92,7 +92,10 @@ def _update(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Let a streaming job take in what has arrived in a folder since its last start."""
-    STREAMS[arguments.job](arguments.inbox, Output(build_session(), arguments.output))
+    output = Output(build_session(), arguments.output)
+    STREAMS[arguments.job](arguments.inbox, output)
+    if arguments.compact:
+        output.compact()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -131,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="folder of CSV files, raw rows or price records")
     stream.add_argument("--output", required=True, help="folder of the job's tables and checkpoint")
+    stream.add_argument("--compact", action="store_true", help="then rewrite all batches as one")
 
     update = command("update", _update)
     update.add_argument("--shapes", help="the map; without it, stop after the anomaly report")

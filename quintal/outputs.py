@@ -161,7 +161,24 @@ class Output:
             draft.tables[name]["keys"] = list(keys)
             draft.notes.update(notes)
         if len(self.versions()) > _MAX_UPSERT_VERSIONS:
-            self.publish(name, self.read(name), by_month, **notes)
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite Parquet tables that grew in many versions as one, which is cheaper to list.
+
+        Rows, notes and monthly folders stay as they are, and no file is deleted. Every row then
+        counts as written ``after`` the earlier versions.
+        """
+        if len(self.versions()) < 2:
+            return
+        manifest = self._manifest()
+        if any(table["format"] != "parquet" for table in manifest["tables"].values()):
+            raise InputError(f"{self.root} holds CSV files, which are not compacted.")
+        with self.replace() as draft:
+            for name, table in manifest["tables"].items():
+                by_month = _MONTH in StructType.fromJson(table["schema"]).names
+                (draft.write_by_month if by_month else draft.write_table)(name, self.read(name))
+            draft.notes.update(manifest["notes"])
 
     def exists(self) -> bool:
         """Whether anything has been published."""

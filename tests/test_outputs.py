@@ -1,14 +1,16 @@
 """Publishing, scratch storage and table reading."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from quintal import outputs, scratch
+from quintal import cli, outputs, scratch
 from quintal.errors import InputError, QuintalError
+from quintal.operators import cleaning
 from quintal.operators.validation import validate_quotes
+from quintal.schema import QUOTE_COLUMNS
 from quintal.sources import tables
 from tests.support import executed_plans, files_under, frame, plan_of, quotes, setting, tuples
 
@@ -51,6 +53,50 @@ def test_upserts_win_over_older_rows_and_are_folded_in_time(spark, output, monke
     assert len(output.versions()) == 2
 
 
+def test_compacting_keeps_rows_notes_and_months(spark, output):
+    output.compact()
+    assert not output.exists()
+    days = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 1)]
+    for number, day in enumerate(days):
+        dated = frame(spark, [{"arrival_date": day}], "arrival_date date")
+        with output.append() as draft:
+            draft.write_by_month("dated", dated)
+            draft.write_table("table", pairs(spark, a=number))
+            draft.notes["batch_id"] = number
+    kept = files_under(output.root)
+
+    output.compact()
+    (version,) = output.versions()
+    assert tuples(output.read("dated")) == [(day,) for day in days]
+    assert tuples(output.read("dated", months=[202401])) == [(days[0],)]
+    assert tuples(output.read("table")) == [("a", 0), ("a", 1), ("a", 2)]
+    assert output.notes() == {"batch_id": 2}
+    assert kept <= files_under(output.root)
+    output.compact()
+    assert output.versions() == [version]
+
+
+def test_landed_csv_files_are_not_compacted(spark, output):
+    for number in range(2):
+        with output.append() as draft:
+            draft.write_csv("table", pairs(spark, a=number))
+    with pytest.raises(InputError, match="CSV"):
+        output.compact()
+    assert len(output.versions()) == 2
+
+
+def test_a_stream_carries_on_after_its_output_is_compacted(spark, data_root, output, tmp_path):
+    raw, inbox = tables.raw_quotes(spark, str(data_root / "sf0.001")), str(tmp_path / "inbox")
+    early = F.crc32("source_file") % 3
+    deliveries = [(raw.where(early == 0), []), (raw.where(early == 1), ["--compact"]), (raw, [])]
+    for rows, options in deliveries:
+        rows.write.mode("append").parquet(inbox)
+        assert cli.main(["stream", "quotes", inbox, f"--output={output.root}", *options]) == 0
+    assert len(output.versions()) == 2
+    expected = cleaning.clean_quotes(raw)
+    assert tuples(output.read("quotes"), *QUOTE_COLUMNS) == tuples(expected, *QUOTE_COLUMNS)
+
+
 def test_csv_tables_read_back_exactly(spark, output):
     texts = ['a,"b"', "two\nlines", "cr\r\nlf", "cr\r", " pad ", "#", "back\\", "हाट"]
     texts += ["NA", "", None]
