@@ -1,9 +1,10 @@
 """Delete later copies of repeated runs of lines, found in a suffix array over line ids.
 
 A run is a stretch of consecutive lines of one document. It counts if it has ``min_lines`` lines or
-``min_chars`` characters, so that a lone "Thanks." or closing brace stays. Every run that also
-starts at an earlier place, by doc_id and then by line, is deleted; the first occurrence of each
-line always survives. Only DataFrame functions are used.
+``min_chars`` characters, or holds a line that occurs ``min_copies`` times in the corpus. So
+boilerplate goes however short it is, while a "Thanks." that recurs once by chance stays. Every run
+that counts and also starts at an earlier place, by doc_id and then by line, is deleted; the first
+occurrence of each line always survives. Only DataFrame functions are used.
 
 Lines end at line feeds and are compared without surrounding spaces, tabs and carriage returns.
 Blank lines neither break nor lengthen a run, and go only from inside a deleted one.
@@ -25,18 +26,22 @@ from quintal.scratch import materialize
 
 MIN_LINES = 3
 MIN_CHARS = 50
+MIN_COPIES = 3
 # An interval of the suffix array may be of any size, so it is traced through blocks of slots.
 _BLOCK_SLOTS = 4096
 
 
 def later_copies(
-    documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_copies: int = MIN_COPIES,
 ) -> DataFrame:
     """The key of each document with lines to delete, and its ``runs``.
 
     Runs are disjoint, ordered ranges ``[start, end)`` of line numbers, counted from 0.
     """
-    stretches = materialize(_repeated_stretches(documents, min_lines, min_chars))
+    stretches = materialize(_repeated_stretches(documents, min_lines, min_chars, min_copies))
     # Equal stretches enter the suffix array once, so a large group of copies weighs nothing there.
     originals = materialize(top_per_group(stretches, 1, [*KEY, "first_line"], ["content"]))
     suffixes = suffix_array(originals.selectExpr("sequence_id", "lines.line_id AS symbols"))
@@ -57,10 +62,13 @@ def later_copies(
 
 
 def deduplicate_lines(
-    documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_copies: int = MIN_COPIES,
 ) -> DataFrame:
     """Per row: doc_id, the remaining text, ``removed_runs`` and ``n_removed_lines``."""
-    copies = later_copies(documents, min_lines, min_chars)
+    copies = later_copies(documents, min_lines, min_chars, min_copies)
     edited, untouched = _edit(documents.select("doc_id", "text"), copies)
     rows = edited.select("row.*", "runs").unionByName(untouched, allowMissingColumns=True)
     runs = F.coalesce("runs", F.array())
@@ -69,16 +77,24 @@ def deduplicate_lines(
 
 
 def drop_repeated_lines(
-    documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_copies: int = MIN_COPIES,
 ) -> DataFrame:
     """The table with its texts edited, less the documents that this leaves blank."""
-    edited, untouched = _edit(documents, later_copies(documents, min_lines, min_chars))
+    edited, untouched = _edit(documents, later_copies(documents, min_lines, min_chars, min_copies))
     remaining = edited.where(F.col("runs").isNull() | F.col("row.text").rlike(r"[^ \t\r\n]"))
     return untouched.union(remaining.select("row.*"))
 
 
-def _repeated_stretches(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The stretches between lines that occur only once, which no repeated run can cross."""
+def _repeated_stretches(
+    documents: DataFrame, min_lines: int, min_chars: int, min_copies: int
+) -> DataFrame:
+    """The stretches between lines that occur only once, which no repeated run can cross.
+
+    A line's ``weight`` is its length, raised to ``min_chars`` if it is frequent.
+    """
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     described = F.transform(trimmed, lambda line, number: F.struct(
         number.alias("line"), F.unhex(F.md5(line)).alias("digest"), F.length(line).alias("chars")
@@ -87,15 +103,21 @@ def _repeated_stretches(documents: DataFrame, min_lines: int, min_chars: int) ->
     lines = keyed_texts(documents).select(*KEY, filled)
     lines = materialize(lines.select(*KEY, "position", "of.*"))
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1).drop("count")
+    # Repeated rows are one document, so they must not make its lines frequent.
+    short = lines.where(F.col("chars") < min_chars).select("digest", *KEY, "position").distinct()
+    frequent = short.groupBy("digest").count().where(F.col("count") >= min_copies)
+    raised = frequent.select("digest", F.lit(min_chars).alias("weight"))
+    repeated = repeated.join(raised, "digest", "left")
     line_ids = materialize(repeated.withColumn("line_id", F.monotonically_increasing_id()))
 
     rank = F.dense_rank().over(Window.partitionBy(*KEY).orderBy("position"))
     return (
         lines.join(line_ids, "digest")
+        .withColumn("weight", F.coalesce("weight", "chars"))
         .withColumn("unique_lines_before", F.col("position") - rank)
         .groupBy(*KEY, "unique_lines_before")
-        .agg(F.sort_array(F.collect_set(F.struct("line", "line_id", "chars"))).alias("lines"))
-        .where((F.size("lines") >= min_lines) | (_chars(F.col("lines")) >= min_chars))
+        .agg(F.sort_array(F.collect_set(F.struct("line", "line_id", "weight"))).alias("lines"))
+        .where((F.size("lines") >= min_lines) | (_weight(F.col("lines")) >= min_chars))
         .select(
             F.monotonically_increasing_id().alias("sequence_id"),
             *KEY,
@@ -112,7 +134,7 @@ def _starts(originals: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     def describe(line: Column, at: Column) -> Column:
         too_short = F.filter(
             F.sequence(F.lit(1), F.lit(min_lines)),
-            lambda count: _chars(F.slice("lines", at + 1, count)) < min_chars,
+            lambda count: _weight(F.slice("lines", at + 1, count)) < min_chars,
         )
         return F.struct(
             at.alias("offset"),
@@ -182,5 +204,5 @@ def _lines_of(start: Column, end: Column) -> Column:
     return F.struct(lines[start].line.alias("start"), (lines[end - 1].line + 1).alias("end"))
 
 
-def _chars(lines: Column) -> Column:
-    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line.chars)
+def _weight(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line.weight)

@@ -2,15 +2,19 @@
 
 import os
 import random
+from collections import Counter
+
+import pytest
 
 from quintal.llm import line_dedup
 from quintal.llm.suffix_array import suffix_array
 from tests.llm.corpora import documents, named, odd_rows, prose
 
 
-def brute_force(rows, min_lines, min_chars):
+def brute_force(rows, min_lines, min_chars, min_copies):
     """Delete every run that counts and has started before, trying runs of all lengths."""
     seen, result = set(), {}
+    copies = Counter(line.strip(" \t\r") for _, text in set(rows) for line in text.split("\n"))
     for doc_id, text in sorted(set(rows)):
         lines = text.split("\n")
         filled = [(n, line.strip(" \t\r")) for n, line in enumerate(lines) if line.strip(" \t\r")]
@@ -18,7 +22,8 @@ def brute_force(rows, min_lines, min_chars):
         for start in range(len(filled)):
             for end in range(start + 1, len(filled) + 1):
                 run = tuple(line for _, line in filled[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                is_long = len(run) >= min_lines or sum(map(len, run)) >= min_chars
+                if run in seen and (is_long or max(map(copies.get, run)) >= min_copies):
                     doomed.update(range(start, end))
                 seen.add(run)
         gone = {filled[at][0] for at in doomed}
@@ -41,7 +46,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(spark):
     assert [row.lcp for row in rows] == shared
 
 
-def test_agrees_with_brute_force_across_blocks_of_the_suffix_array(spark, monkeypatch):
+# Nearly all, some and none of the repeated lines are frequent.
+@pytest.mark.parametrize("min_copies", [line_dedup.MIN_COPIES, 80, 10_000])
+def test_agrees_with_brute_force_across_blocks_of_the_suffix_array(spark, monkeypatch, min_copies):
     monkeypatch.setattr(line_dedup, "_BLOCK_SLOTS", 5)
     draw = random.Random(3)
     pool = ["a", "b", " a\r", "c", "medium one", "medium two", "a line that is long enough", "", " "]
@@ -50,8 +57,17 @@ def test_agrees_with_brute_force_across_blocks_of_the_suffix_array(spark, monkey
         for n in range(40)
     ]
     rows += [(100 + n, rows[n % 3][1]) for n in range(9)] + [(200, "x\n" * 6)]
-    found = line_dedup.deduplicate_lines(documents(spark, rows), min_lines=3, min_chars=20)
-    assert {row.doc_id: row.text for row in found.collect()} == brute_force(rows, 3, 20)
+    found = line_dedup.deduplicate_lines(documents(spark, rows), 3, 20, min_copies)
+    assert {row.doc_id: row.text for row in found.collect()} == brute_force(rows, 3, 20, min_copies)
+
+
+def test_short_boilerplate_goes_while_a_chance_repeat_stays(spark):
+    rows = [(n, f"Before {n}\nShare this page\nAfter {n}") for n in range(3)]
+    by_chance = [(7, "Yes.\nSeven"), (8, "Eight\nYes."), (8, "Eight\nYes.")]
+    found = line_dedup.drop_repeated_lines(documents(spark, rows + by_chance))
+    assert sorted(map(tuple, found.select("doc_id", "text").collect())) == [
+        rows[0], (1, "Before 1\nAfter 1"), (2, "Before 2\nAfter 2"), *by_chance
+    ]
 
 
 def test_later_passages_go_while_short_lines_and_odd_rows_stay(spark):
