@@ -1,10 +1,12 @@
 """Find the licence of every file in a tree, from its own notice or the nearest licence file.
 
 Whole texts are searched for lines with legal words. Each such line, each header that several of
-them form, and the whole text of each licence file is a passage. Passages are matched to templates
-by the cosine of sparse TF-IDF vectors, which is a join on their terms. Inverse frequencies are
-taken over the templates, so a file's result does not depend on the rest of the corpus; words that
-no template has weigh most, and count against a match.
+them form, and the whole text of each licence file is a passage. A notice may open and close with
+lines that have no legal word, so the sentences, paragraphs and comment blocks around those lines
+and headers are passages too. Passages are matched to templates by the cosine of sparse TF-IDF
+vectors, which is a join on their terms. Inverse frequencies are taken over the templates, so a
+file's result does not depend on the rest of the corpus; words that no template has weigh most, and
+count against a match.
 
 The first one or two lines of a licence file are its title. A title that matches almost exactly
 settles the licence, because long licences quote others and bundled ones follow the project's own.
@@ -18,6 +20,8 @@ nothing. A grant beats "all rights reserved", then the higher cosine wins, then
 identifier. No licence is null. Long texts are searched whole; an empty table gives no rows.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +39,21 @@ UNRECOGNISED = "NOASSERTION"
 _ENDINGS = "txt|md|rst|lesser|lib|apache|bsd|gpl|mit"
 _LICENSE_FILE = rf"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/]*|\.({_ENDINGS}))?$"
 _TITLES = (r"\S.*", r"\S.*+\s++.*")
-_LEGAL_WORD = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistrib|warrant"
+_PHRASES = "rights reserved|public domain|released under|creative commons"
+_LEGAL_WORD = "(?i)licen[cs]|copyright|permission|redistrib|warrant|" + _PHRASES.replace(
+    " ", r"\W++"
+)
+_WRAPPED_PHRASE = "(?i)" + _PHRASES.replace(" ", r"[^\w\n]*+\n\W*+")
 _RESERVATION = r"(?i)all rights reserved"
 # The holder's name would only dilute the notice that follows it.
 _COPYRIGHT_CLAIM = r"(?i)(copyright (\(c\) |© )?|© ?)\d{4}[^.\n]*"
 _TERM = r"\d+\.\d+|[\p{L}\p{N}]+"
-# A header goes on over at most this many lines without a legal word.
+_WORDLESS = r"^[^\p{L}\p{N}]*+$"
+_COMMENT_MARK = r"^\s*+(?:/|<!)?([*/#;%!>-])"
+_COMMENT_OPENING = r"^\s*+(/\*|<!--)"
+_COMMENT_CLOSING = r"(\*/|-->)\s*+$"
+_SENTENCE_ENDING = r"[.!?][\"')]*+\s*+$"
+# Beyond its paragraph, a header goes on over at most this many lines without a legal word.
 _HEADER_GAP = 4
 _MATCH = ["license", "cosine"]
 
@@ -81,23 +94,44 @@ def scan_licenses(
 def _with_passages(files: DataFrame) -> DataFrame:
     """Number the files, and replace each one's text by its passages and titles."""
     lines = F.when(F.col("text").rlike(_LEGAL_WORD), F.split("text", "\n"))
-    legal = F.transform("lines", lambda line, at: F.when(line.rlike(_LEGAL_WORD), at))
 
-    def apart(step: int) -> Column:
-        """The legal lines whose neighbour on one side is too far off to share their header."""
-        return F.filter("legal", lambda number, at: F.coalesce(
-            F.abs(F.get("legal", at + step) - number) > _HEADER_GAP + 1, F.lit(True)
-        ))
+    def if_legal(line: Column, at: Column) -> Column:
+        with_next = F.concat_ws("\n", line, F.get("lines", at + 1))
+        return F.when(line.rlike(_LEGAL_WORD) | with_next.rlike(_WRAPPED_PHRASE), at)
+
+    def runs(apart: Callable[[Column, Column], Column]) -> Column:
+        """The spans of legal lines of which no two neighbours are apart."""
 
-    headers = F.zip_with(apart(-1), apart(1), lambda first, last: F.array_join(
-        F.slice("lines", first + 1, last - first + 1), "\n"
+        def edges(step: int) -> Column:
+            return F.filter("legal", lambda number, at: F.get("legal", at + step).isNull() | apart(
+                number, F.get("legal", at + step)
+            ))
+
+        return F.zip_with(edges(-1), edges(1), lambda first, last: _span(first, last + 1))
+
+    paragraphs = F.col("divisions")[0]
+    in_paragraphs = runs(lambda a, b: _block_of(a, paragraphs) != _block_of(b, paragraphs))
+    cores = F.concat(
+        runs(lambda a, b: F.abs(a - b) > _HEADER_GAP + 1),
+        F.flatten(F.transform(in_paragraphs, lambda core: _to_either_end(core, paragraphs))),
+        F.transform("legal", lambda number: _span(number, number + 1)),
+    )
+    widened = F.flatten(F.transform("divisions", lambda bounds: F.transform(
+        "cores", lambda core: _widen(core, bounds)
+    )))
+    excerpts = F.transform(F.array_union("cores", widened), lambda span: F.array_join(
+        F.slice("lines", span.start + 1, span.end - span.start), "\n"
     ))
-    single = F.transform("legal", lambda number: F.col("lines")[number])
-    reservations = F.transform(single, lambda line: F.regexp_substr(line, F.lit(_RESERVATION)))
-    found = F.coalesce(F.concat(headers, single, reservations), F.array())
+    reservations = F.transform("legal", lambda number: F.regexp_substr(
+        F.col("lines")[number], F.lit(_RESERVATION)
+    ))
+    found = F.coalesce(F.concat(excerpts, reservations), F.array())
     whole = F.when(F.col("is_license_file"), F.col("text"))
     titles = (F.regexp_substr(whole, F.lit(pattern)) for pattern in _TITLES)
-    return files.withColumn("lines", lines).withColumn("legal", F.array_compact(legal)).select(
+    legal = F.array_compact(F.transform("lines", if_legal))
+    files = files.withColumn("lines", lines).withColumn("legal", legal)
+    files = files.withColumn("divisions", _divisions(F.col("lines")))
+    return files.withColumn("cores", cores).select(
         F.monotonically_increasing_id().alias("file"),
         "doc_id",
         "path",
@@ -107,6 +141,55 @@ def _with_passages(files: DataFrame) -> DataFrame:
     )
 
 
+def _divisions(lines: Column) -> Column:
+    """Ways to divide lines into blocks, paragraphs first, each as its bounds from 0 to the end."""
+
+    def paragraph(before: Column, line: Column) -> Column:
+        fenced = before.rlike(_COMMENT_CLOSING) | line.rlike(_COMMENT_OPENING)
+        return before.rlike(_WORDLESS) | line.rlike(_WORDLESS) | fenced
+
+    def comment(before: Column, line: Column) -> Column:
+        old_mark, mark = (F.regexp_extract(one, _COMMENT_MARK, 1) for one in (before, line))
+        return (old_mark != mark) | ~before.rlike(r"\S") | ~line.rlike(r"\S")
+
+    def sentence(before: Column, line: Column) -> Column:
+        return paragraph(before, line) | before.rlike(_SENTENCE_ENDING)
+
+    def sentence_of_comment(before: Column, line: Column) -> Column:
+        return comment(before, line) | sentence(before, line)
+
+    def bounds(begins: Callable[[Column, Column], Column]) -> Column:
+        starts = F.transform(lines, lambda line, at: F.when(
+            (at == 0) | begins(F.get(lines, at - 1), line), at
+        ))
+        return F.array_append(F.array_compact(starts), F.size(lines))
+
+    return F.array(*map(bounds, (paragraph, comment, sentence, sentence_of_comment)))
+
+
+def _widen(span: Column, bounds: Column) -> Column:
+    """The span of all blocks that a span touches."""
+    return _span(bounds[_block_of(span.start, bounds)], bounds[_block_of(span.end - 1, bounds) + 1])
+
+
+def _to_either_end(span: Column, bounds: Column) -> Column:
+    """A span as it is and widened on one side only, for a notice that opens or closes a block."""
+    whole = _widen(span, bounds)
+    return F.array(span, _span(whole.start, span.end), _span(span.start, whole.end))
+
+
+def _block_of(number: Column, bounds: Column) -> Column:
+    """The block that holds a line, by binary search in the bounds."""
+    steps = F.lit([1 << power for power in reversed(range(31))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(bounds, at + step) <= number, at + step
+    ).otherwise(at))
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def _notices(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """Each file's best match. A passage that many files share is compared once."""
     numbered = F.posexplode(F.concat("titles", "passages")).alias("number", "text")

@@ -48,6 +48,31 @@ def test_notices_win_and_other_files_inherit_from_the_nearest_folder(spark):
     ]
 
 
+def test_every_template_is_matched_whole_however_it_is_wrapped(spark):
+    code = "\n".join(f"value_{n} = compute({n})" for n in range(12))
+    layouts = [
+        ("", "", ""),
+        (f"{code}\n", "# ", f"\n{code}"),
+        (f"{code}\n/*\n", " * ", f"\n */\n{code}"),
+        (f"{code}\n/*", "   ", f" */\n{code}"),
+        (f"{prose(1)}\n", "", f"\n\n{prose(2)}"),
+        ("// Copyright 2020 Someone. All rights reserved.\n//\n", "// ", f"\n//\n// {prose(3)}"),
+    ]
+    cases = [
+        (key, before + textwrap.indent(textwrap.fill(text, width), prefix) + after)
+        for key, text in TEMPLATES
+        for width in (max(27, *map(len, text.split())), 72)
+        for before, prefix, after in layouts
+    ]
+    found = sorted(scan(spark, [(n, None, text) for n, (_, text) in enumerate(cases)]))
+    assert [(row.license, row.cosine) for row in found] == [(key, 1) for key, _ in cases]
+
+
+def test_a_wrapped_notice_amid_prose_keeps_its_last_line(spark):
+    text = f"{prose(1)}\nThis work is licensed under\nCC BY-NC 4.0.\n{prose(2)}"
+    assert [row.license for row in scan(spark, [(1, "a.txt", text)])] == ["CC-BY-NC-4.0"]
+
+
 def test_the_cosine_is_that_of_tf_idf_vectors(spark):
     templates = spark.createDataFrame(
         [("A", "license alpha"), ("B", "license beta"), ("C", None)], "license string, text string"
