@@ -15,17 +15,16 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quintal import filesystem
 from quintal.errors import InputError
 from quintal.functions.calendar import month_key
-from quintal.scratch import scratch_folder
+from quintal.scratch import materialize, scratch_folder
 
 _FULL, _ADDED = "full", "added"
-_MAX_UPSERT_VERSIONS = 24
 _MONTH = "arrival_month"
 
 # RFC 4180 text that reads back exactly as written. Quoted line breaks make a CSV file
@@ -52,6 +51,15 @@ def _document_path(root: str, file_name: str, version: str) -> str:
     return f"{_folder(root, file_name.partition('.')[0], version)}/{file_name}"
 
 
+def _folders(root: str, name: str, versions: Sequence[str], table: dict) -> list[str]:
+    """The folders of a table in the given versions, and of the months kept from older ones."""
+    kept = table.get("kept_months", {})
+    return [
+        *(f"{_folder(root, name, version)}/{month}" for month, version in kept.items()),
+        *(_folder(root, name, version) for version in versions),
+    ]
+
+
 def _scan(
     spark: SparkSession, root: str, name: str, versions: Sequence[str], table: dict
 ) -> DataFrame:
@@ -61,7 +69,7 @@ def _scan(
         spark.read.format(table["format"])
         .options(basePath=f"{root}/{name}", **_READ_OPTIONS[table["format"]])
         .schema(schema)
-        .load([_folder(root, name, version) for version in versions])
+        .load(_folders(root, name, versions, table))
         .select(*schema.names)
     )
 
@@ -153,15 +161,30 @@ class Output:
     ) -> None:
         """Insert or replace rows of an output that holds just this table.
 
-        Only ``rows`` are written, and ``read`` lets them win over older rows with equal keys.
-        Now and then the changes are folded into a full version to keep reading cheap.
+        Stored rows with other keys are written again along with ``rows``, as plain Parquet. With
+        ``by_month`` that happens only to the months of ``rows``, and the others keep their folders;
+        the keys must then include ``arrival_date``.
         """
-        with self.append() as draft:
+        if by_month and "arrival_date" not in keys:
+            raise InputError("An upsert by month needs arrival_date among its keys.")
+        folders: dict[str, str] = {}
+        if self.exists():
+            rows, months = materialize(rows), None
+            # Appended versions may share a month, so those are rewritten whole.
+            if by_month and len(self._whole_versions()) == 1:
+                dated = rows.select(month_key("arrival_date")).distinct().collect()
+                if all(month is not None for (month,) in dated):
+                    months, folders = [month for (month,) in dated], self._month_folders(name)
+            stored = self.read(name, months=months)
+            same_key = [stored[key].eqNullSafe(rows[key]) for key in keys]
+            rows = rows.unionByName(stored.join(rows, same_key, "left_anti"))
+        with self.replace() as draft:
             (draft.write_by_month if by_month else draft.write_table)(name, rows)
-            draft.tables[name]["keys"] = list(keys)
+            if folders:
+                for month in months:
+                    folders.pop(f"{_MONTH}={month}", None)
+                draft.tables[name]["kept_months"] = folders
             draft.notes.update(notes)
-        if len(self.versions()) > _MAX_UPSERT_VERSIONS:
-            self.compact()
 
     def compact(self) -> None:
         """Rewrite Parquet tables that grew in many versions as one, which is cheaper to list.
@@ -186,13 +209,9 @@ class Output:
 
     def versions(self) -> list[str]:
         """The versions that make up the current state, oldest first. Any others may be archived."""
-        live: list[str] = []
-        for marker in self._markers():
-            version, _, kind = marker.partition(".")
-            if kind == _FULL:
-                live.clear()
-            live.append(version)
-        return live
+        tables = self._manifest()["tables"].values() if self.exists() else ()
+        kept = {version for table in tables for version in table.get("kept_months", {}).values()}
+        return sorted(kept.union(self._whole_versions()))
 
     def notes(self) -> dict[str, object]:
         """The notes of the newest version; empty if nothing has been published."""
@@ -204,7 +223,9 @@ class Output:
 
     def folders(self, name: str) -> list[str]:
         """Where the current files of a table lie, for tools that read them directly."""
-        return [_folder(self.root, name, version) for version in self.versions()]
+        if not self.exists():
+            return []
+        return _folders(self.root, name, self._whole_versions(), self._table(name))
 
     def read(
         self, name: str, after: str | None = None, months: Sequence[int] | None = None
@@ -213,15 +234,9 @@ class Output:
 
         Of a table that was written by month, only the given ``months`` are read, such as 202403.
         """
-        table = self._manifest()["tables"].get(name)
-        if table is None:
-            raise InputError(f"{self.root} has no table '{name}'.")
-        versions = self.versions()
-        rows = _scan(self.spark, self.root, name, versions, table)
+        rows = _scan(self.spark, self.root, name, self._whole_versions(), self._table(name))
         if months is not None:
             rows = rows.where(F.col(_MONTH).isin(list(months)))
-        if "keys" in table and len(versions) > 1:
-            rows = _newest_per_key(rows, table["keys"], versions[0])
         return (rows.where(F.col("version") > after) if after else rows).drop("version", _MONTH)
 
     def read_document(self, file_name: str) -> str:
@@ -238,6 +253,31 @@ class Output:
         manifest = json.dumps({"tables": draft.tables, "notes": draft.notes})
         filesystem.write_text(self.spark, f"{self.root}/_versions/{version}.{kind}", manifest)
 
+    def _table(self, name: str) -> dict:
+        table = self._manifest()["tables"].get(name)
+        if table is None:
+            raise InputError(f"{self.root} has no table '{name}'.")
+        if "keys" in table and len(self._whole_versions()) > 1:
+            raise InputError(f"{self.root} holds unmerged changes in an older layout; rebuild it.")
+        return table
+
+    def _whole_versions(self) -> list[str]:
+        """The newest full version and those appended to it."""
+        live: list[str] = []
+        for marker in self._markers():
+            version, _, kind = marker.partition(".")
+            if kind == _FULL:
+                live.clear()
+            live.append(version)
+        return live
+
+    def _month_folders(self, name: str) -> dict[str, str]:
+        """The version that holds each monthly folder of a table to which nothing was appended."""
+        (version,) = self._whole_versions()
+        listed = filesystem.list_names(self.spark, _folder(self.root, name, version))
+        own = {entry: version for entry in listed if entry.startswith(f"{_MONTH}=")}
+        return self._table(name).get("kept_months", {}) | own
+
     def _markers(self) -> list[str]:
         names = filesystem.list_names(self.spark, f"{self.root}/_versions")
         return [name for name in names if name.partition(".")[2] in (_FULL, _ADDED)]
@@ -256,16 +296,3 @@ class Output:
 def output_at(spark: SparkSession, output_dir: str | None) -> Output:
     """The output in a folder; without one, a new output that lasts as long as the application."""
     return Output(spark, output_dir or scratch_folder(spark, "output"))
-
-
-def _newest_per_key(rows: DataFrame, keys: list[str], base_version: str) -> DataFrame:
-    """Lay the later versions over the first, which is large and is never sorted or ranked."""
-    in_base = F.col("version") == base_version
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("version"))
-    changes = (
-        rows.where(~in_base)
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
-        .drop("age")
-    )
-    return changes.unionByName(rows.where(in_base).join(rows.where(~in_base), keys, "left_anti"))

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from quintal import cli, outputs, scratch
+from quintal import cli, scratch
 from quintal.errors import InputError, QuintalError
 from quintal.operators import cleaning
 from quintal.operators.validation import validate_quotes
@@ -41,16 +41,32 @@ def test_reading_what_was_never_published_is_an_error(spark, output):
         output.read("other")
 
 
-def test_upserts_win_over_older_rows_and_are_folded_in_time(spark, output, monkeypatch):
-    monkeypatch.setattr(outputs, "_MAX_UPSERT_VERSIONS", 3)
+def test_upserts_win_over_older_rows_and_leave_plain_parquet(spark, output):
     steps = [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"c": 3}, {"a": 4}, {"b": 5}]
     expected = {}
     for number, step in enumerate(steps):
         output.upsert("table", pairs(spark, **step), ["key"], step=number)
         expected |= step
         assert tuples(output.read("table")) == sorted(expected.items())
+        assert tuples(spark.read.parquet(*output.folders("table"))) == sorted(expected.items())
         assert output.notes() == {"step": number}
-    assert len(output.versions()) == 2
+    assert len(output.versions()) == 1
+
+
+def test_an_upsert_by_month_rewrites_only_its_own_months(spark, output):
+    january, february, leap_day = date(2024, 1, 5), date(2024, 2, 5), date(2024, 2, 29)
+    steps = [{january: 1, february: 1, leap_day: 1}, {february: 2}, {}, {date(2024, 3, 1): 3}]
+    expected = {}
+    for step in [*steps, {leap_day: 4}]:
+        changes = [{"arrival_date": day, "value": value} for day, value in step.items()]
+        rows = frame(spark, changes, "arrival_date date, value int")
+        output.upsert("table", rows, ["arrival_date"], by_month=True)
+        expected |= step
+        assert tuples(output.read("table")) == sorted(expected.items())
+        plain = spark.read.option("recursiveFileLookup", True).parquet(*output.folders("table"))
+        assert tuples(plain) == sorted(expected.items())
+    assert [int(version.partition("-")[0]) for version in output.versions()] == [1, 4, 5]
+    assert tuples(output.read("table", months=[202401])) == [(january, 1)]
 
 
 def test_compacting_keeps_rows_notes_and_months(spark, output):
