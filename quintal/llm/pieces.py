@@ -23,7 +23,7 @@ from quintal.llm.fragments import FragmentEncoder
 from quintal.llm.piece_model import MARKER, Kind, PieceModel
 from quintal.llm.workers import map_texts, prepare_session
 
-PARITY_SHARE = 0.02
+PARITY_SHARE = 1.0
 # These tasks hold two tokenizers and decode as well, so they take less of everything else.
 _REMEMBERED_FRAGMENTS = 160_000
 _SLICE_SIZE = 512 << 10
@@ -99,9 +99,9 @@ def encode(
     """Per row: doc_id, ids, n_tokens, round_trip and parity.
 
     Every text is decoded again, and ``round_trip`` says whether it came back unchanged; it does
-    not if the model normalises it, or if it holds the space marker. ``parity_share`` of the texts,
-    drawn by their hash, also go through the much slower SentencePiece library. ``parity`` says
-    whether both directions agree with it, and is null for the others.
+    not if the model normalises it, or if it holds the space marker. Every text also goes whole
+    through the SentencePiece library, and ``parity`` says whether both directions agree with it.
+    A ``parity_share`` below 1 draws the texts for that by their hash, and leaves the others null.
     """
     shared = documents.sparkSession.sparkContext.broadcast(codec)
 
@@ -109,8 +109,10 @@ def encode(
         ids = shared.value.encode(rows["text"])
         decoded = shared.value.decode(ids)
         parity = [None] * len(rows)
+        flat, bounds = unpack_lists(ids)
         for at in pc.indices_nonzero(rows["drawn"]).to_pylist():
-            values = (column[at].as_py() for column in (rows["text"], ids, decoded))
+            own = flat[bounds[at] : bounds[at + 1]].tolist()
+            values = rows["text"][at].as_py(), own, decoded[at].as_py()
             parity[at] = shared.value.agrees_with_sentencepiece(*values)
         return pa.record_batch({
             "doc_id": rows["doc_id"],

@@ -16,7 +16,7 @@ from quintal.llm import pieces, queries
 from quintal.llm.fragments import tokenizer_file
 from quintal.llm.piece_model import PieceModel, _fields
 from tests.llm.awkward_text import AWKWARD_TEXTS
-from tests.llm.corpora import documents, named, odd_rows
+from tests.llm.corpora import documents, named, odd_rows, prose
 
 # Fields appended to a protocol buffer override earlier ones, which turns one model into others.
 VARIANTS = {
@@ -104,6 +104,12 @@ def test_odd_documents_make_the_round_trip(spark):
     assert sorted(map(tuple, pieces.decode(encoded, codec).collect())) == sorted(named(rows))
 
 
+def test_every_text_is_compared_with_sentencepiece(spark):
+    rows = [(n, prose(n)) for n in range(50)]
+    encoded = pieces.encode(documents(spark, rows), queries.piece_codec())
+    assert [row.parity for row in encoded.collect()] == [True] * len(rows)
+
+
 def test_odd_ids_decode_to_something_defined(spark):
     lone_byte = 3 + 0xE6
     rows = [(1, None), (2, [1, 2]), (3, [None, 10**12]), (4, [lone_byte])]
