@@ -2,6 +2,9 @@
 
 The embeddings of the preceding units, each through the matrix of its position, add up to a
 predicted embedding. A unit's score is its own embedding's product with that, plus its bias.
+
+Tokens that are predicted as one unit can still differ as context: each may have an input embedding
+of its own, which is learnt as an offset from that of its unit.
 """
 
 from typing import NamedTuple
@@ -17,7 +20,7 @@ _LEARNING_RATE = 0.1
 
 
 class Parameters(NamedTuple):
-    """``inputs`` has one more row than there are units, for the places before a text begins."""
+    """``inputs`` has rows for the units, for the places before a text begins, and for tokens."""
 
     inputs: np.ndarray
     positions: np.ndarray
@@ -25,11 +28,14 @@ class Parameters(NamedTuple):
     biases: np.ndarray
 
     @classmethod
-    def initial(cls, noise: np.ndarray, context: int, dimensions: int, seed: int) -> "Parameters":
+    def initial(
+        cls, noise: np.ndarray, tokens: int, context: int, dimensions: int, seed: int
+    ) -> "Parameters":
         """A model that predicts the noise distribution whatever came before."""
         random = np.random.default_rng(seed)
+        of_units = random.normal(0, 0.1, (len(noise) + 1, dimensions))
         parts = (
-            random.normal(0, 0.1, (len(noise) + 1, dimensions)),
+            np.vstack([of_units, np.zeros((tokens, dimensions))]),
             np.tile(np.eye(dimensions), (context, 1)),
             np.zeros((len(noise), dimensions)),
             np.log(noise),
@@ -45,15 +51,21 @@ class Parameters(NamedTuple):
         pieces = np.split(flat.astype(np.float32), np.cumsum([part.size for part in self]))
         return Parameters(*(piece.reshape(part.shape) for piece, part in zip(pieces, self)))
 
-    def histories(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each unit, those before it in the same text, nearest first."""
+    def histories(self, inputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each token, the input rows of those before it in the same text, nearest first."""
         start_marker, context = len(self.outputs), len(self.positions) // self.inputs.shape[1]
-        preceding = np.arange(len(units)) - bounds[owners(bounds)]
+        preceding = np.arange(len(inputs)) - bounds[owners(bounds)]
         return np.column_stack([
-            np.where(preceding >= back, np.roll(units, back), start_marker)
+            np.where(preceding >= back, np.roll(inputs, back), start_marker)
             for back in range(1, context + 1)
         ])
 
+    def with_offsets_applied(self, token_units: np.ndarray) -> "Parameters":
+        """The model to score with, in which a token's row is its whole embedding."""
+        inputs = self.inputs.copy()
+        inputs[len(self.outputs) + 1 :] += inputs[token_units]
+        return self._replace(inputs=inputs)
+
     def log_probabilities(self, histories: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The natural log of each unit's probability, normalised over all units."""
         result = np.empty(len(units))
@@ -103,30 +115,56 @@ class Trainer:
     """AdaGrad over shuffled minibatches, the examples of which share their noise samples.
 
     ``squares`` holds the squared gradients summed so far, in the shapes of the model.
+    ``token_units`` names the unit of each token that has an input row. A step reads and changes
+    only the rows of its own tokens, so its cost does not depend on how many there are.
     """
 
-    def __init__(self, model: Parameters, squares: Parameters, noise: np.ndarray, seed: list[int]):
+    def __init__(
+        self,
+        model: Parameters,
+        squares: Parameters,
+        noise: np.ndarray,
+        token_units: np.ndarray,
+        seed: list[int],
+    ):
         self.model = model.with_values(model.flat())
         self.squares = model.with_values(squares.flat())
         self.examples = 0
         self._noise = noise
+        self._shared_rows = np.arange(len(noise) + 1)
+        self._unit_rows = np.append(self._shared_rows, token_units)
         self._random = np.random.default_rng(seed)
 
-    def learn(self, units: np.ndarray, bounds: np.ndarray) -> None:
-        """Train once on every unit of the texts between the bounds."""
+    def learn(self, inputs: np.ndarray, units: np.ndarray, bounds: np.ndarray) -> None:
+        """Train once on every token of the texts between the bounds, by its input row and unit."""
         order, noise = self._random.permutation(len(units)), self._noise
-        histories, units = self.model.histories(units, bounds).take(order, axis=0), units[order]
+        histories, units = self.model.histories(inputs, bounds).take(order, axis=0), units[order]
         starts = range(0, len(units), _STEP_EXAMPLES)
         draws = self._random.choice(len(noise), (len(starts), NOISE_SAMPLES), p=noise)
         for start, drawn in zip(starts, draws):
             some = slice(start, start + _STEP_EXAMPLES)
-            step = contrastive_gradient(self.model, histories[some], units[some], drawn, noise)
-            for values, squares, gradient in zip(self.model, self.squares, step):
+            rows, step = self._gradient(histories[some], units[some], drawn)
+            places = rows, ..., ..., ...
+            for values, squares, gradient, at in zip(self.model, self.squares, step, places):
                 gradient = gradient.astype(np.float32) / _STEP_EXAMPLES
-                squares += gradient * gradient
-                values -= _LEARNING_RATE * gradient / np.sqrt(squares + 1e-5)
+                squares[at] = summed = squares[at] + gradient * gradient
+                values[at] -= _LEARNING_RATE * gradient / np.sqrt(summed + 1e-5)
         self.examples += len(units)
 
+    def _gradient(
+        self, histories: np.ndarray, units: np.ndarray, drawn: np.ndarray
+    ) -> tuple[np.ndarray, Parameters]:
+        """The input rows that a minibatch can change, and its gradient with just those rows."""
+        rows, renumbered = np.unique(histories, return_inverse=True)
+        unit_rows, first_own = self._unit_rows[rows], rows.searchsorted(len(self._shared_rows))
+        inputs = self.model.inputs.take(unit_rows, axis=0)
+        inputs[first_own:] += self.model.inputs.take(rows[first_own:], axis=0)
+        reduced = self.model._replace(inputs=inputs)
+        step = contrastive_gradient(reduced, renumbered, units, drawn, self._noise)
+        by_unit = _sum_by(unit_rows, step.inputs, len(self._shared_rows))
+        by_input = np.vstack([by_unit, step.inputs[first_own:]])
+        return np.append(self._shared_rows, rows[first_own:]), step._replace(inputs=by_input)
+
 
 def _sum_by(numbers: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     columns = np.asarray(rows.T, np.float64, order="C")

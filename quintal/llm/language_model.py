@@ -7,7 +7,8 @@ character. Within its unit a token has the share count / mass, and each class re
 unseen tokens, as much as it has tokens seen once. The probabilities of all tokens add up to 1.
 
 Only the head of the vocabulary, a fixed number of short tokens, is broadcast. All other tokens get
-their counts from a join, in which no key is hot because the hot ones are in the head.
+their counts from a join, in which no key is hot because the hot ones are in the head. As context,
+every token of the head has an embedding of its own; the others have that of their class.
 
 Odd input: documents are read as ``quintal.llm.documents`` describes. Each row is counted and scored
 whole, repeated or not. A null or empty text is the end token alone. Equally frequent tokens rank
@@ -56,6 +57,7 @@ class Lexicon:
 
     The units are the end token, the ``words``, the ``classes`` of one shape each, and a last class
     for all remaining tokens. ``masses`` is the weight of each unit; ``unseen`` of it is reserved.
+    ``token_units`` has the class of each token of the head that is not one of the ``words``.
     """
 
     def __init__(self, head: pa.Table, words: pa.Table, classes: pa.Table, texts_seen: int):
@@ -65,30 +67,42 @@ class Lexicon:
         self._texts_seen = texts_seen
         self._words = pa.array(words["token"].to_pylist(), pa.string())
         self._shapes = classes["shape"].combine_chunks()[:-1]
-        self._counts = dict(zip(head["token"].to_numpy(), head["count"].to_numpy().tolist()))
+        self._ranks = {token: rank for rank, token in enumerate(head["token"].to_numpy())}
+        self._counts = np.append(head["count"].to_numpy(), -1)
+        self.token_units = self._units(pa.array(list(self._ranks)[len(words) :], pa.string()))
 
     def tokenize(self, column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
         """The tokens of texts with their end tokens, their units, and the bounds between texts."""
         words, bounds = split_words(pc.ascii_lower(column))
         coded = words.dictionary_encode()
         distinct = coded.dictionary
-        shapes = pc.binary_join_element_wise(
-            pc.utf8_slice_codeunits(distinct, 0, 1), pc.utf8_slice_codeunits(distinct, -1), ""
-        )
-        as_class = pc.index_in(shapes, self._shapes).fill_null(len(self._shapes))
-        units = pc.coalesce(pc.index_in(distinct, self._words), pc.add(as_class, len(self._words)))
         codes = np.insert(coded.indices.to_numpy(), bounds[1:], len(distinct))
         return (
             pa.DictionaryArray.from_arrays(codes, pa.concat_arrays([distinct, pa.array([END])])),
-            np.append(units.to_numpy() + 1, 0)[codes],
+            np.append(self._units(distinct), 0)[codes],
             bounds + np.arange(len(bounds)),
         )
 
-    def head_counts(self, tokens: pa.DictionaryArray) -> np.ndarray:
-        """The training count of each token of the head, and -1 for any other."""
+    def look_up(
+        self, tokens: pa.DictionaryArray, units: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's input row and training count; outside the head, its unit's row and -1."""
         distinct = tokens.dictionary.to_numpy(zero_copy_only=False)
-        counts = [self._counts.get(token, -1) for token in distinct[:-1]]
-        return np.array([*counts, self._texts_seen])[tokens.indices.to_numpy()]
+        ranks = np.array([self._ranks.get(token, -1) for token in distinct], np.int32)
+        ranks = ranks[tokens.indices.to_numpy()]
+        own_rows = ranks + (len(self.masses) + 1 - len(self._words))
+        return (
+            np.where(ranks >= len(self._words), own_rows, units),
+            np.where(units == 0, self._texts_seen, self._counts[ranks]),
+        )
+
+    def _units(self, words: pa.Array) -> np.ndarray:
+        shapes = pc.binary_join_element_wise(
+            pc.utf8_slice_codeunits(words, 0, 1), pc.utf8_slice_codeunits(words, -1), ""
+        )
+        as_class = pc.index_in(shapes, self._shapes).fill_null(len(self._shapes))
+        units = pc.coalesce(pc.index_in(words, self._words), pc.add(as_class, len(self._words)))
+        return units.to_numpy() + 1
 
 
 @dataclass(frozen=True)
@@ -154,10 +168,10 @@ class LanguageModel:
         def work(rows: pa.RecordBatch) -> pa.RecordBatch:
             lexicon, model = shared.value
             tokens, units, bounds = lexicon.tokenize(rows["text"])
-            counts = lexicon.head_counts(tokens)
+            inputs, counts = lexicon.look_up(tokens, units)
             rare = counts < 0
             weights = np.where(rare, lexicon.unseen[units], np.maximum(counts, 1))
-            of_unit = model.log_probabilities(model.histories(units, bounds), units) / np.log(10)
+            of_unit = model.log_probabilities(model.histories(inputs, bounds), units) / np.log(10)
             listed = pa.StructArray.from_arrays(
                 [tokens.filter(rare).dictionary_decode(), weights[rare].astype(np.int64)],
                 ["token", "assumed"],
@@ -239,33 +253,51 @@ def _least_head_count(tokens: DataFrame, head_tokens: int) -> int:
 
 
 def _fit(corpus: DataFrame, lexicon: Lexicon, settings: Settings) -> Parameters:
-    noise = lexicon.masses / lexicon.masses.sum()
-    model = Parameters.initial(noise, settings.context, settings.dimensions, settings.seed)
+    noise, width = lexicon.masses / lexicon.masses.sum(), 2 * settings.dimensions
+    model = Parameters.initial(
+        noise, len(lexicon.token_units), settings.context, settings.dimensions, settings.seed
+    )
     state = model, model.with_values(np.zeros_like(model.flat()))
-    shared = corpus.sparkSession.sparkContext.broadcast(lexicon)
+    broadcast = corpus.sparkSession.sparkContext.broadcast
+    shared = broadcast(lexicon)
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(sum(PHASE_SHARES)))
     for first, share in zip(bounds_of(PHASE_SHARES).tolist(), PHASE_SHARES):
+        start = broadcast(state)
 
-        def train(batches: Iterator[pa.RecordBatch], state=state, seed=(settings.seed, first)):
-            trainer = Trainer(*state, noise, [*seed, TaskContext.get().partitionId()])
+        def train(batches: Iterator[pa.RecordBatch], start=start, seed=(settings.seed, first)):
+            seed = [*seed, TaskContext.get().partitionId()]
+            trainer = Trainer(*start.value, noise, shared.value.token_units, seed)
             for rows in text_slices(batches):
-                trainer.learn(*shared.value.tokenize(rows["text"])[1:])
-            if trainer.examples:
-                values = np.append(trainer.model.flat(), trainer.squares.flat())
-                yield pa.record_batch({"examples": [trainer.examples], "values": [values]})
+                tokens, units, bounds = shared.value.tokenize(rows["text"])
+                trainer.learn(shared.value.look_up(tokens, units)[0], units, bounds)
+            trained = _as_rows(trainer.model, trainer.squares)
+            changed = np.flatnonzero((trained != _as_rows(*start.value)).any(axis=1))
+            yield pa.record_batch({
+                "place": changed,
+                "examples": np.full(len(changed), trainer.examples),
+                "values": as_lists(trained[changed].ravel(), np.arange(len(changed) + 1) * width),
+            })
 
         dealt = corpus.where(lot.between(first, first + share - 1)).select("text")
-        means = _weighted_mean(dealt.mapInArrow(train, "examples long, values array<float>"))
-        if len(means):
-            state = tuple(map(model.with_values, np.split(means, 2)))
-    return state[0]
-
-
-def _weighted_mean(copies: DataFrame) -> np.ndarray:
-    """Average the tasks' vectors in Spark, so that only one of them is ever collected."""
-    means = (
-        copies.select("examples", F.posexplode("values").alias("place", "value"))
-        .groupBy("place")
-        .agg(F.sum(F.col("value").cast("double") * F.col("examples")) / F.sum("examples"))
-    )
-    return means.toArrow().sort_by("place").column(1).to_numpy()
+        copies = dealt.mapInArrow(train, "place long, examples long, values array<float>")
+        places, means = _weighted_means(copies, width)
+        start.unpersist()
+        merged = _as_rows(*state)
+        merged[places] = means
+        state = tuple(model.with_values(half.ravel()) for half in np.hsplit(merged, 2))
+    return state[0].with_offsets_applied(lexicon.token_units)
+
+
+def _as_rows(model: Parameters, squares: Parameters) -> np.ndarray:
+    """All parameters in rows as wide as an embedding, each followed by its squares."""
+    width = model.inputs.shape[1]
+    flat = model.flat(), squares.flat()
+    return np.hstack([np.pad(one, (0, -len(one) % width)).reshape(-1, width) for one in flat])
+
+
+def _weighted_means(copies: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Average each row over the tasks that changed it, in Spark, so that it is collected once."""
+    sums = (F.sum(F.col("values")[at].cast("double") * F.col("examples")) for at in range(width))
+    means = F.array(*((total / F.sum("examples")).cast("float") for total in sums))
+    table = copies.groupBy("place").agg(means.alias("means")).toArrow()
+    return table["place"].to_numpy(), pc.list_flatten(table["means"]).to_numpy().reshape(-1, width)

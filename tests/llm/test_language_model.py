@@ -49,8 +49,9 @@ def test_scores_agree_with_brute_force(spark, training, model):
         assert (row.n_tokens, row.n_known) == (len(seen), np.count_nonzero(seen))
         base = np.log10((seen + 1) / (counts.total() + len(counts) + 1)).sum()
         assert row.base_score == pytest.approx(base, rel=1e-11)
-        _, units, bounds = lexicon.tokenize(pa.array([text]))
-        of_unit = np.exp(network.log_probabilities(network.histories(units, bounds), units))
+        coded, units, bounds = lexicon.tokenize(pa.array([text]))
+        inputs, _ = lexicon.look_up(coded, units)
+        of_unit = np.exp(network.log_probabilities(network.histories(inputs, bounds), units))
         within = np.where(seen, seen, lexicon.unseen[units]) / lexicon.masses[units]
         assert row.score == pytest.approx(np.log10(of_unit * within).sum(), rel=1e-5)
 
@@ -73,6 +74,17 @@ def test_word_order_is_learnt(spark, model):
     assert mixed.score < ordered.base_score < 2 * ordered.score
 
 
+def test_words_of_one_class_differ_as_context(spark):
+    draw = random.Random(4)
+    rows = [(n, " ".join(draw.choices(["cat purrs", "cot creaks"], k=300))) for n in range(300)]
+    trained = LanguageModel.train(documents(spark, rows), Settings(word_units=0))
+    _, units, _ = trained.lexicon.tokenize(pa.array(["cat cot"]))
+    assert units[0] == units[1]
+    texts = [(1, "cat purrs cot creaks"), (2, "cot purrs cat creaks")]
+    usual, swapped = sorted(trained.score(documents(spark, texts)).collect())
+    assert usual.score > swapped.score + 1
+
+
 def test_the_gradient_is_that_of_the_contrastive_loss():
     draw, noise = np.random.default_rng(10), np.array([0.1, 0.2, 0.3, 0.4])
     model = Parameters(*(draw.normal(size=shape) for shape in [(5, 3), (6, 3), (4, 3), 4]))
