@@ -22,7 +22,7 @@ from quintal.scratch import broadcast_if_small
 # The key of a series with its most distinctive column first, which is the one sorts compare fast.
 SERIES_KEY = ("market", "district", "state", "commodity")
 SERIES_DAY_KEY = (*SERIES_KEY, "arrival_date")
-_FINGERPRINT = ("series_high", "series_low")
+FINGERPRINT = ("series_high", "series_low")
 
 
 def with_features(quotes: DataFrame) -> DataFrame:
@@ -67,11 +67,11 @@ def with_volatility(
     """
     key = ["series_day", "series_low"]
     series_day = F.xxhash64("series_high", "arrival_date").alias("series_day")
-    days = _fingerprinted(quotes if history is None else history)
-    days = days.groupBy(*_FINGERPRINT, "arrival_date").agg(price_total().alias("total"))
-    levels = rolling_levels(days, _FINGERPRINT).select(series_day, "series_low", "rolling_30d_avg")
-    keyed = _fingerprinted(quotes.drop("rolling_30d_avg")).select("*", series_day)
-    levelled = keyed.join(levels.hint("merge"), key, "left").drop("series_day", *_FINGERPRINT)
+    days = fingerprinted(quotes if history is None else history)
+    days = days.groupBy(*FINGERPRINT, "arrival_date").agg(price_total().alias("total"))
+    levels = rolling_levels(days, FINGERPRINT).select(series_day, "series_low", "rolling_30d_avg")
+    keyed = fingerprinted(quotes.drop("rolling_30d_avg")).select("*", series_day)
+    levelled = keyed.join(levels.hint("merge"), key, "left").drop("series_day", *FINGERPRINT)
     return _with_deviation(levelled, limit_pct)
 
 
@@ -123,15 +123,15 @@ def in_order(enriched: DataFrame, order: Sequence[str]) -> DataFrame:
     return with_features(ordered).withColumn("anomaly_flag", flag(anomalous))
 
 
+def fingerprinted(quotes: DataFrame) -> DataFrame:
+    """Add a 128-bit hash of the series, which shuffles and sorts far faster than its four names."""
+    parts = [part for name in SERIES_KEY for part in (F.col(name), F.isnull(name))]
+    return quotes.withColumns({half: F.xxhash64(F.lit(half), *parts) for half in FINGERPRINT})
+
+
 def _with_deviation(levelled: DataFrame, limit_pct: float) -> DataFrame:
     deviation = deviation_pct(F.col("modal_price"), F.col("rolling_30d_avg"))
     return levelled.withColumns({
         "price_deviation_pct": deviation,
         "price_volatility_flag": flag(is_volatile(deviation, limit_pct)),
     })
-
-
-def _fingerprinted(quotes: DataFrame) -> DataFrame:
-    """Add a 128-bit hash of the series, which shuffles and sorts far faster than its four names."""
-    parts = [part for name in SERIES_KEY for part in (F.col(name), F.isnull(name))]
-    return quotes.withColumns({half: F.xxhash64(F.lit(half), *parts) for half in _FINGERPRINT})

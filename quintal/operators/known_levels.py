@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from quintal.functions.averages import mean_of, merged_total, price_total
 from quintal.functions.checks import deviation_pct, is_volatile
-from quintal.operators.enrichment import SERIES_DAY_KEY, SERIES_KEY
+from quintal.operators.enrichment import FINGERPRINT, SERIES_DAY_KEY, fingerprinted
+from quintal.operators.sieve import possibly_among
 from quintal.rules import ROLLING_DAYS, VOLATILITY_PCT
 from quintal.schema import SERIES_DAY
+from quintal.scratch import materialize
 
-_LOAD_KEY = (*SERIES_DAY_KEY, "loaded_at")
-_BLOCK_KEY = (*SERIES_KEY, "block")
+_LOAD_KEY = (*FINGERPRINT, "arrival_date", "loaded_at")
+_BLOCK_KEY = (*FINGERPRINT, "block")
+_EXTREMES = ("lowest", "highest")
 
 
 def load_totals(records: DataFrame) -> DataFrame:
-    """The ``total`` of modal prices that each load added to each series and day."""
-    return records.groupBy(*_LOAD_KEY).agg(price_total().alias("total"))
+    """The ``total`` and extremes of the modal prices that each load added to a series and day."""
+    return records.groupBy(*SERIES_DAY_KEY, "loaded_at").agg(
+        price_total().alias("total"),
+        F.min("modal_price").alias("lowest"),
+        F.max("modal_price").alias("highest"),
+    )
 
 
 def known_levels(loads: DataFrame, earlier_loads: DataFrame | None = None) -> DataFrame:
@@ -24,7 +31,8 @@ def known_levels(loads: DataFrame, earlier_loads: DataFrame | None = None) -> Da
     Days are cut into blocks of 30, and a load goes to its own block and the next, which between
     them hold every window that it affects. Within a block, loads are replayed in time order as
     changes to their day's mean, with one running sum for each of the 30 windows and a bit for each
-    quoted day. The work is linear: loads are never paired with each other.
+    quoted day. The work is linear: loads are never paired with each other. A series goes by its
+    fingerprint, also in the result.
     """
     events = _in_blocks(loads).withColumn("asked", F.col("offset") >= 0)
     if earlier_loads is not None:
@@ -50,17 +58,26 @@ def known_levels(loads: DataFrame, earlier_loads: DataFrame | None = None) -> Da
     return (
         changes.withColumns({"window_sum": F.get(F.array(*sums), "offset"), "quoted": quoted})
         .where("asked")
-        .select(*_LOAD_KEY, (F.col("window_sum") / days).alias("known_30d_avg"))
+        .withColumn("arrival_date", F.expr(f"date_from_unix_date(block * {ROLLING_DAYS} + offset)"))
+        .select(*_LOAD_KEY, *_EXTREMES, (F.col("window_sum") / days).alias("known_30d_avg"))
     )
 
 
 def volatility_alerts(
     records: DataFrame, levels: DataFrame, limit_pct: float = VOLATILITY_PCT
 ) -> DataFrame:
-    """The quotes that stray beyond the limit from their row of ``known_levels``."""
-    deviation = deviation_pct(F.col("modal_price"), F.col("known_30d_avg"))
+    """The quotes that stray beyond the limit from their row of ``known_levels``.
+
+    If any price of a load strays, one of its extremes does. Other loads' quotes are not shuffled.
+    """
+    level = F.col("known_30d_avg")
+    low, high = (is_volatile(deviation_pct(F.col(name), level), limit_pct) for name in _EXTREMES)
+    straying = materialize(levels.where(low | high).drop(*_EXTREMES))
+    keyed = fingerprinted(records.dropna(subset=list(SERIES_DAY)))
+    deviation = deviation_pct(F.col("modal_price"), level)
     return (
-        records.join(levels.hint("merge"), list(_LOAD_KEY))
+        possibly_among(keyed, straying, F.struct(*_LOAD_KEY))
+        .join(straying.hint("merge"), list(_LOAD_KEY))
         .where(is_volatile(deviation, limit_pct))
         .select(
             "price_record_id",
@@ -76,8 +93,11 @@ def _in_blocks(loads: DataFrame) -> DataFrame:
     """Each load in its own block and the next; ``offset`` counts days from the block's first."""
     day = F.unix_date("arrival_date")
     own = F.floor(day / ROLLING_DAYS).cast("int")
+    extremes = (F.when(F.col("offset") >= 0, F.col(name)).alias(name) for name in _EXTREMES)
     return (
-        loads.withColumn("block", F.explode(F.array(own, own + 1)))
+        fingerprinted(loads)
+        .withColumn("block", F.explode(F.array(own, own + 1)))
         .withColumn("offset", day - F.col("block") * ROLLING_DAYS)
         .where(F.col("offset") > -ROLLING_DAYS)
+        .select(*_BLOCK_KEY, "offset", "loaded_at", "total", *extremes)
     )

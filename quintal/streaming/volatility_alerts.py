@@ -21,7 +21,7 @@ def raise_alerts(inbox: str, output: Output, limit_pct: float = VOLATILITY_PCT)
         if is_stored(output, batch_id):
             return
         with output.append() as draft:
-            draft.write_by_month("history", known_levels.load_totals(records))
+            draft.write_by_month("history", known_levels.load_totals(records), gather=False)
             loads, earlier = draft.read("history"), None
             if output.exists():
                 near = merging.near_dates(loads, days_before=ROLLING_DAYS - 1)
