@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quintal.outputs import Output
 from quintal.schema import Schema, ddl
+from quintal.session import fit_tasks_to
 
 
 def read_inbox(spark: SparkSession, inbox: str, declared: Schema) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream. None is too old to be read."""
+    fit_tasks_to(spark, inbox)
     return spark.readStream.schema(ddl(declared)).option("maxFileAge", "36500d").parquet(inbox)
 
 
