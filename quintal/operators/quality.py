@@ -8,6 +8,7 @@ from quintal.functions.parsing import is_decimal, parse_date
 from quintal.operators import cleaning
 from quintal.operators.series import holdout_days
 from quintal.operators.staging import NOT_NULL_QUOTE_COLUMNS, staged_text
+from quintal.operators.sieve import possibly_among
 from quintal.rules import (
     DEFAULT_RULES,
     LIVE_PREFIX,
@@ -96,11 +97,16 @@ def constraint_violations(raw: DataFrame) -> DataFrame:
 
 
 def grain_conflicts(quotes: DataFrame) -> DataFrame:
-    """Groups with more than one quote per market, commodity, variety, grade and day."""
+    """Groups with more than one quote per market, commodity, variety, grade and day.
+
+    Most quotes are alone in their group. Counting hashes first spares them the wide shuffles.
+    """
     grain = [*TEXT_COLUMNS, "arrival_date"]
+    hashed = quotes.fillna(UNKNOWN, ["variety", "grade"]).withColumn("grain", F.xxhash64(*grain))
+    repeated = hashed.groupBy("grain").count().where("count > 1")
     versions = F.count_distinct(F.struct(*PRICE_COLUMNS))
     return (
-        quotes.fillna(UNKNOWN, ["variety", "grade"])
+        possibly_among(hashed, repeated, "grain")
         .groupBy(*grain)
         .agg(
             F.count("*").alias("entries"),
