@@ -24,7 +24,9 @@ _SCORED_COLUMNS = ("price_record_id", "commodity", "arrival_date", "modal_price"
 def store_levels(records: DataFrame, output: Output) -> None:
     """Replace the table ``levels`` by the 30-day levels of the records."""
     levels = enrichment.market_levels(records).select(*_LEVEL_COLUMNS)
-    output.publish("levels", levels, by_month=True, loaded_through=merging.latest_load(records))
+    with output.replace() as draft:
+        draft.write_by_month("levels", levels, gather=False)
+        draft.notes["loaded_through"] = merging.latest_load(records)
 
 
 def refresh_levels(records: DataFrame, output: Output) -> DataFrame:
