@@ -16,6 +16,7 @@ by their spelling. With nothing to learn from, all tokens are unseen. No documen
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ END = ""
 PHASE_SHARES = (1, 3, 12)
 _LONGEST_HEAD_TOKEN = 64
 _COUNTS_PER_MERGE = 1_000_000
+_ROWS_PER_BLOCK = 1024
+_BLOCKS = "block long, examples long, places binary, values binary"
 
 
 @dataclass(frozen=True)
@@ -253,7 +256,7 @@ def _least_head_count(tokens: DataFrame, head_tokens: int) -> int:
 
 
 def _fit(corpus: DataFrame, lexicon: Lexicon, settings: Settings) -> Parameters:
-    noise, width = lexicon.masses / lexicon.masses.sum(), 2 * settings.dimensions
+    noise = lexicon.masses / lexicon.masses.sum()
     model = Parameters.initial(
         noise, len(lexicon.token_units), settings.context, settings.dimensions, settings.seed
     )
@@ -263,8 +266,12 @@ def _fit(corpus: DataFrame, lexicon: Lexicon, settings: Settings) -> Parameters:
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(sum(PHASE_SHARES)))
     for first, share in zip(bounds_of(PHASE_SHARES).tolist(), PHASE_SHARES):
         start = broadcast(state)
+        # Only a further phase needs the squares.
+        width = settings.dimensions * (1 if first + share == sum(PHASE_SHARES) else 2)
 
-        def train(batches: Iterator[pa.RecordBatch], start=start, seed=(settings.seed, first)):
+        def train(
+            batches: Iterator[pa.RecordBatch], start=start, seed=(settings.seed, first), width=width
+        ):
             seed = [*seed, TaskContext.get().partitionId()]
             trainer = Trainer(*start.value, noise, shared.value.token_units, seed)
             for rows in text_slices(batches):
@@ -272,18 +279,13 @@ def _fit(corpus: DataFrame, lexicon: Lexicon, settings: Settings) -> Parameters:
                 trainer.learn(shared.value.look_up(tokens, units)[0], units, bounds)
             trained = _as_rows(trainer.model, trainer.squares)
             changed = np.flatnonzero((trained != _as_rows(*start.value)).any(axis=1))
-            yield pa.record_batch({
-                "place": changed,
-                "examples": np.full(len(changed), trainer.examples),
-                "values": as_lists(trained[changed].ravel(), np.arange(len(changed) + 1) * width),
-            })
+            yield _in_blocks(changed, trained[changed, :width], trainer.examples)
 
         dealt = corpus.where(lot.between(first, first + share - 1)).select("text")
-        copies = dealt.mapInArrow(train, "place long, examples long, values array<float>")
-        places, means = _weighted_means(copies, width)
+        places, means = _weighted_means(dealt.mapInArrow(train, _BLOCKS), width)
         start.unpersist()
         merged = _as_rows(*state)
-        merged[places] = means
+        merged[places, :width] = means
         state = tuple(model.with_values(half.ravel()) for half in np.hsplit(merged, 2))
     return state[0].with_offsets_applied(lexicon.token_units)
 
@@ -295,9 +297,40 @@ def _as_rows(model: Parameters, squares: Parameters) -> np.ndarray:
     return np.hstack([np.pad(one, (0, -len(one) % width)).reshape(-1, width) for one in flat])
 
 
+def _in_blocks(places: np.ndarray, rows: np.ndarray, examples: int) -> pa.RecordBatch:
+    """Rows at rising places, packed so that they shuffle at little over four bytes a value."""
+    blocks, starts = np.unique(places // _ROWS_PER_BLOCK, return_index=True)
+
+    def packed(values: np.ndarray) -> pa.Array:
+        return pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
+
+    return pa.record_batch({
+        "block": blocks,
+        "examples": np.full(len(blocks), examples),
+        "places": packed((places % _ROWS_PER_BLOCK).astype(np.uint16)),
+        "values": packed(rows.astype(np.float32, copy=False)),
+    })
+
+
 def _weighted_means(copies: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Average each row over the tasks that changed it, in Spark, so that it is collected once."""
-    sums = (F.sum(F.col("values")[at].cast("double") * F.col("examples")) for at in range(width))
-    means = F.array(*((total / F.sum("examples")).cast("float") for total in sums))
-    table = copies.groupBy("place").agg(means.alias("means")).toArrow()
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros((_ROWS_PER_BLOCK, width)))
+        weights = defaultdict(lambda: np.zeros(_ROWS_PER_BLOCK))
+        for copy in (row for batch in batches for row in batch.to_pylist()):
+            places = np.frombuffer(copy["places"], np.uint16)
+            values = np.frombuffer(copy["values"], np.float32).reshape(-1, width)
+            sums[copy["block"]][places] += values.astype(np.float64) * copy["examples"]
+            weights[copy["block"]][places] += copy["examples"]
+        for block, weight in weights.items():
+            places = np.flatnonzero(weight)
+            means = (sums[block][places] / weight[places, None]).astype(np.float32)
+            yield pa.record_batch({
+                "place": places + block * _ROWS_PER_BLOCK,
+                "means": as_lists(means.ravel(), np.arange(len(places) + 1) * width),
+            })
+
+    averaged = copies.repartition("block").mapInArrow(average, "place long, means array<float>")
+    table = averaged.toArrow()
     return table["place"].to_numpy(), pc.list_flatten(table["means"]).to_numpy().reshape(-1, width)

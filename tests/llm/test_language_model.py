@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from quintal.llm import language_model
 from quintal.llm.bilinear import Parameters, contrastive_gradient
 from quintal.llm.language_model import LanguageModel, Settings
 from tests.llm.corpora import documents, named, odd_rows, words
@@ -110,3 +111,17 @@ def test_a_model_of_nothing_still_scores(spark):
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0)
     assert row.score == pytest.approx(3 * math.log10(0.5))
     assert empty.score(documents(spark, [])).collect() == []
+
+
+def test_changed_rows_travel_packed_and_average_exactly(spark):
+    places, values = np.arange(3_000), np.arange(48_000, dtype=np.float32).reshape(-1, 16)
+    copies = [
+        language_model._in_blocks(places, values, 1),
+        language_model._in_blocks(places[::2], values[::2] + 4, 3),
+        language_model._in_blocks(places[:0], values[:0], 0),
+    ]
+    assert copies[0].nbytes < 1.05 * values.nbytes
+    packed = spark.createDataFrame(pa.Table.from_batches(copies))
+    found, means = language_model._weighted_means(packed, 16)
+    values[::2] += 3
+    assert np.array_equal(np.sort(found), places) and np.array_equal(means, values[found])
