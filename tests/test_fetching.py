@@ -102,7 +102,7 @@ def test_watermarks_move_only_forward_and_only_on_success(spark, output):
     for condition in ("run_id <= 2", "run_id = 4", "run_id <= 4"):
         landing.store_watermarks(progress(condition), output)
     assert tuples(output.read("watermarks")) == [(1, day(3), datetime(2024, 2, 3))]
-    assert len(output.versions()) == 2
+    assert [int(version.partition("-")[0]) for version in output.versions()] == [2]
 
 
 def test_records_keep_their_text_as_written(spark):
